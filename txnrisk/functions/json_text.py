@@ -7,17 +7,19 @@ patterns is possessive, so matching takes linear time and constant stack on any
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.schema import Layout, ddl
+
 # Tokens of the JSON grammar (RFC 8259), as Java regular expressions.
 SPACE = r"[ \t\r\n]*+"
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
 NUMBER = INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
+STRING_MARK = "'"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 
 
 def tuple_pattern(items: Sequence[str]) -> str:
@@ -42,12 +44,13 @@ def nan_as_null(text: Column) -> Column:
     return F.when(text.contains("NaN"), replaced).otherwise(text)
 
 
-def non_string_items(text: Column) -> Column:
-    """The items of a JSON array, each as JSON text, with every string made empty.
+def parse_marked(text: Column, schema: str) -> Column:
+    """Parse valid JSON into a schema of strings, in a way that keeps each value's kind.
 
-    This tells the number 1 from the string "1", and an array from a string that holds one.
+    A string value gets ``STRING_MARK`` in front of it; any other value is its JSON text.
     """
-    return F.from_json(F.regexp_replace(text, STRING, '""'), "array<string>", _STRICT)
+    up_to_next = rf'\G((?:[^"]++|{STRING}{SPACE}:)*+")((?:[^"\\]++|\\.)*+")'
+    return F.from_json(F.regexp_replace(text, up_to_next, f"$1{STRING_MARK}$2"), schema, _STRICT)
 
 
 def _seal(text: Column) -> Column:
@@ -58,28 +61,26 @@ def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def is_json_array(text: Column) -> Column:
-    """Whether the text is one complete JSON array and nothing else."""
+def is_complete(text: Column, opening: str) -> Column:
+    """Whether the text is one whole JSON array (``[``) or object (``{``) and nothing else."""
     sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
     after_first = F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2)
-    return after_first.eqNullSafe(F.array(_seal(text))) & text.rlike(rf"\A{SPACE}\[")
+    return after_first.eqNullSafe(F.array(_seal(text))) & text.rlike(rf"\A{SPACE}\{opening}")
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with one variant per key; null unless the text is one complete JSON object.
+def with_typed_object(rows: DataFrame, source: str, target: str, layout: Layout) -> DataFrame:
+    """Add a struct of the keys in ``layout``, from a column that holds one whole JSON object.
 
-    An absent key gives SQL null and a JSON null gives a variant null. Of a repeated key the
-    last counts.
+    The struct is null for any other text, and if a numeric key holds anything but a number.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL}: string>>", _STRICT)
-
-    def unseal(objects: Column) -> Column:
-        return F.when(F.get(objects, 1)[_SEAL] == _seal(text), F.get(objects, 0))
-
-    # Binding the result to a lambda variable has the text parsed once, not once per use.
-    return F.get(F.transform(F.array(parsed), unseal), 0)
+    text, parsed = F.col(source), F.col(target)
+    sealed = F.concat(F.lit('{"_items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    schema = f"_items array<struct<{ddl(layout)}, _seal string>>, _faulty string"
+    options = {**_STRICT, "columnNameOfCorruptRecord": "_faulty"}
+    whole = parsed["_faulty"].isNull() & (F.get(parsed["_items"], 1)["_seal"] == _seal(text))
+    return rows.withColumn(target, F.from_json(sealed, schema, options)).withColumn(
+        target, F.when(whole, F.get(parsed["_items"], 0))
+    )
 
 
 def json_array_text(items: Column) -> Column:

@@ -22,7 +22,7 @@ Tree = float | list
 
 LEAF = "leaf"
 # The trees become part of the query plan, so their size must be bounded.
-MAX_NODES = 200_000
+MAX_NODES = 100_000
 # The JVM only compiles methods of up to 8,000 bytes, which this many nodes stay below.
 _NODES_PER_METHOD = 150
 
@@ -94,15 +94,15 @@ def _own_method(sql: str) -> str:
     return f"least({sql}, {sql})"
 
 
-def _sum_sql(terms: Sequence[str]) -> str:
-    """A balanced sum, whose depth stays low for any number of terms."""
+def _balanced_sum(terms: Sequence[Column]) -> Column:
+    """A sum whose depth stays low for any number of terms."""
     if len(terms) == 1:
         return terms[0]
     half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})"
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:])
 
 
-def _log_odds_sql(trees: Sequence[Tree]) -> str:
+def _log_odds(trees: Sequence[Tree]) -> Column:
     groups: list[list[str]] = []
     room = 0
     for tree in trees:
@@ -112,7 +112,7 @@ def _log_odds_sql(trees: Sequence[Tree]) -> str:
             room = _NODES_PER_METHOD
         groups[-1].append(_tree_sql(tree))
         room -= n_nodes
-    return _sum_sql([_own_method(_sum_sql(group)) for group in groups])
+    return _balanced_sum([F.expr(_own_method(" + ".join(group))) for group in groups])
 
 
 class TreeEnsemble(Stage, Model):
@@ -134,7 +134,7 @@ class TreeEnsemble(Stage, Model):
         return pin(rows.withColumns(filled).withColumn(name, value).drop(*filled), name)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        log_odds = F.expr(_log_odds_sql(self.get_trees()))
+        log_odds = _log_odds(self.get_trees())
         return self._with_column(dataset, "probability", to_probability(log_odds))
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:

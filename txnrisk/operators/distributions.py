@@ -16,18 +16,20 @@ from txnrisk.operators.lookup import join_lookup
 from txnrisk.operators.ordering import running_totals
 from txnrisk.session import checkpoint
 
-# Cells are about 1.6% wide; all finite doubles fit into fewer than 200,000 of them.
-CELLS_PER_LOG_UNIT = 64
+# Cells per factor of e. All finite doubles span fewer than 3,000 such factors, and money about 25.
+# Similar distributions are nearly as far apart in many places, so distances need finer cells.
+QUANTILE_RESOLUTION = 64
+DISTANCE_RESOLUTION = 512
 # Lifts the natural logarithm of the smallest double above zero.
 _LOG_OFFSET = 746
 
 _VALUE = "value"
 
 
-def _with_cell(values: DataFrame) -> DataFrame:
+def _with_cell(values: DataFrame, resolution: int) -> DataFrame:
     """Add a cell number that never falls as the value rises. Zero has a cell of its own."""
     value = F.col(_VALUE)
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * CELLS_PER_LOG_UNIT)
+    magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * resolution)
     cell = F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
     return values.withColumn("cell", cell)
 
@@ -37,15 +39,11 @@ def _histogram(
 ) -> DataFrame:
     """One row per cell with its range and, per tally t: ``t``, ``t_before`` and ``t_total``."""
     group = Window.partitionBy(*by)
-    cells = (
-        _with_cell(values)
-        .groupBy(*by, "cell")
-        .agg(
-            F.min(_VALUE).alias("low"),
-            F.max(_VALUE).alias("high"),
-            *(tally.alias(name) for name, tally in tallies.items()),
-            *extras,
-        )
+    cells = values.groupBy(*by, "cell").agg(
+        F.min(_VALUE).alias("low"),
+        F.max(_VALUE).alias("high"),
+        *(tally.alias(name) for name, tally in tallies.items()),
+        *extras,
     )
     return cells.select(
         "*",
@@ -61,7 +59,7 @@ def _zoom(
     keys = [*by, "cell"]
     known = [f"{name}_{part}" for name in tallies for part in ("before", "total")]
     distinct = checkpoint(
-        join_lookup(_with_cell(values), cells.select(*keys, *known), keys)
+        join_lookup(values, cells.select(*keys, *known), keys)
         .groupBy(*keys, *known, _VALUE)
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
     )
@@ -112,6 +110,7 @@ def exact_summary(
 
     Quantiles are interpolated linearly between the two nearest values.
     """
+    values = _with_cell(values, QUANTILE_RESOLUTION)
     tallies = {"n": F.count(_VALUE)}
     spread = (F.avg(_VALUE).alias("cell_mean"), F.var_pop(_VALUE).alias("cell_variance"))
     cells = checkpoint(_histogram(values, by, tallies, *spread))
@@ -145,6 +144,7 @@ def distribution_distance(values: DataFrame, by: Sequence[str], is_first: Column
 
     That is the widest gap between the two samples' cumulative shares; null if one is empty.
     """
+    values = _with_cell(values, DISTANCE_RESOLUTION)
     present = F.col(_VALUE).isNotNull()
     tallies = {"first": F.count_if(present & is_first), "second": F.count_if(present & ~is_first)}
     gap = F.abs(_share_up_to("first") - _share_up_to("second"))

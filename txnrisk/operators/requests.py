@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json_text
-from txnrisk.functions.numbers import finite_or_null
+from txnrisk.functions.numbers import finite_or_null, is_finite
 from txnrisk.operators.frames import pin
-from txnrisk.schema import FEATURES, TRANSACTION
+from txnrisk.schema import FEATURES, TRANSACTION_TYPES, ddl
 
-
-def _typed(name: str) -> Column:
-    """A feature's value if it is of the right kind: text or a finite number."""
-    field = F.col("fields")[name]
-    kind = F.schema_of_variant(field)
-    if TRANSACTION[name] == "string":
-        return F.when(kind == "STRING", field.cast("string"))
-    return finite_or_null(F.when(~kind.isin("STRING", "BOOLEAN"), field.try_cast("double")))
+_KINDS = {name: "string" if name == "type" else "double" for name in FEATURES}
 
 
 def is_well_formed() -> Column:
@@ -26,29 +19,52 @@ def is_well_formed() -> Column:
     return F.col("status") == "ok"
 
 
+def _is_ordinary(typed: Column) -> Column:
+    """Whether a typed parse gave a known type and finite numbers, which leaves no doubt."""
+    numbers = (typed[name] for name, kind in _KINDS.items() if kind == "double")
+    return typed["type"].isin(*TRANSACTION_TYPES) & is_finite(reduce(operator.add, numbers))
+
+
+def _from_marked(text: Column, kind: str) -> Column:
+    """The value, if it is of the right kind: text or a finite number."""
+    if kind == "string":
+        return F.when(text.startswith(json_text.STRING_MARK), F.substr(text, F.lit(2)))
+    return finite_or_null(text.try_cast(kind))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``status`` and the features from each request's ``body``, in a table or a stream.
 
     The status is the first of ``bad_json``, ``absent_field`` and ``bad_value`` that applies, or
     ``ok``; only then are the features filled in. Keys match exactly and extra keys are ignored.
     Null and bare NaN are missing values, not faults; a quoted number is a fault.
+
+    One typed parse settles an ordinary request. Only the doubtful ones are looked at again.
     """
-    fields = F.col("fields")
-    absent = (fields[name].isNull() for name in FEATURES)
-    misfits = (F.col(name).isNull() & ~F.is_variant_null(fields[name]) for name in FEATURES)
+    typed, doubtful, marked = F.col("_typed"), F.col("_doubtful"), F.col("_marked")
+    ordinary = F.col("_ordinary")
+    values = {
+        name: F.when(ordinary, typed[name]).otherwise(_from_marked(marked[name], kind))
+        for name, kind in _KINDS.items()
+    }
+    absent = F.array_except(F.lit(list(FEATURES)), F.json_object_keys(doubtful))
+    misfits = (marked[name].isNotNull() & F.col(name).isNull() for name in FEATURES)
     status = (
-        F.when(fields.isNull(), "bad_json")
-        .when(reduce(operator.or_, absent), "absent_field")
+        F.when(ordinary, "ok")
+        .when(~json_text.is_complete(doubtful, "{"), "bad_json")
+        .when(F.size(absent) > 0, "absent_field")
         .when(reduce(operator.or_, misfits), "bad_value")
         .otherwise("ok")
     )
+    as_text = ddl(dict.fromkeys(FEATURES, "string"))
     checked = (
-        requests.withColumn("strict_body", json_text.nan_as_null(F.col("body")))
-        .withColumn("fields", json_text.parse_object(F.col("strict_body"), FEATURES))
-        .withColumns({name: _typed(name) for name in FEATURES})
+        json_text.with_typed_object(requests, "body", "_typed", _KINDS)
+        .withColumn("_ordinary", _is_ordinary(typed).eqNullSafe(True))
+        .withColumn("_doubtful", F.when(~ordinary, json_text.nan_as_null(F.col("body"))))
+        .withColumn("_marked", json_text.parse_marked(doubtful, as_text))
+        .withColumns(values)
         .withColumn("status", status)
-        .drop("strict_body", "fields")
-    )
-    return pin(checked, "status").withColumns(
-        {name: F.when(is_well_formed(), F.col(name)) for name in FEATURES}
+        .drop("_typed", "_ordinary", "_doubtful", "_marked")
     )
+    valid = is_well_formed()
+    return pin(checked, "status").withColumns({name: F.when(valid, F.col(name)) for name in _KINDS})

@@ -113,16 +113,13 @@ def sample_rates(draws: Mapping[str, DataFrame]) -> DataFrame:
 def hook_effects(sets: Mapping[str, DataFrame], hooks: Mapping[str, Hook]) -> DataFrame:
     """Per hook and set: the rows that go in, and the rows and frauds that come out."""
 
-    def labels(hook: Hook) -> DataFrame:
-        hooked = apply_hook(sets, hook)
-        return stack({name: rows.select(LABEL) for name, rows in hooked.items()}, "set_name")
-
-    before = group_sizes(labels(unchanged), {"set_name": list(sets)})
-    after = group_sizes(
-        stack({name: labels(hook) for name, hook in hooks.items()}, "hook"),
-        {"hook": list(hooks), "set_name": list(sets)},
-    )
-    return after.join(before.selectExpr("set_name", "n_rows AS rows_in"), "set_name").selectExpr(
+    def sizes(hook: Hook) -> DataFrame:
+        hooked = apply_hook(sets, hook).items()
+        return stack({name: rows.agg(*rows_and_frauds()) for name, rows in hooked}, "set_name")
+
+    before = sizes(unchanged).selectExpr("set_name", "n_rows AS rows_in")
+    after = stack({name: sizes(hook) for name, hook in hooks.items()}, "hook")
+    return after.join(before, "set_name").selectExpr(
         "hook", "set_name", "rows_in", "n_rows AS rows_out", "n_frauds AS frauds_out"
     )
 

@@ -97,9 +97,15 @@ def _misfit(item: str, kind: str) -> str:
     return f"({_json_value(item, kind)} IS NULL AND NOT {_is_missing(item)})"
 
 
+def _json(text: str) -> str:
+    """The text as JSON, or null. DuckDB alone would let infinities and trailing commas pass."""
+    skeleton = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    return rf"if(regexp_matches({skeleton}, 'Inf|,\s*[]}}]'), NULL, try_cast({text} AS JSON))"
+
+
 def _items(text: str) -> str:
     """The items of a JSON array; null for any other text."""
-    parsed = f"try_cast({text} AS JSON)"
+    parsed = _json(text)
     return f"if(json_type({parsed}) = 'ARRAY', json_extract({parsed}, '$[*]'), NULL)"
 
 
@@ -151,7 +157,7 @@ _REQUEST_VALUES = ", ".join(
 # Every request with its status and features.
 REQUESTS = f"""(
     WITH parsed AS (
-        SELECT *, try_cast(body AS JSON) AS document, json_keys(document) AS names,
+        SELECT *, {_json("body")} AS document, json_keys(document) AS names,
                json_extract(document, '$.*') AS items
         FROM score_requests
     ), judged AS (

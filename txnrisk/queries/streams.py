@@ -1,6 +1,5 @@
 """Draining and monitoring the streams."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.profiling import with_all_money_columns
@@ -20,11 +19,6 @@ def _drained(summary: monitors.Summary) -> DataFrame:
     return monitors.monitor(summary, folder).table.read()
 
 
-def _current_model(snapshot: Snapshot) -> PipelineModel:
-    registry = snapshot.registry()
-    return registry.load(registry.current())
-
-
 STREAM_INGEST_SQL = f"SELECT message_id, pos, {sql.NUMBERED_COLUMNS} FROM {sql.MESSAGE_ROWS}"
 
 
@@ -75,7 +69,8 @@ STREAM_METRICS_SQL = f"""
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's quality on the labelled stream, day by day."""
     snapshot = Snapshot(spark, data_dir)
-    return _drained(monitors.daily_quality(snapshot.topic().stream(), _current_model(snapshot)))
+    model = snapshot.registry().load_current()
+    return _drained(monitors.daily_quality(snapshot.topic().stream(), model))
 
 
 STREAM_ALERT_COUNTS_SQL = f"""
@@ -89,4 +84,5 @@ STREAM_ALERT_COUNTS_SQL = f"""
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring stream by the hour: requests, rejects, unseen types and alerts."""
     snapshot = Snapshot(spark, data_dir)
-    return _drained(monitors.request_traffic(snapshot.request_stream(), _current_model(snapshot)))
+    model = snapshot.registry().load_current()
+    return _drained(monitors.request_traffic(snapshot.request_stream(), model))

@@ -60,6 +60,10 @@ class ModelRegistry:
         nodes = self.tree_nodes.read().where(F.col("version") == version.version)
         return model_from_trees(trees_from_nodes(nodes))
 
+    def load_current(self) -> PipelineModel:
+        """The model in service."""
+        return self.load(self.current())
+
     def save(self, run_id: int, model: PipelineModel) -> None:
         """Store a run's model with its feature steps. It is not in service until promoted."""
         if not self.versions.read().where(F.col("run_id") == run_id).isEmpty():

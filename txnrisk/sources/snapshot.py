@@ -50,6 +50,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -57,7 +58,9 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """A table, with its declared types."""
-        return read_declared(self._spark, self.path(name), TABLES[name])
+        if name not in self._opened:
+            self._opened[name] = read_declared(self._spark, self.path(name), TABLES[name])
+        return self._opened[name]
 
     def stored_set(self, name: str) -> DataFrame:
         """The ``train``, ``test`` or ``stream`` rows of the stored sets."""

@@ -32,6 +32,11 @@ _REJECT = {"request_id": "bigint", "reason": "string", "body": "string"}
 _MODELS_KEPT_LOADED = 16
 
 
+def as_requests(messages: DataFrame) -> DataFrame:
+    """A topic's messages in the ``REQUEST`` layout."""
+    return messages.selectExpr("message_id request_id", "sent_at received_at", "value body")
+
+
 class _Term(NamedTuple):
     """The time during which a version was in service; ``end`` is None for the current one."""
 
