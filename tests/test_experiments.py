@@ -9,6 +9,7 @@ from txnrisk.models.recipes import Recipe, model_from_trees
 from txnrisk.schema import NUMBERED_TRANSACTION
 
 ONE_TREE = Recipe(n_trees=1)
+SETS = {**NUMBERED_TRANSACTION, "split": "string"}
 
 
 def transactions(spark, ids):
@@ -46,7 +47,7 @@ def test_the_time_holdout_lies_after_the_cut_and_skips_rows_without_a_step(spark
         {**row, "step": None if n >= 100 else n // 4, "split": ("train", "test", "stream")[n % 3]}
         for n, row in enumerate(learnable_transactions(range(120)))
     ]
-    sets = frame(spark, rows, {**NUMBERED_TRANSACTION, "split": "string"})
+    sets = frame(spark, rows, SETS)
     report = experiments.compare_holdouts(sets, recipe=ONE_TREE)
     assert sorted(report.select("scheme", "cut_step", "train_rows", "test_rows").collect()) == [
         ("random", None, 40, 40),
@@ -56,11 +57,11 @@ def test_the_time_holdout_lies_after_the_cut_and_skips_rows_without_a_step(spark
 
 def test_the_loss_curve_follows_the_first_trees_and_caps_a_hopeless_loss(spark):
     model = model_from_trees([["amount", 50.0, True, -1.0, 1.0], 0.0, 100.0])
-    rows = [transaction(1, amount=None), *[transaction(2, isFraud=1)] * 3]
-    train, test = (frame(spark, part, NUMBERED_TRANSACTION) for part in (rows, rows[:1]))
+    rows = [transaction(1, amount=None, split=name) for name in ("train", "test", "stream")]
+    sets = frame(spark, rows + [transaction(2, isFraud=1, split="train")] * 3, SETS)
     fair, hopeless = math.log(1 + math.exp(-1)), -math.log(1e-15)
 
-    assert sorted(map(tuple, experiments.loss_curve(model, train, test).collect())) == [
+    assert sorted(map(tuple, experiments.loss_curve(model, sets).collect())) == [
         pytest.approx((1, fair, fair, True)),
         pytest.approx((2, fair, fair, False)),
         pytest.approx((3, hopeless / 4, hopeless, False)),

@@ -12,7 +12,6 @@ from tests.support import (
     QUICK,
     as_extract,
     decode_message,
-    frame,
     learnable_transactions,
     message_value,
     request_body,

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import ratio_or_zero
-from txnrisk.functions.transactions import is_fraud
+from txnrisk.schema import LABEL
 
 THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -13,26 +12,35 @@ QUALITY = ("precision", "recall", "f1")
 RESPONSE_KEY = "Probability of fraud"
 
 
+def _flagged_sql(probability: str, threshold: float) -> str:
+    value = f"`{probability}`"
+    return f"({value} IS NOT NULL AND {value} > {float(threshold)!r}D AND NOT isnan({value}))"
+
+
 def is_flagged(probability: str = "probability", threshold: float = THRESHOLD) -> Column:
     """Whether the probability is strictly above the threshold. A missing one never flags."""
-    value = F.col(probability)
-    return value.isNotNull() & (value > threshold) & ~F.isnan(value)
+    return F.expr(_flagged_sql(probability, threshold))
 
 
-def confusion_counts(flagged: Column) -> list[Column]:
-    """Aggregates over rows labelled 0 or 1: ``tp``, ``fp``, ``fn`` and ``tn``."""
-    fraud = is_fraud()
-    cells = (flagged & fraud, flagged & ~fraud, ~flagged & fraud, ~flagged & ~fraud)
-    return [F.count_if(cell).alias(name) for name, cell in zip(CONFUSION, cells)]
+def confusion_counts(
+    probability: str = "probability", threshold: float = THRESHOLD
+) -> list[Column]:
+    """Aggregates over the rows labelled 0 or 1: ``tp``, ``fp``, ``fn`` and ``tn``."""
+    flagged = _flagged_sql(probability, threshold)
+    return [
+        F.expr(f"count_if({flagged} AND {LABEL} = 1) AS tp"),
+        F.expr(f"count_if({flagged} AND {LABEL} = 0) AS fp"),
+        F.expr(f"count_if(NOT {flagged} AND {LABEL} = 1) AS fn"),
+        F.expr(f"count_if(NOT {flagged} AND {LABEL} = 0) AS tn"),
+    ]
 
 
 def quality_measures() -> dict[str, Column]:
     """Precision, recall and F1 of the fraud class from the confusion counts; 0 if undefined."""
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return {
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        "precision": F.expr("coalesce(try_divide(tp, tp + fp), 0)"),
+        "recall": F.expr("coalesce(try_divide(tp, tp + fn), 0)"),
+        "f1": F.expr("coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0)"),
     }
 
 

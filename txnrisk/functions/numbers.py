@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(value: Column) -> Column:
+def nan_to_null(value: Column | str) -> Column:
     """The value as a double, with NaN as null."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.expr("double(NULL)"))
 
 
 def is_finite(value: Column) -> Column:

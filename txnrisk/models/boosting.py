@@ -8,15 +8,14 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import nan_to_null
 from txnrisk.functions.transactions import class_weight, is_labelled
 from txnrisk.models.steps import NON_FEATURES, Stage
 from txnrisk.models.trees import Tree, TreeEnsemble
 from txnrisk.schema import LABEL, require_columns
-from txnrisk.session import shared_folder
+from txnrisk.session import checkpoint
 
 # Money is heavy-tailed, so it needs far more candidate thresholds than MLlib's default of 32.
 MAX_BINS = 256
@@ -36,11 +35,22 @@ _NODE = re.compile(r"If \(feature (?P<slot>\d+) <= (?P<at_most>\S+)\)|Predict: (
 _Slot = tuple[str, bool]
 
 
-def _slot_value(slot: _Slot) -> Column:
+class _BareModel(GBTClassificationModel):
+    """Spares PySpark from wrapping every single tree, which takes seconds and is of no use here."""
+
+    trees = ()
+
+
+class _Classifier(GBTClassifier):
+    def _create_model(self, java_model: object) -> _BareModel:
+        return _BareModel(java_model)
+
+
+def _slot_sql(slot: _Slot) -> str:
     feature, missing_left = slot
-    clipped = F.least(F.greatest(F.col(feature), F.lit(-_VALUE_BOUND)), F.lit(_VALUE_BOUND))
+    clipped = f"least(greatest(`{feature}`, {-_VALUE_BOUND}D), {_VALUE_BOUND}D)"
     fill = -_MISSING_BOUND if missing_left else _MISSING_BOUND
-    return F.when(F.col(feature).isNull(), fill).otherwise(clipped)
+    return f"if(`{feature}` IS NULL, {fill}D, {clipped})"
 
 
 def _task_count(n_rows: int, cores: int) -> int:
@@ -48,6 +58,25 @@ def _task_count(n_rows: int, cores: int) -> int:
     return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def _examples(rows: DataFrame, n_rows: int, slots: Sequence[_Slot], pos_weight: float) -> DataFrame:
+    """MLlib's input, checkpointed so that none of its many jobs carries the lineage.
+
+    Copies of a row become one weighted row. Placing and sorting rows by their content makes the
+    sample that MLlib takes its thresholds from independent of the input's layout.
+    """
+    content = rows.columns
+    n_tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    vector = array_to_vector(F.expr(f"array({', '.join(map(_slot_sql, slots))})"))
+    return checkpoint(
+        rows.groupBy(*content)
+        .agg(F.sum(class_weight(F.lit(pos_weight))).alias("_weight"))
+        .repartition(n_tasks, *content)
+        .sortWithinPartitions(*content)
+        .select(vector, LABEL, "_weight")
+        .toDF("features", "label", "weight")
+    )
+
+
 def export_trees(model: GBTClassificationModel, slots: Sequence[_Slot]) -> list[Tree]:
     """MLlib's trees in the library's form, which gives the same probabilities."""
     nodes = _NODE.finditer(model.toDebugString)
@@ -91,36 +120,18 @@ class BoostedTrees(Stage, Estimator):
         )
 
     def _fit(self, dataset: DataFrame) -> TreeEnsemble:
-        spark = dataset.sparkSession
         features = self.get_features() or [c for c in dataset.columns if c not in NON_FEATURES]
         require_columns(dataset, [LABEL, *features], "training")
-        rows = dataset.where(is_labelled()).select(
-            LABEL, *(nan_to_null(F.col(name).cast("double")).alias(name) for name in features)
-        )
-        n_rows, *n_present = rows.agg(F.count("*"), *map(F.count, features)).first()
+        numbers = (f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in features)
+        rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers)
+        n_rows, *n_present = rows.selectExpr(*(f"count(`{c}`)" for c in rows.columns)).first()
         if n_rows == 0:
             return TreeEnsemble([0.0] * self.getOrDefault(self.n_trees))
 
         slots = [(name, True) for name in features]
         slots += [(name, False) for name, n in zip(features, n_present) if n < n_rows]
-        weight = F.col("_copies") * class_weight(F.lit(self.getOrDefault(self.pos_weight)))
-        # Copies of a row become one weighted row. Placing and sorting rows by content makes the
-        # sample that MLlib takes its thresholds from independent of the input's layout.
-        examples = (
-            rows.groupBy(*features, LABEL)
-            .agg(F.count("*").alias("_copies"))
-            .repartition(_task_count(n_rows, spark.sparkContext.defaultParallelism), *features)
-            .sortWithinPartitions(*features, LABEL)
-            .select(
-                array_to_vector(F.array(*map(_slot_value, slots))).alias("features"),
-                F.col(LABEL).cast("double").alias("label"),
-                weight.alias("weight"),
-            )
-        )
-
-        # MLlib cuts its ever longer lineage only if the context has a checkpoint folder.
-        shared_folder(spark)
-        classifier = GBTClassifier(
+        examples = _examples(rows, n_rows, slots, self.getOrDefault(self.pos_weight))
+        classifier = _Classifier(
             maxIter=self.getOrDefault(self.n_trees),
             maxDepth=self.getOrDefault(self.max_depth),
             stepSize=self.getOrDefault(self.learning_rate),

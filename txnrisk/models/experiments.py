@@ -7,12 +7,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.decisions import CONFUSION, confusion_counts, is_flagged, quality_measures
+from txnrisk.functions.decisions import CONFUSION, confusion_counts, quality_measures
 from txnrisk.functions.transactions import is_fraud, is_labelled
 from txnrisk.models.recipes import PARALLEL_FITS, Recipe, evaluate, feature_input, score
-from txnrisk.models.steps import NON_FEATURES
+from txnrisk.models.steps import CARRIED_PREFIX, NON_FEATURES
 from txnrisk.models.trees import to_probability
-from txnrisk.operators.frames import stack, union_all
+from txnrisk.operators.frames import stack
 from txnrisk.operators.sampling import nested_samples
 from txnrisk.operators.training_sets import step_reaching
 from txnrisk.schema import LABEL
@@ -38,7 +38,7 @@ def _run_trial(trial: Trial) -> DataFrame:
         F.count("*").alias("test_rows"),
         F.count_if(is_fraud()).alias("test_frauds"),
         F.avg("probability").alias("mean_probability"),
-        *confusion_counts(is_flagged()),
+        *confusion_counts(),
     )
     return on_test.withColumns(
         {
@@ -91,35 +91,21 @@ def compare_holdouts(
     return results.withColumn("cut_step", F.when(F.col("scheme") == "time", cut))
 
 
-def _losses(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """The mean log loss after each number of trees. Rows with the same leaves count together."""
-    paths = (
-        model.stages[-1]
-        .with_leaves(feature_input(model, rows.where(is_labelled())))
-        .groupBy(LABEL, "leaves")
-        .count()
-    )
-    so_far = F.aggregate(
-        "leaves",
-        F.array(F.lit(0.0)),
-        lambda sums, leaf: F.concat(sums, F.array(F.element_at(sums, -1) + leaf)),
-    )
+def loss_curve(model: PipelineModel, sets: DataFrame) -> DataFrame:
+    """The log loss of the model's first ``n_trees`` on the train and test sets; marks the best."""
+    rows = sets.where(F.col("split").isin("train", "test") & is_labelled())
+    split = f"{CARRIED_PREFIX}split"
+    staged = model.stages[-1].with_stages(feature_input(model, rows.withColumn(split, rows.split)))
+
     for_truth = to_probability(F.when(is_fraud(), 1).otherwise(-1) * F.col("log_odds"))
     loss = F.abs(F.log(F.greatest(for_truth, F.lit(_LEAST_PROBABILITY))))
-    return (
-        paths.select(LABEL, "count", F.posexplode(so_far).alias("n_trees", "log_odds"))
-        .where(F.col("n_trees") > 0)
-        .groupBy("n_trees")
-        .agg((F.sum(loss * F.col("count")) / F.sum("count")).alias(name))
-    )
-
-
-def loss_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """``train_loss`` and ``test_loss`` of the model's first ``n_trees``, marking the ``best``."""
-    losses = union_all([_losses(model, train, "train_loss"), _losses(model, test, "test_loss")])
     lowest_first = Window.orderBy(F.asc_nulls_last("test_loss"), "n_trees")
     return (
-        losses.groupBy("n_trees")
-        .agg(*(F.max(name).alias(name) for name in ("train_loss", "test_loss")))
+        staged.select(split, LABEL, F.posexplode_outer("stages").alias("tree_no", "log_odds"))
+        .groupBy((F.col("tree_no") + 1).alias("n_trees"))
+        .agg(
+            F.avg(F.when(F.col(split) == "train", loss)).alias("train_loss"),
+            F.avg(F.when(F.col(split) == "test", loss)).alias("test_loss"),
+        )
         .withColumn("best", F.row_number().over(lowest_first) == 1)
     )

@@ -75,10 +75,9 @@ def score(model: PipelineModel, rows: DataFrame, output: str = "probability") ->
         for place, name in enumerate(rows.columns)
         if name != output
     }
-    scored = model.transform(
-        rows.withColumns({copy: F.col(f"`{name}`") for copy, name in carried.items()})
-    )
-    return scored.select(*carried, "probability").toDF(*carried.values(), output)
+    copies = (f"`{name}` AS {copy}" for copy, name in carried.items())
+    scored = model.transform(rows.selectExpr("*", *copies))
+    return scored.selectExpr(*carried, "probability").toDF(*carried.values(), output)
 
 
 def is_unseen_type(model: PipelineModel) -> Column:

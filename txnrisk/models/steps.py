@@ -61,14 +61,13 @@ class SelectFeatures(FeatureStep):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.get_features(), "the model")
         kinds = dict(dataset.dtypes)
-        return dataset.select(
-            *(name for name in kinds if name.startswith(CARRIED_PREFIX)),
-            *(name for name in self.getOrDefault(self.carry) if name in kinds),
-            *(
-                nan_to_null(F.col(name)).alias(name) if kinds[name] in ("double", "float") else name
-                for name in self.get_features()
-            ),
+        carried = [name for name in kinds if name.startswith(CARRIED_PREFIX)]
+        carried += [name for name in self.getOrDefault(self.carry) if name in kinds]
+        features = (
+            f"nanvl(`{name}`, NULL) `{name}`" if kinds[name] in ("double", "float") else f"`{name}`"
+            for name in self.get_features()
         )
+        return dataset.selectExpr(*(f"`{name}`" for name in carried), *features)
 
 
 class CategoryCodes(FeatureStep, Model):
@@ -117,7 +116,7 @@ def _mask_untracked(rows: DataFrame, balances: tuple[str, str], mask: float | No
     inputs = ("amount", *balances)
     require_columns(rows, inputs, "the balance features")
     untracked = is_untracked(*balances)
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name in inputs}).withColumns(
+    return rows.withColumns({name: nan_to_null(name) for name in inputs}).withColumns(
         {name: F.when(untracked, mask).otherwise(F.col(name)) for name in balances}
     )
 

@@ -67,14 +67,13 @@ def _filled(feature: str, missing_left: bool) -> str:
     return f"_{'low' if missing_left else 'high'}_{feature}"
 
 
-def _filled_columns(trees: Sequence[Tree]) -> dict[str, Column]:
+def _filled_columns(trees: Sequence[Tree]) -> dict[str, str]:
     """Features with missing values as infinities, which makes each node a single comparison."""
     columns = {}
     for feature, missing_left in sorted({split for tree in trees for split in _splits(tree)}):
         fill = "double('-Infinity')" if missing_left else "double('Infinity')"
-        columns[_filled(feature, missing_left)] = F.expr(
-            f"coalesce(nanvl(double(`{feature}`), {fill}), {fill})"
-        )
+        name = _filled(feature, missing_left)
+        columns[name] = f"coalesce(nanvl(double(`{feature}`), NULL), {fill}) AS `{name}`"
     return columns
 
 
@@ -131,13 +130,20 @@ class TreeEnsemble(Stage, Model):
     def _with_column(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         require_columns(rows, self.get_features(), "the model")
         filled = _filled_columns(self.get_trees())
-        return pin(rows.withColumns(filled).withColumn(name, value).drop(*filled), name)
+        prepared = rows.selectExpr("*", *filled.values())
+        return pin(prepared.withColumn(name, value).drop(*filled), name)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         log_odds = _log_odds(self.get_trees())
         return self._with_column(dataset, "probability", to_probability(log_odds))
 
-    def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaves``, the array of each tree's contribution to the log-odds."""
-        leaves = ", ".join(_own_method(_tree_sql(tree)) for tree in self.get_trees())
-        return self._with_column(rows, "leaves", F.expr(f"array({leaves})"))
+    def with_stages(self, rows: DataFrame) -> DataFrame:
+        """Add ``stages``: the log-odds after the first tree, the first two, and so on."""
+        leaves = [_own_method(_tree_sql(tree)) for tree in self.get_trees()]
+        rows = self._with_column(rows, "stages", F.expr(f"array({', '.join(leaves)})"))
+        # Adding the array to itself, shifted by 1, 2, 4 and so on, leaves its running sums.
+        for power in range((len(leaves) - 1).bit_length()):
+            shifted = F.concat(F.array_repeat(F.lit(0.0), 1 << power), "stages")
+            sums = F.zip_with("stages", F.slice(shifted, 1, len(leaves)), lambda a, b: a + b)
+            rows = rows.withColumn("stages", sums)
+        return rows

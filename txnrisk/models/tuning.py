@@ -74,7 +74,8 @@ def cross_validate(sample: DataFrame, recipe: Recipe = Recipe(), grid: Grid = Gr
         return *trial, *(quality[name] for name in (*CONFUSION, "f1"))
 
     spark = sample.sparkSession
-    trials = itertools.product(grid.depths, grid.pos_weights, range(grid.n_folds))
+    slowest_first = sorted(grid.depths, reverse=True)
+    trials = itertools.product(slowest_first, grid.pos_weights, range(grid.n_folds))
     results = list(in_parallel(spark, try_out, trials, PARALLEL_FITS))
     folds = literal_rows(spark, results, _FOLD_RESULT)
     return folds.join(rank_candidates(folds).drop("n_candidates"), list(CANDIDATE))

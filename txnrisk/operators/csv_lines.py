@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import csv_text
-from txnrisk.operators.frames import pin
+from txnrisk.operators.frames import pin, spread
 from txnrisk.operators.lookup import join_lookup
 from txnrisk.schema import RAW_TRANSACTION
 from txnrisk.session import checkpoint
@@ -68,8 +68,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, misfits), "bad_number")
     )
     line = F.col("line")
+    filled = spread(lines, ["file_id", "line_no"]).where(~line.isin("", "\r"))
     parsed = (
-        join_lookup(lines.where(~line.isin("", "\r")), bindings, ["file_id"])
+        join_lookup(filled, bindings, ["file_id"])
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", csv_text.split_fields(csv_text.without_carriage_return(line)))
         .withColumns(

@@ -33,16 +33,21 @@ def classification_report(
     scored: DataFrame, by: Sequence[str | Column] = (), threshold: float = THRESHOLD
 ) -> DataFrame:
     """Confusion counts, precision, recall and F1 of labelled rows with a ``probability``."""
-    counts = scored.groupBy(*by).agg(*confusion_counts(is_flagged(threshold=threshold)))
+    counts = scored.groupBy(*by).agg(*confusion_counts(threshold=threshold))
     return counts.withColumns(quality_measures())
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
     """One row per run and id, with NaN as null. Copies collapse before the shuffle."""
-    probability = F.max(nan_to_null(F.col("probability")))
+    probability = F.max(nan_to_null("probability"))
     return scores.groupBy("run_id", "id").agg(probability.alias("probability"))
 
 
+def separate_labels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without anything that gives their label away, and the labels by ``id``."""
+    return rows.drop(LABEL, "isFlaggedFraud"), rows.select("id", LABEL)
+
+
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each row's label by ``id``, and whether the id is ``listed`` at all."""
     listed = labels.select("id", LABEL, F.lit(True).alias("listed"))

@@ -48,7 +48,7 @@ def _value_rules() -> dict[str, Column]:
         "isFlaggedFraud": F.col("isFlaggedFraud").isin(0, 1),
     }
     for name in RAW_TRANSACTION.keys() - rules.keys():
-        money = nan_to_null(F.col(name))
+        money = nan_to_null(name)
         rules[name] = is_finite(money) & (money >= 0)
     return {name: rules[name] for name in RAW_TRANSACTION}
 

@@ -33,7 +33,7 @@ def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 def nans_to_nulls(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name in floating})
+    return rows.withColumns({name: nan_to_null(name) for name in floating})
 
 
 def with_empty_groups(
@@ -58,11 +58,12 @@ def pin(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
-def spread(rows: DataFrame, keys: Sequence[str], n_files: int | None = None) -> DataFrame:
-    """Deal rows out to all cores ahead of costly parsing, if they come from only a few files.
+def spread(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small stored table out to all cores ahead of costly parsing.
 
-    A table with a file per core is parallel as it is and is not shuffled.
+    One with more pieces than there are cores is parallel as it is, and is not shuffled. A stream
+    has no size of its own, so it is judged by the table ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files = len(rows.inputFiles()) if n_files is None else n_files
-    return rows.repartition(cores, *keys) if n_files < cores else rows
+    pieces = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if pieces <= cores else rows

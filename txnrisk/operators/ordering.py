@@ -35,11 +35,12 @@ def _sample_cuts(rows: DataFrame, order: str) -> list:
 def _with_block(rows: DataFrame, order: str, cuts: list) -> DataFrame:
     """Add the number of cuts at or below each row's value, by an unrolled binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[order].dataType))
+    block, value = F.col(_BLOCK), F.col(order)
     rows = rows.withColumn(_BLOCK, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(_BLOCK) + (1 << power)
-        reached = F.get(table, further - 1) <= F.col(order)
-        rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
+        further = block + (1 << power)
+        reached = F.try_element_at(table, further) <= value
+        rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(block))
     return rows
 
 

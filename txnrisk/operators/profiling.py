@@ -83,8 +83,8 @@ def money_drift(train: DataFrame, streamed: DataFrame) -> DataFrame:
     both = stack({"train": train.select(*MONEY), "streamed": streamed.select(*MONEY)}, "dataset")
     distances = distribution_distance(
         money_values(both, ["dataset"]), ["column_name"], F.col("dataset") == "train"
-    )
-    return distances.withColumnsRenamed({"n_first": "n_train", "n_second": "n_streamed"})
+    ).withColumnsRenamed({"n_first": "n_train", "n_second": "n_streamed"})
+    return with_empty_groups(distances, {"column_name": MONEY}, ["n_train", "n_streamed"])
 
 
 def category_mix(datasets: Mapping[str, DataFrame], column: str = "type") -> DataFrame:

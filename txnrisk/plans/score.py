@@ -44,11 +44,11 @@ def backtest(registry: ModelRegistry, test: DataFrame) -> DataFrame:
     baseline = score(registry.load(current), test.where(is_labelled()), f"p{current.version}")
 
     def summary(version: int) -> Column:
-        flagged = is_flagged(f"p{version}")
+        changed = is_flagged(f"p{version}") != is_flagged(f"p{current.version}")
         return F.struct(
             F.lit(version).cast("bigint").alias("version"),
-            *confusion_counts(flagged),
-            F.count_if(flagged != is_flagged(f"p{current.version}")).alias("n_changed"),
+            *confusion_counts(f"p{version}"),
+            F.count_if(changed).alias("n_changed"),
         )
 
     history, scans = registry.history(), []

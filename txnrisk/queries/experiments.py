@@ -93,8 +93,9 @@ def balance_features_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss tree by tree, to see how many trees are needed."""
-    train, test = _train_and_test(spark, data_dir)
-    return experiments.loss_curve(Recipe().fit(train), train, test)
+    snapshot = Snapshot(spark, data_dir)
+    model = Recipe().fit(snapshot.stored_set("train"))
+    return experiments.loss_curve(model, snapshot.table("stored_sets"))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

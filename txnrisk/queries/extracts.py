@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import csv_lines, extracts
-from txnrisk.operators.frames import spread
 from txnrisk.plans import prepare
 from txnrisk.plans.load_csv import CsvDeliveries
 from txnrisk.queries import shared_sql as sql
@@ -88,7 +87,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that cannot be loaded, each with its reason."""
     lines = Snapshot(spark, data_dir).table("csv_lines")
     headers = checkpoint(csv_lines.read_headers(lines))
-    parsed = csv_lines.parse_lines(spread(lines, ["file_id", "line_no"]), headers)
+    parsed = csv_lines.parse_lines(lines, headers)
     return store(csv_lines.rejected_lines(parsed), scratch_folder(spark, "quarantine"))
 
 

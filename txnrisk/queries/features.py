@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from txnrisk.models.recipes import Recipe
 from txnrisk.models.steps import DestinationBalances, FeatureStep, OriginBalances, SelectFeatures
 from txnrisk.operators import encoding
+from txnrisk.operators.evaluation import separate_labels
 from txnrisk.operators.extracts import to_canonical
+from txnrisk.operators.frames import nans_to_nulls
 from txnrisk.queries import shared_sql as sql
 from txnrisk.schema import FEATURES, TEXT_COLUMNS
 from txnrisk.session import scratch_folder
@@ -23,6 +25,16 @@ def keep_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SelectFeatures(FEATURES, carry=["id"]).transform(sets)
 
 
+DROP_COLUMNS_SQL = f"""
+    SELECT * EXCLUDE (split, isFraud, isFlaggedFraud) FROM {sql.SETS} WHERE split = 'test'"""
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set without its label and the operator's flag, to hand out for blind scoring."""
+    blind, _ = separate_labels(Snapshot(spark, data_dir).stored_set("test"))
+    return nans_to_nulls(blind)
+
+
 def _with_balance_features(rows: str) -> str:
     masks = ", ".join(
         f"if({side}_masked, {mask}, {age}Balance{side}) AS {age}Balance{side}"

@@ -84,7 +84,8 @@ class StagingArea:
         """The rows of the given batches, or of all. Other batches' files are not opened."""
         if batch_ids is None:
             batch_ids = [batch.batch_id for batch in self.batches.read().collect()]
-        return self._rows.read().where(F.col("batch_id").isin(list(batch_ids)))
+        listed = ", ".join(str(int(batch_id)) for batch_id in batch_ids)
+        return self._rows.read().where(f"batch_id IN ({listed or 'NULL'})")
 
     def mark_used(self, batches: DataFrame, update_run: str) -> bool:
         """Mark each ``batch_id`` that has no mark yet, and tell whether there was any."""

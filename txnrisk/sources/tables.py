@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.frames import literal_rows, spread
 from txnrisk.schema import Layout, conform, ddl
+from txnrisk.session import checkpoint
 
 MICRO_BATCH = "micro_batch"
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,15 +58,18 @@ class Table:
             return literal_rows(self.spark, [], self.layout)
         return self.spark.read.schema(ddl(self.layout)).parquet(self.path).select(*self.layout)
 
-    def stream(self, key: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's present and future files as a stream. ``key`` spreads a small one out."""
-        reader = self.spark.readStream.schema(ddl(self.layout))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, key: str, bytes_per_batch: int | None = None) -> DataFrame:
+        """The table's present and future files as a stream. ``key`` spreads a small one out.
+
+        A backlog is taken in micro-batches that by default fit the cluster's memory.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = bytes_per_batch or _BATCH_BYTES_PER_CORE * cores
+        reader = self.spark.readStream.schema(ddl(self.layout)).option("maxBytesPerTrigger", limit)
         # Written as a pattern, the path may also name a single file, or nothing yet.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         rows = reader.parquet(f"{parent}{slash}{{{name}}}")
-        return spread(rows, [key], n_files=files_per_batch or len(self.read().inputFiles()))
+        return spread(rows, [key], sized_like=self.read())
 
     def is_complete(self) -> bool:
         """Whether the last ``replace`` ran to its end."""
@@ -84,10 +89,10 @@ class Table:
 
         They go into a single file, so that they appear all at once or not at all.
         """
-        new = entries.join(self.read(), list(keys), "left_anti")
+        new = checkpoint(entries.join(self.read(), list(keys), "left_anti"))
         if new.isEmpty():
             return False
-        self.append(new.repartition(1))
+        self.append(new.coalesce(1))
         return True
 
 

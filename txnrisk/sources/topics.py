@@ -34,9 +34,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder of Parquet files that stands in for a broker."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, bytes_per_batch: int | None = None):
         self._table = Table(spark, path, MESSAGE)
-        self._files_per_batch = files_per_batch
+        self._bytes_per_batch = bytes_per_batch
 
     def read(self) -> DataFrame:
         """All messages, as a table."""
@@ -44,7 +44,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The present and future messages as a stream."""
-        return self._table.stream("message_id", self._files_per_batch)
+        return self._table.stream("message_id", self._bytes_per_batch)
 
     def send(self, messages: DataFrame) -> None:
         """Add the messages whose keys the topic does not hold yet, so a retry repeats none."""
