@@ -1,0 +1,140 @@
+"""The training reports with their real settings, checked on held-out rows of the sample data."""
+
+import math
+
+import pytest
+
+from tests.support import fraud_f1, run_sql
+from txnrisk.queries import experiments, flows, scoring
+from txnrisk.queries.quality import BEST_CANDIDATE_SQL
+from txnrisk.queries.streams import STREAM_TOTALS_SQL
+from txnrisk.queries.training_data import SET_COUNTS_SQL
+
+pytestmark = pytest.mark.full_size
+
+GOOD_F1 = 0.7
+
+
+@pytest.fixture(scope="module")
+def sizes(small_dir):
+    counts = run_sql(SET_COUNTS_SQL, small_dir).to_pylist()
+    return {row["set_name"]: row["n_rows"] for row in counts}
+
+
+@pytest.fixture(scope="module")
+def champion(small_dir):
+    versions = run_sql(scoring.VERSION_BACKTEST_SQL, small_dir).to_pylist()
+    return max(versions, key=lambda row: row["version"])
+
+
+def n_decisions(row):
+    return row.tp + row.fp + row.fn + row.tn
+
+
+def test_a_loaded_model_scores_like_the_fitted_one(spark, small_dir, sizes):
+    rows = experiments.model_roundtrip(spark, small_dir).collect()
+    assert sum(row.same for row in rows) == sizes["test"] and fraud_f1(rows, "p_loaded") >= GOOD_F1
+
+
+def test_the_search_scores_every_sampled_row_once_per_candidate(spark, small_dir, sizes):
+    folds = experiments.grid_search(spark, small_dir).collect()
+    assert {row.sample_rows for row in folds} == {sizes["train"] // 5}
+    assert sum(map(n_decisions, folds)) == 4 * folds[0].sample_rows
+    assert [row.mean_f1 for row in folds if row.best] == [max(row.mean_f1 for row in folds)] * 3
+
+
+def test_the_latest_winner_is_refitted(spark, small_dir):
+    winner = max(run_sql(BEST_CANDIDATE_SQL, small_dir).to_pylist(), key=lambda r: r["search_id"])
+    rows = experiments.refit_best(spark, small_dir).collect()
+    assert (rows[0].max_depth, rows[0].pos_weight) == (winner["max_depth"], winner["pos_weight"])
+    assert fraud_f1(rows) >= GOOD_F1
+
+
+def test_weighting_frauds_flags_more_rows(spark, small_dir):
+    plain, weighted = sorted(experiments.class_weight_effect(spark, small_dir).collect())
+    assert weighted.mean_probability > plain.mean_probability
+    assert weighted.tp + weighted.fp > plain.tp + plain.fp
+    assert min(plain.f1, weighted.f1) >= GOOD_F1
+
+
+def test_the_balance_features_add_two_inputs(spark, small_dir):
+    rows = sorted(experiments.balance_features_model(spark, small_dir).collect())
+    assert [row[:2] for row in rows] == [("balances", 9), ("plain", 7)]
+    assert all(row.f1 >= GOOD_F1 and n_decisions(row) == row.test_rows for row in rows)
+
+
+def test_training_loss_falls_as_trees_are_added(spark, small_dir):
+    curve = sorted(experiments.boosting_loss_curve(spark, small_dir).collect())
+    assert [row.n_trees for row in curve] == list(range(1, 101))
+    assert curve[0].train_loss > curve[9].train_loss > curve[99].train_loss
+    (best,) = (row for row in curve if row.best)
+    assert best.test_loss == min(row.test_loss for row in curve) < 0.2
+
+
+def test_enough_frauds_give_a_good_model(spark, small_dir, sizes):
+    curve = sorted(experiments.learning_curve(spark, small_dir).collect())
+    per_mille = (100, 325, 550, 775, 1000)
+    assert [row.train_rows for row in curve] == [sizes["train"] * n // 1000 for n in per_mille]
+    assert min(row.test_f1 for row in curve if row.train_frauds >= 100) >= GOOD_F1
+
+
+def test_a_model_also_finds_future_frauds(spark, small_dir):
+    _, by_time = sorted(experiments.out_of_time_eval(spark, small_dir).collect())
+    assert 0.7 <= by_time.train_rows / (by_time.train_rows + by_time.test_rows) < 0.72
+    assert by_time.f1 >= GOOD_F1
+
+
+def test_the_first_training_reports_its_sizes(spark, small_dir):
+    (run,) = flows.train_initial(spark, small_dir).collect()
+    rest = run.train_rows + run.stream_rows
+    assert n_decisions(run) == run.test_rows == math.ceil((rest + run.test_rows) * 3 / 10)
+    assert (run.train_rows, run.sample_rows) == (rest * 3 // 100, run.train_rows // 5)
+
+
+def assert_fair_challenge(run, champion, n_training_rows):
+    won = run.challenger_f1 > run.champion_f1
+    assert run.champion_f1 == champion["f1"] and run.challenger_f1 >= GOOD_F1
+    assert (run.status == "promoted", run.current_version) == (won, champion["version"] + won)
+    assert run.sample_rows == n_training_rows * 3 // 10
+
+
+def test_an_update_trains_on_used_and_pending_batches(spark, small_dir, sizes, champion):
+    (run,) = flows.update_model(spark, small_dir).collect()
+    assert run[:3] == (sizes["train"], sizes["used"], sizes["pending"])
+    assert_fair_challenge(run, champion, sizes["training"])
+
+
+def test_an_update_from_the_topic_trains_on_all_its_rows(spark, small_dir, sizes, champion):
+    (received,) = run_sql(STREAM_TOTALS_SQL, small_dir)["n_rows"].to_pylist()
+    (run,) = flows.stream_update(spark, small_dir).collect()
+    assert run[:2] == (sizes["train"], received)
+    assert_fair_challenge(run, champion, sizes["train"] + received)
+
+
+def test_a_replay_carries_the_best_model_forward(spark, small_dir, sizes, champion):
+    best, n_rows = champion["f1"], sizes["train"] + sizes["used"]
+    for run in sorted(flows.update_replay(spark, small_dir).collect()):
+        assert (run.champion_f1, run.promoted) == (best, run.challenger_f1 > best)
+        assert run.train_rows == n_rows + run.new_rows and run.challenger_f1 >= GOOD_F1
+        best, n_rows = max(best, run.challenger_f1), run.train_rows
+    assert n_rows == sizes["training"]
+
+
+def test_a_served_model_agrees_with_batch_and_suspects_emptied_accounts(spark, small_dir):
+    requests = scoring.parse_requests(spark, small_dir).where("status = 'ok'")
+    rows = requests.join(flows.stream_score_trained(spark, small_dir), "request_id", "full")
+    assert all(abs(row.probability - row.batch_probability) <= 1e-12 for row in rows.collect())
+
+    emptied = "coalesce(amount > 0 AND amount = oldBalanceOrig, false) AS emptied"
+    seen = rows.where("NOT unseen_type").selectExpr(emptied, "probability")
+    means = dict(seen.groupBy("emptied").avg("probability").collect())
+    assert means[True] >= means[False] + 0.4
+
+
+def test_the_winner_of_the_lifecycle_answers_all_requests(spark, small_dir):
+    first, second = sorted(flows.model_lifecycle(spark, small_dir).collect())
+    assert (second.new_rows, second.train_rows) == (7000, first.train_rows + 7000)
+    assert (second.status == "promoted") == (second.f1 > first.f1)
+    winner, loser = (second, first) if second.f1 > first.f1 else (first, second)
+    valid = scoring.parse_requests(spark, small_dir).where("status = 'ok'").count()
+    assert (winner.answered, loser.answered) == (valid, 0)

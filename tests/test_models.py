@@ -4,8 +4,6 @@ import random
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
 
 from tests.support import (
     INF,
@@ -19,7 +17,7 @@ from tests.support import (
     transaction,
 )
 from txnrisk.models import steps
-from txnrisk.models.boosting import BoostedTrees, export_trees
+from txnrisk.models.boosting import Bins, BoostedTrees
 from txnrisk.models.recipes import Recipe, evaluate, predict, score
 from txnrisk.models.trees import TreeEnsemble
 from txnrisk.queries.experiments import boosted_trees
@@ -91,24 +89,27 @@ def test_trees_send_ties_right_and_missing_values_their_own_way(spark):
     )
 
 
-def test_exported_trees_score_like_the_mllib_model(spark):
+def test_trees_over_values_score_like_the_mllib_model_over_bins(spark):
     chance = random.Random(0)
-    points = [(chance.randint(-4, 4), chance.gauss(0, 1e6)) for _ in range(400)]
-    rows = [(x, y, int(x * y > 0 or chance.random() < 0.1)) for x, y in points]
-    layout = {"x": "double", "y": "double", "label": "bigint"}
-
-    def with_vectors(values):
-        vector = array_to_vector(F.array("x", "y"))
-        return frame(spark, values, layout).withColumn("features", vector)
-
-    fitted = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.3).fit(with_vectors(rows).coalesce(1))
-    on_thresholds = with_vectors([(x / 2, y, label) for x, y, label in rows])
-    by_mllib = fitted.transform(on_thresholds).select(
-        "x", "y", vector_to_array("probability")[1].alias("expected")
-    )
-    exported = TreeEnsemble(export_trees(fitted, [("x", True), ("y", True)]))
-    for row in exported.transform(by_mllib).collect():
-        assert row.probability == pytest.approx(row.expected, abs=1e-12)
+    xs, ys = [None, *range(-4, 5)], [None] * 30 + [chance.gauss(0, 1e6) for _ in range(200)]
+    points = [(chance.choice(xs), chance.choice(ys)) for _ in range(600)]
+    labelled = [(x, y, int(x is None or x * (y or 0) > 0)) for x, y in points]
+    rows = frame(spark, labelled, {"x": "double", "y": "double", "isFraud": "bigint"}).coalesce(1)
+
+    bins = Bins.learn(rows, ["x", "y"], 16)
+    examples = bins.apply(rows).withColumn("features", bins.vector())
+    fitted = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.3, labelCol="isFraud").fit(examples)
+
+    by_mllib = [row.probability[1] for row in fitted.transform(examples).collect()]
+    by_sql = TreeEnsemble(bins.trees_of(fitted)).transform(rows).collect()
+    assert len(set(by_mllib)) > 5
+    assert [row.probability for row in by_sql] == pytest.approx(by_mllib, abs=1e-12)
+
+
+def test_bins_bound_the_examples_and_single_out_a_frequent_value(spark):
+    rows = spark.range(50_000).selectExpr("0 AS isFraud", "if(id % 2 = 0, 0, id - 10.5D) AS x")
+    sizes = Bins.learn(rows, ["x"], 16).apply(rows).groupBy("x").count().collect()
+    assert len(sizes) <= 17 and max(size for _, size in sizes) == 25_000
 
 
 @pytest.mark.parametrize("label_of_missing", [0, 1])

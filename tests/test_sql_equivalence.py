@@ -2,14 +2,16 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 from txnrisk import queries
 
 # These are given to the cent, and a value next to half a cent may go either way.
 TO_THE_CENT = ("describe_money", "profile_compare")
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 def _queries_with_sql():
@@ -23,10 +25,12 @@ def _queries_with_sql():
 
 @pytest.mark.parametrize("snapshot", ["tiny_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, snapshot):
+def test_query_matches_its_sql(spark, request, capsys, query, sql, snapshot):
     data_dir = request.getfixturevalue(snapshot)
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql, data_dir)
+    result = query(spark, data_dir)
+    assert not SLOW_OPERATORS.search(physical_plan(result, capsys))
 
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows > 0
     tolerance = 0.0101 if query.__name__ in TO_THE_CENT else 1e-9

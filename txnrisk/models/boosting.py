@@ -1,14 +1,24 @@
-"""Distributed training of boosted trees with MLlib."""
+"""Distributed training of boosted trees with MLlib.
+
+MLlib passes over its input once per level of every tree, hundreds of times in all. A tree only
+asks which side of a threshold a value lies on, though. So the features are cut into bins first,
+and rows that agree in their label and in every bin become one weighted example. Every row still
+counts in full, but the rows are read just twice, and the number of examples levels off as the
+data grows.
+"""
 
 import math
 import re
-from collections.abc import Sequence
+import sys
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.transactions import class_weight, is_labelled
@@ -17,22 +27,68 @@ from txnrisk.models.trees import Tree, TreeEnsemble
 from txnrisk.schema import LABEL, require_columns
 from txnrisk.session import checkpoint
 
-# Money is heavy-tailed, so it needs far more candidate thresholds than MLlib's default of 32.
-MAX_BINS = 256
-# Every level of every tree is a Spark job. Tasks should be large enough to be worth starting,
-# and small enough for their rows to stay cached.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-# MLlib accepts neither missing nor infinite values. Real values are clipped to the first bound
-# and missing ones put at the second, beyond them all.
-_VALUE_BOUND = 1e290
-_MISSING_BOUND = 1e300
+# Tasks should be large enough to be worth starting, and small enough to stay cached.
+MIN_EXAMPLES_PER_TASK = 20_000
+MAX_EXAMPLES_PER_TASK = 2_000_000
 
+_QUANTILE_ERROR = 0.001
 _NODE = re.compile(r"If \(feature (?P<slot>\d+) <= (?P<at_most>\S+)\)|Predict: (?P<leaf>\S+)")
 
-# A position in MLlib's feature vector: a feature, and whether its missing values sort lowest.
-_Slot = tuple[str, bool]
+
+class Bins:
+    """Each feature's thresholds, and the translation to and from what MLlib sees.
+
+    MLlib knows no missing values. It gets each feature's bin twice, once with missing values
+    lowest and once with them highest, so that every split learns which way they should go.
+    """
+
+    def __init__(self, thresholds: Mapping[str, Sequence[float]]):
+        self._thresholds = thresholds
+        self._slots = [(name, lowest) for lowest in (True, False) for name in thresholds]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "Bins":
+        """Bins of about equal size. A frequent value, such as a zero balance, gets its own."""
+        levels = [place / n_bins for place in range(n_bins)]
+        thresholds = {}
+        for name, values in zip(features, rows.approxQuantile(features, levels, _QUANTILE_ERROR)):
+            cuts = {math.nextafter(value, math.inf) for value in values}
+            cuts |= {value for value, times in Counter(values).items() if times > 1}
+            thresholds[name] = sorted(filter(math.isfinite, cuts)) or [0.0]
+        return cls(thresholds)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The label, and per feature the number of thresholds that its value reaches, or null."""
+        features = list(self._thresholds)
+        binned = [f"_bin_{place}" for place in range(len(features))]
+        splits = [[-math.inf, *cuts, math.inf] for cuts in self._thresholds.values()]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=features, outputCols=binned)
+        return bucketizer.transform(rows).selectExpr(LABEL, *binned).toDF(LABEL, *features)
+
+    def vector(self) -> Column:
+        """MLlib's feature vector of a binned row."""
+        slots = (
+            f"coalesce(`{name}`, {-1 if missing_left else len(self._thresholds[name]) + 1})"
+            for name, missing_left in self._slots
+        )
+        return array_to_vector(F.expr(f"array({', '.join(slots)})"))
+
+    def trees_of(self, model: GBTClassificationModel) -> list[Tree]:
+        """Trees over the features' own values that score as ``model`` does over their bins."""
+        nodes = _NODE.finditer(model.toDebugString)
+
+        def next_subtree(scale: float) -> Tree:
+            node = next(nodes)
+            if node["leaf"]:
+                return scale * float(node["leaf"])
+            feature, missing_left = self._slots[int(node["slot"])]
+            # The outermost thresholds part the missing values from all the others.
+            bin_starts = [-sys.float_info.max, *self._thresholds[feature], sys.float_info.max]
+            threshold = bin_starts[math.floor(float(node["at_most"])) + 1]
+            return [feature, threshold, missing_left, next_subtree(scale), next_subtree(scale)]
+
+        # MLlib's margin is half the log-odds.
+        return [next_subtree(2 * weight) for weight in model.treeWeights]
 
 
 class _BareModel(GBTClassificationModel):
@@ -46,65 +102,23 @@ class _Classifier(GBTClassifier):
         return _BareModel(java_model)
 
 
-def _slot_sql(slot: _Slot) -> str:
-    feature, missing_left = slot
-    clipped = f"least(greatest(`{feature}`, {-_VALUE_BOUND}D), {_VALUE_BOUND}D)"
-    fill = -_MISSING_BOUND if missing_left else _MISSING_BOUND
-    return f"if(`{feature}` IS NULL, {fill}D, {clipped})"
-
-
-def _task_count(n_rows: int, cores: int) -> int:
-    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
-def _examples(rows: DataFrame, n_rows: int, slots: Sequence[_Slot], pos_weight: float) -> DataFrame:
-    """MLlib's input, checkpointed so that none of its many jobs carries the lineage.
-
-    Copies of a row become one weighted row. Placing and sorting rows by their content makes the
-    sample that MLlib takes its thresholds from independent of the input's layout.
-    """
-    content = rows.columns
-    n_tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
-    vector = array_to_vector(F.expr(f"array({', '.join(map(_slot_sql, slots))})"))
-    return checkpoint(
-        rows.groupBy(*content)
-        .agg(F.sum(class_weight(F.lit(pos_weight))).alias("_weight"))
-        .repartition(n_tasks, *content)
-        .sortWithinPartitions(*content)
-        .select(vector, LABEL, "_weight")
-        .toDF("features", "label", "weight")
-    )
-
-
-def export_trees(model: GBTClassificationModel, slots: Sequence[_Slot]) -> list[Tree]:
-    """MLlib's trees in the library's form, which gives the same probabilities."""
-    nodes = _NODE.finditer(model.toDebugString)
-
-    def next_subtree(scale: float) -> Tree:
-        node = next(nodes)
-        if node["leaf"]:
-            return scale * float(node["leaf"])
-        feature, missing_left = slots[int(node["slot"])]
-        below = math.nextafter(float(node["at_most"]), math.inf)
-        return [feature, below, missing_left, next_subtree(scale), next_subtree(scale)]
-
-    # MLlib's margin is half the log-odds.
-    return [next_subtree(2 * weight) for weight in model.treeWeights]
+def _task_count(n_examples: int, cores: int) -> int:
+    worthwhile = min(cores, math.ceil(n_examples / MIN_EXAMPLES_PER_TASK))
+    return max(worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
 
 
 class BoostedTrees(Stage, Estimator):
     """Fit a ``TreeEnsemble`` to the rows labelled 0 or 1.
 
-    Unless ``features`` are given, every column but the id and the label is one. A feature with
-    missing values is offered to MLlib twice, once with them lowest and once with them highest,
-    so each split learns which way they should go.
+    Unless ``features`` are given, every column but the id and the label is one. More bins allow
+    finer thresholds, and fewer bins merge more rows.
     """
 
     n_trees = Param(Params._dummy(), "n_trees", "number of trees", TypeConverters.toInt)
     max_depth = Param(Params._dummy(), "max_depth", "splits per path", TypeConverters.toInt)
     learning_rate = Param(Params._dummy(), "learning_rate", "shrinkage", TypeConverters.toFloat)
     pos_weight = Param(Params._dummy(), "pos_weight", "weight of a fraud", TypeConverters.toFloat)
+    n_bins = Param(Params._dummy(), "n_bins", "quantile bins per feature", TypeConverters.toInt)
 
     def __init__(
         self,
@@ -113,30 +127,41 @@ class BoostedTrees(Stage, Estimator):
         max_depth: int = 3,
         learning_rate: float = 0.3,
         pos_weight: float = 1,
+        n_bins: int = 64,
     ):
         super().__init__(features)
-        self._set(
-            n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate, pos_weight=pos_weight
-        )
+        self._set(n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate)
+        self._set(pos_weight=pos_weight, n_bins=n_bins)
 
     def _fit(self, dataset: DataFrame) -> TreeEnsemble:
+        setting = self.getOrDefault
         features = self.get_features() or [c for c in dataset.columns if c not in NON_FEATURES]
         require_columns(dataset, [LABEL, *features], "training")
-        numbers = (f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in features)
+        # Adding zero turns -0.0 into 0.0, which MLlib would otherwise tell apart.
+        numbers = (f"nanvl(double(`{name}`), NULL) + 0 AS `{name}`" for name in features)
         rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers)
-        n_rows, *n_present = rows.selectExpr(*(f"count(`{c}`)" for c in rows.columns)).first()
-        if n_rows == 0:
-            return TreeEnsemble([0.0] * self.getOrDefault(self.n_trees))
 
-        slots = [(name, True) for name in features]
-        slots += [(name, False) for name, n in zip(features, n_present) if n < n_rows]
-        examples = _examples(rows, n_rows, slots, self.getOrDefault(self.pos_weight))
+        bins = Bins.learn(rows, features, setting(self.n_bins))
+        weight = F.sum(class_weight(F.lit(setting(self.pos_weight)))).alias("_weight")
+        merged = checkpoint(bins.apply(rows).groupBy(LABEL, *features).agg(weight))
+        n_examples = merged.count()
+        if n_examples == 0:
+            return TreeEnsemble([0.0] * setting(self.n_trees))
+
+        # A fixed order makes the fit repeatable, and the checkpoint keeps each of its jobs short.
+        n_tasks = _task_count(n_examples, dataset.sparkSession.sparkContext.defaultParallelism)
+        examples = checkpoint(
+            merged.repartition(n_tasks, *features)
+            .sortWithinPartitions(LABEL, *features)
+            .select(bins.vector(), LABEL, "_weight")
+            .toDF("features", "label", "weight")
+        )
         classifier = _Classifier(
-            maxIter=self.getOrDefault(self.n_trees),
-            maxDepth=self.getOrDefault(self.max_depth),
-            stepSize=self.getOrDefault(self.learning_rate),
-            maxBins=MAX_BINS,
+            maxIter=setting(self.n_trees),
+            maxDepth=setting(self.max_depth),
+            stepSize=setting(self.learning_rate),
+            maxBins=setting(self.n_bins) + 2,
             weightCol="weight",
             seed=0,
         )
-        return TreeEnsemble(export_trees(classifier.fit(examples), slots))
+        return TreeEnsemble(bins.trees_of(classifier.fit(examples)))

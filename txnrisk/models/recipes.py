@@ -34,6 +34,7 @@ class Recipe:
     pos_weight: int = 1
     n_trees: int = 100
     learning_rate: float = 0.3
+    n_bins: int = 64
     features: Sequence[str] = FEATURES
     categorical: Sequence[str] = ("type",)
     balance_features: bool = False
@@ -53,6 +54,7 @@ class Recipe:
             max_depth=self.max_depth,
             learning_rate=self.learning_rate,
             pos_weight=self.pos_weight,
+            n_bins=self.n_bins,
         )
         return Pipeline(stages=[*self.feature_steps(), trees]).fit(rows.where(is_labelled()))
 

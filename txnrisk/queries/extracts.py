@@ -100,7 +100,7 @@ _VALUE_RULES = {
 }
 _CHECKED_VALUES = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, line_no, {_VALUE_RULES[name]} AS fits,
-               {name} IS NULL {f"OR isnan({name})" if kind == "double" else ""} AS missing
+               {sql.without_nan(name) if kind == "double" else name} IS NULL AS missing
         FROM raw_txns"""
     for name, kind in RAW_TRANSACTION.items()
 )

@@ -11,11 +11,14 @@ from txnrisk.schema import (
 
 
 def without_nan(value: str) -> str:
-    """The value, with NaN as null."""
-    return f"if(isnan({value}), NULL, {value})"
+    """The value, with NaN as null.
 
+    Parquet statistics leave NaN out, which can mislead DuckDB into optimizing ``isnan`` away.
+    """
+    return f"if(({value})::VARCHAR LIKE '%nan', NULL, {value})"
 
-FLAGGED = "coalesce(probability > 0.5 AND NOT isnan(probability), false)"
+
+FLAGGED = f"coalesce({without_nan('probability')} > 0.5, false)"
 MODELLED = "type IN ('TRANSFER', 'CASH_OUT')"
 LABELLED = "isFraud IN (0, 1)"
 NUMBERED_COLUMNS = ", ".join(NUMBERED_TRANSACTION)
