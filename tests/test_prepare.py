@@ -57,17 +57,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, inbox):
 def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, inbox, monkeypatch):
     deliveries = CsvDeliveries(spark, str(tmp_path / "deliveries"))
     (inbox / "a.csv").write_text(csv_text([transaction(1, nameOrig='Kiosk "A", 1')]) + "1,2\n")
-    deliveries.load(read_lines(spark, str(inbox)))
+    deliveries.load_files(str(inbox))
 
-    (inbox / "b.csv").write_text(csv_text([transaction(2)], ["note", *reversed(RAW_TRANSACTION)]))
-    lines = read_lines(spark, str(inbox))
+    (inbox / "b 2.csv").write_text(csv_text([transaction(2)], ["note", *reversed(RAW_TRANSACTION)]))
     stop_once(monkeypatch, Table, "append")
     with pytest.raises(Stop):
-        deliveries.load(lines)
+        deliveries.load_files(str(inbox))
     assert deliveries.transactions().count() == 1
 
-    deliveries.load(lines)
-    deliveries.load(lines)
+    for _ in range(2):
+        deliveries.load_files(str(inbox))
+    deliveries.load(read_lines(spark, str(inbox)))
     loaded = deliveries.transactions().select("nameOrig", "oldbalanceOrg")
     assert sorted(loaded.collect()) == [("C2", 500), ('Kiosk "A", 1', 500)]
     (reject,) = deliveries.rejects().collect()

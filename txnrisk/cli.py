@@ -14,7 +14,6 @@ from txnrisk.plans.profile import profile_workspace
 from txnrisk.plans.restore import restore_workspace
 from txnrisk.session import build_session
 from txnrisk.settings import Settings
-from txnrisk.sources.csv_files import read_lines
 from txnrisk.sources.snapshot import Snapshot
 from txnrisk.sources.topics import open_topic
 from txnrisk.sources.workspace import Workspace
@@ -49,7 +48,7 @@ def _extract(workspace: Workspace, options: Options) -> DataFrame:
 def _load_csv(workspace: Workspace, options: Options) -> None:
     """Load the delivered CSV files that are new, and report on their headers."""
     deliveries = CsvDeliveries(workspace.spark, workspace.path("deliveries"))
-    deliveries.load(read_lines(workspace.spark, options.files))
+    deliveries.load_files(options.files)
     _show(deliveries.files.read())
 
 

@@ -33,14 +33,17 @@ def _sample_cuts(rows: DataFrame, order: str) -> list:
 
 
 def _with_block(rows: DataFrame, order: str, cuts: list) -> DataFrame:
-    """Add the number of cuts at or below each row's value, by an unrolled binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[order].dataType))
+    """Add the number of cuts at or below each row's value.
+
+    This is a binary search with one projection per bit, each holding only the cuts it can meet.
+    """
     block, value = F.col(_BLOCK), F.col(order)
+    as_array = ArrayType(rows.schema[order].dataType)
     rows = rows.withColumn(_BLOCK, F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = block + (1 << power)
-        reached = F.try_element_at(table, further) <= value
-        rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(block))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 * 2**bit])), as_array)
+        reached = F.when(F.get(midpoints, block) <= value, 1).otherwise(0)
+        rows = rows.withColumn(_BLOCK, 2 * block + reached)
     return rows
 
 
@@ -60,6 +63,7 @@ def running_totals(
     cuts = _sample_cuts(rows if sample_from is None else sample_from, order)
     blocked = _with_block(rows, order, cuts).withColumns(dict(amounts))
 
+    # Even without groups, this window sees no more than MAX_BLOCKS rows.
     earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         blocked.groupBy(*by, _BLOCK)

@@ -8,6 +8,7 @@ from txnrisk.operators.lookup import join_lookup
 from txnrisk.operators.ordering import running_totals
 from txnrisk.schema import EXTRACT, RAW_TRANSACTION
 from txnrisk.session import checkpoint
+from txnrisk.sources.csv_files import list_files, read_lines
 from txnrisk.sources.tables import PartitionedTable, Table
 
 _FILE = {
@@ -30,12 +31,19 @@ class CsvDeliveries:
     """
 
     def __init__(self, spark: SparkSession, root: str, file_id_type: str = "string"):
+        self._spark = spark
         file_id = {"file_id": file_id_type}
         self.files = Table(spark, f"{root}/files", {**file_id, **_FILE})
         self._lines = PartitionedTable(
             spark, f"{root}/lines", {**file_id, **_LINE, "outcome": "string"}, "load_id"
         )
 
+    def load_files(self, paths: str | list[str]) -> None:
+        """Take in the files at these paths that are new. Those loaded before are not opened."""
+        new = list_files(self._spark, paths).join(self.files.read(), "file_id", "left_anti")
+        if file_ids := [row.file_id for row in new.collect()]:
+            self.load(read_lines(self._spark, paths, only=file_ids))
+
     def load(self, lines: DataFrame) -> None:
         """Take in the files that are new, from a table of ``file_id``, ``line_no`` and ``line``.
 

@@ -12,13 +12,28 @@ from pyspark.sql import functions as F
 from txnrisk.operators.lookup import join_lookup
 from txnrisk.session import checkpoint
 
+_FILE_PATH = "_metadata.file_path"
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_id`` (the file's path), ``line_no`` from 1 and ``line``, for files or folders."""
+
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``file_id`` of every file at these paths, without reading any of them."""
+    return spark.read.load(paths, format="binaryFile").select(F.col(_FILE_PATH).alias("file_id"))
+
+
+def read_lines(
+    spark: SparkSession, paths: str | list[str], only: Sequence[str] | None = None
+) -> DataFrame:
+    """``file_id`` (the file's path), ``line_no`` from 1 and ``line``, for files or folders.
+
+    With ``only``, files whose id is not among those given are not opened.
+    """
+    text = spark.read.text(paths, lineSep="\n")
+    if only is not None:
+        text = text.where(F.col(_FILE_PATH).isin(list(only)))
     # The checkpoint fixes the positions, which would not be repeatable otherwise.
     lines = checkpoint(
-        spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_id"),
+        text.select(
+            F.col(_FILE_PATH).alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),

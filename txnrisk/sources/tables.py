@@ -140,7 +140,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, micro_batch: int) -> None:
         """Insert or update the rows with these keys."""
-        self.changes.part(micro_batch).replace(rows.hint("rebalance"))
+        self.changes.part(micro_batch).replace(rows)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
