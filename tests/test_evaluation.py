@@ -43,8 +43,8 @@ def test_average_precision_is_estimated_closely_however_the_scores_are_scaled(sp
 
 def test_only_a_strictly_better_run_becomes_champion(spark):
     runs = frame(spark, enumerate([0.8, 0.8, 0.7, 0.9, 0.85]), {"run_id": "bigint", "f1": "double"})
-    judged = selection.judge_runs(runs).orderBy("run_id")
-    assert judged.select("status", "champion_run", "champion_f1").collect() == [
+    ranked = selection.rank_runs(runs).orderBy("run_id")
+    assert ranked.select("status", "champion_run", "champion_f1").collect() == [
         ("initial", None, None),
         ("kept", 0, 0.8),
         ("kept", 0, 0.8),

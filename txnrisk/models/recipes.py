@@ -7,7 +7,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.decisions import is_flagged
+from txnrisk.functions.decisions import THRESHOLD, is_flagged
 from txnrisk.functions.transactions import is_labelled
 from txnrisk.models.boosting import BoostedTrees
 from txnrisk.models.steps import (
@@ -42,7 +42,8 @@ class Recipe:
 
     def feature_steps(self) -> list[Estimator | Transformer]:
         """The unfitted chain that turns transactions into the model's numeric input."""
-        steps = [SelectFeatures(self.features), CategoryEncoder(self.categorical)]
+        categorical = [name for name in self.features if name in self.categorical]
+        steps = [SelectFeatures(self.features), CategoryEncoder(categorical)]
         if self.balance_features:
             steps += [OriginBalances(), DestinationBalances()]
         return [*steps, *self.extra_steps]
@@ -90,13 +91,15 @@ def is_unseen_type(model: PipelineModel) -> Column:
     return F.lit(False)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``probability``, the 0/1 decision ``predicted`` and ``unseen_type``."""
+    predicted = is_flagged(threshold=threshold).cast("int")
     return score(model, rows).withColumns(
-        {"predicted": is_flagged().cast("int"), "unseen_type": is_unseen_type(model)}
+        {"predicted": predicted, "unseen_type": is_unseen_type(model)}
     )
 
 
-def evaluate(model: PipelineModel, rows: DataFrame) -> Row:
+def evaluate(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> Row:
     """The model's confusion counts, precision, recall and F1 on the rows labelled 0 or 1."""
-    return classification_report(score(model, rows.where(is_labelled()))).first()
+    scored = score(model, rows.where(is_labelled()))
+    return classification_report(scored, threshold=threshold).first()

@@ -39,8 +39,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 class FeatureStep(Stage, Transformer):
     """The base of steps that learn nothing. As it stands, it changes nothing.
 
-    To add a step, subclass this in an importable module and override ``_transform``. The step is
-    then saved and loaded with its chain, and numeric columns that it adds become features.
+    To add a step, subclass this in an importable module and override ``_transform``. Numeric
+    columns that it adds become features. It is saved and loaded with its chain, provided that it
+    can be made without arguments and keeps its settings in params.
     """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def rank_candidates(folds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def judge_runs(metrics: DataFrame) -> DataFrame:
+def rank_runs(metrics: DataFrame) -> DataFrame:
     """Let each run, in order, challenge the champion of its time.
 
     Adds ``champion_run``, ``champion_f1`` and ``status``: ``initial`` for the first run,

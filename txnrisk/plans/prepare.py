@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.operators.csv_lines import read_headers
@@ -60,15 +60,20 @@ def validate_extract(workspace: Workspace, extract: DataFrame) -> DataFrame:
     return validation_report(failing, extract.count())
 
 
-def prepare_sets(workspace: Workspace, extract: DataFrame, settings: Settings = Settings()) -> None:
+def prepare_sets(
+    workspace: Workspace, extract: DataFrame, settings: Settings = Settings()
+) -> dict[str, Row]:
     """Replace the stored sets by a stratified split of the extract's transfers and cash-outs.
 
-    Rows without a 0/1 label are numbered like the others, and then quarantined.
+    Rows without a 0/1 label are numbered like the others, and then quarantined. Returns each
+    set's ``n_rows``, ``n_frauds`` and ``fraud_rate`` as stored.
     """
     transactions = modelled_transactions(conform(extract, EXTRACT, "preparing the sets"))
     split = three_way_split(
         transactions, ["line_no"], settings.test_share, settings.stream_share, settings.seed
     )
     workspace.sets.replace(with_ids(split))
-    for size in group_sizes(workspace.sets.read_all(), {"split": SET_NAMES}).collect():
-        log.info("The %s set has %d rows, %d of them frauds", *size[:3])
+    sizes = group_sizes(workspace.sets.read_all(), {"split": SET_NAMES}).collect()
+    for size in sizes:
+        log.info("The %s set has %d rows with %d frauds", size.split, size.n_rows, size.n_frauds)
+    return {size.split: size for size in sizes}

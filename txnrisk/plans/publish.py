@@ -57,7 +57,7 @@ def _send(rows: DataFrame, topic: Topic, name: str) -> None:
 
 def _report(rows: DataFrame, name: str) -> Sent:
     sent = Sent(*rows.agg(*rows_and_frauds()).first())
-    log.info("Publication %s holds %d transactions, %d of them frauds", name, *sent)
+    log.info("Sent %s: %d transactions, %d of them frauds", name, *sent)
     return sent
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import QUALITY
-from txnrisk.operators.selection import judge_runs, minute_labels
+from txnrisk.operators.selection import rank_runs, minute_labels
 from txnrisk.queries.quality import HOLDOUT_METRICS_SQL, holdout_metrics
 from txnrisk.queries.scratch import empty_workspace
 from txnrisk.sources.snapshot import Snapshot
 
-_JUDGED_RUNS = f"""(
+_RANKED_RUNS = f"""(
     SELECT *, max(f1) OVER earlier AS champion_f1,
            arg_max(run_id, (f1, -run_id)) OVER earlier AS champion_run,
            CASE WHEN champion_f1 IS NULL THEN 'initial'
@@ -19,12 +19,12 @@ _JUDGED_RUNS = f"""(
 
 CHAMPION_CHALLENGER_SQL = f"""
     SELECT run_id, champion_run, champion_f1, f1 AS challenger_f1, status = 'promoted' AS promoted
-    FROM {_JUDGED_RUNS} WHERE status <> 'initial'"""
+    FROM {_RANKED_RUNS} WHERE status <> 'initial'"""
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run with the champion of its time; only a strictly higher F1 wins."""
-    challenges = judge_runs(holdout_metrics(spark, data_dir)).where(F.col("status") != "initial")
+    challenges = rank_runs(holdout_metrics(spark, data_dir)).where(F.col("status") != "initial")
     return challenges.select(
         "run_id",
         "champion_run",
@@ -40,7 +40,7 @@ PROMOTE_MODEL_SQL = f"""
           UNION ALL
           SELECT (SELECT max(version) FROM model_versions) + row_number() OVER (ORDER BY run_id),
                  run_id, (SELECT max(scored_at) FROM holdout_scores s WHERE s.run_id = r.run_id)
-          FROM {_JUDGED_RUNS} r WHERE status = 'promoted')"""
+          FROM {_RANKED_RUNS} r WHERE status = 'promoted')"""
 
 
 def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scores = snapshot.table("holdout_scores")
     finished = scores.groupBy("run_id").agg(F.max("scored_at").alias("created_at"))
-    winners = judge_runs(holdout_metrics(spark, data_dir)).where(F.col("status") == "promoted")
+    winners = rank_runs(holdout_metrics(spark, data_dir)).where(F.col("status") == "promoted")
     registry.promote(winners.select("run_id").join(finished, "run_id"))
     return registry.listing().select("version", "run_id", "created_at", "status")
 
@@ -59,13 +59,13 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_LOG_SQL = f"""
     SELECT run_id, unnest(['Precision score', 'Recall score', 'F1 score']) AS metric,
            unnest(["precision", recall, f1]) AS value, status
-    FROM {_JUDGED_RUNS}"""
+    FROM {_RANKED_RUNS}"""
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every run's precision, recall, F1 and outcome to a run log, and read it back."""
     log = empty_workspace(spark).run_log
-    log.append(judge_runs(holdout_metrics(spark, data_dir)).select("run_id", "status", *QUALITY))
+    log.append(rank_runs(holdout_metrics(spark, data_dir)).select("run_id", "status", *QUALITY))
     return log.entries.read()
 
 

@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame
 Layout = Mapping[str, str]
 
 LABEL = "isFraud"
+# The model's inputs, in order.
+FEATURES = (
+    "step",
+    "type",
+    "amount",
+    "oldBalanceOrig",
+    "newBalanceOrig",
+    "oldBalanceDest",
+    "newBalanceDest",
+)
+# The columns that profiles describe, and those that dictionaries can encode.
 MONEY = ("amount", "oldBalanceOrig", "newBalanceOrig", "oldBalanceDest", "newBalanceDest")
-FEATURES = ("step", "type", *MONEY)
 TEXT_COLUMNS = ("type", "nameOrig", "nameDest")
 
 TRANSACTION_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")

@@ -8,40 +8,33 @@ from pyspark.sql import functions as F
 from txnrisk.operators.frames import literal_rows
 from txnrisk.sources.tables import Table
 
-# The names under which fractions and counts are logged, which dashboards rely on.
-_FRACTIONS = {
-    "f1": "F1 score",
-    "precision": "Precision score",
-    "recall": "Recall score",
-    "champion_f1": "Champion F1 score",
-    "champion_precision": "Champion precision score",
-    "champion_recall": "Champion recall score",
-    "search_f1": "Best search F1 score",
-    "train_fraud_rate": "Train fraud rate",
-    "sample_fraud_rate": "Sample fraud rate",
-}
-_COUNTS = {
-    "train_rows": "Train size",
-    "base_rows": "Number of samples used for original model",
-    "new_rows": "Number of new samples used for updated model",
-    "used_rows": "Rows of used batches",
-    "pending_rows": "Rows of pending batches",
-    "sample_rows": "Sample size",
-    "test_rows": "Test size",
-    "stream_rows": "Stream pool size",
-    "tp": "True positives",
-    "fp": "False positives",
-    "fn": "False negatives",
-    "tn": "True negatives",
-}
-_SETTINGS = {"max_depth": "Maximum depth", "pos_weight": "Fraud weight"}
-
-METRIC_NAMES = {**_FRACTIONS, **_COUNTS, **_SETTINGS}
-_METRIC_TYPES = {
-    **dict.fromkeys(_FRACTIONS, "double"),
-    **dict.fromkeys(_COUNTS, "bigint"),
-    **dict.fromkeys(_SETTINGS, "int"),
+# Each metric's column, the name under which it is logged, and its type.
+METRICS = {
+    "f1": ("F1 score", "double"),
+    "precision": ("Precision score", "double"),
+    "recall": ("Recall score", "double"),
+    "base_rows": ("Number of samples used for original model", "bigint"),
+    "new_rows": ("Number of new samples used for updated model", "bigint"),
+    "train_rows": ("Train size", "bigint"),
+    "used_rows": ("Rows of used batches", "bigint"),
+    "pending_rows": ("Rows of pending batches", "bigint"),
+    "sample_rows": ("Sample size", "bigint"),
+    "test_rows": ("Test size", "bigint"),
+    "stream_rows": ("Stream pool size", "bigint"),
+    "train_fraud_rate": ("Train fraud rate", "double"),
+    "sample_fraud_rate": ("Sample fraud rate", "double"),
+    "search_f1": ("Best search F1 score", "double"),
+    "max_depth": ("Maximum depth", "int"),
+    "pos_weight": ("Fraud weight", "int"),
+    "tp": ("True positives", "bigint"),
+    "fp": ("False positives", "bigint"),
+    "fn": ("False negatives", "bigint"),
+    "tn": ("True negatives", "bigint"),
+    "champion_f1": ("Champion F1 score", "double"),
+    "champion_precision": ("Champion precision score", "double"),
+    "champion_recall": ("Champion recall score", "double"),
 }
+_LOGGED_AS = {column: name for column, (name, _) in METRICS.items()}
 _ENTRY = {"run_id": "bigint", "metric": "string", "value": "double", "status": "string"}
 
 
@@ -55,9 +48,9 @@ class RunLog:
     def append(self, runs: DataFrame) -> None:
         """Log the runs not logged yet, given ``run_id``, ``status`` and any metric columns."""
         metrics = [
-            F.col(name).cast("double").alias(METRIC_NAMES[name])
+            F.col(name).cast("double").alias(_LOGGED_AS[name])
             for name in runs.columns
-            if name in METRIC_NAMES
+            if name in _LOGGED_AS
         ]
         entries = runs.unpivot(["run_id", "status"], metrics, "metric", "value")
         self.entries.record(entries.dropna(subset=["value"]), ["run_id"])
@@ -65,7 +58,7 @@ class RunLog:
     def log_run(self, run_id: int, status: str, metrics: Mapping[str, float | None]) -> None:
         """Log one run, unless it is logged already. Metrics without a value are left out."""
         entries = [
-            (run_id, METRIC_NAMES[name], float(value), status)
+            (run_id, _LOGGED_AS[name], float(value), status)
             for name, value in metrics.items()
             if value is not None
         ]
@@ -74,10 +67,8 @@ class RunLog:
     def runs(self) -> DataFrame:
         """One row per run with its status and a column per metric, null if it was not logged."""
         columns = [
-            F.max(F.when(F.col("metric") == METRIC_NAMES[name], F.col("value")))
-            .cast(kind)
-            .alias(name)
-            for name, kind in _METRIC_TYPES.items()
+            F.expr(f"CAST(max(value) FILTER (WHERE metric = '{name}') AS {kind}) AS {column}")
+            for column, (name, kind) in METRICS.items()
         ]
         return self.entries.read().groupBy("run_id", "status").agg(*columns)
 
