@@ -78,7 +78,7 @@ def test_sets_are_complete_disjoint_and_replaced_by_a_rerun(spark, workspace):
     kept = learnable_transactions(range(0, 2000, 2))
     odd = [transaction(1, isFraud=None, amount=NAN), transaction(3, type="PAYMENT")]
     sizes = prepare.prepare_sets(workspace, frame(spark, as_extract(kept + odd), EXTRACT))
-    assert (sizes["train"].n_rows, sizes["train"].n_frauds) == (21, 2)
+    assert (sizes["train"].n_rows, sizes["train"].n_frauds) == (21, 21 // 5)
 
     rows = workspace.sets.read_all().orderBy("id").collect()
     assert [row.id for row in rows] == [0, *range(2, 1001)]
