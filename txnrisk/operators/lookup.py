@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from txnrisk.session import checkpoint
 
@@ -13,13 +14,28 @@ HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The measured size of a table of numbers and text."""
-    size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind == "string":
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, size, lambda n, one: n + _value_bytes(one, kind.elementType))
+        return F.coalesce(content, size)
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    return size
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether a table's measured size allows broadcasting it."""
+    rows = table.select(F.struct("*").alias("row"))
+    size = rows.agg(F.sum(_value_bytes(F.col("row"), table.schema))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ready a stored table for a join on keys that are not skewed, by its measured size."""
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
 
 
 def _join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -44,7 +60,7 @@ def join_lookup(
     the hot keys are, and just the rows of the remaining, rare keys are shuffled. As ``lookup``
     is read more than once, store or checkpoint one that is costly to compute.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if _is_small(lookup):
         return _join(rows, F.broadcast(lookup), on, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, on))

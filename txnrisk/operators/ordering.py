@@ -16,11 +16,11 @@ from pyspark.sql.types import ArrayType
 BLOCKS_PER_PARTITION = 16
 MAX_BLOCKS = 1 << 16
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _IS_ROW = "_is_row"
 
 
-def _sample_cuts(rows: DataFrame, order: str) -> list:
+def sample_cuts(rows: DataFrame, order: str) -> list:
     """A sorted random sample of distinct values, one per hash bucket, taken in one pass."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_cuts = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS) - 1
@@ -32,18 +32,18 @@ def _sample_cuts(rows: DataFrame, order: str) -> list:
     return sorted(row.cut for row in picks.collect())
 
 
-def _with_block(rows: DataFrame, order: str, cuts: list) -> DataFrame:
-    """Add the number of cuts at or below each row's value.
+def with_block(rows: DataFrame, order: str, cuts: list) -> DataFrame:
+    """Add ``BLOCK``: the number of cuts at or below each row's value.
 
     This is a binary search with one projection per bit, each holding only the cuts it can meet.
     """
-    block, value = F.col(_BLOCK), F.col(order)
+    block, value = F.col(BLOCK), F.col(order)
     as_array = ArrayType(rows.schema[order].dataType)
-    rows = rows.withColumn(_BLOCK, F.lit(0))
+    rows = rows.withColumn(BLOCK, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         midpoints = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 * 2**bit])), as_array)
         reached = F.when(F.get(midpoints, block) <= value, 1).otherwise(0)
-        rows = rows.withColumn(_BLOCK, 2 * block + reached)
+        rows = rows.withColumn(BLOCK, 2 * block + reached)
     return rows
 
 
@@ -60,20 +60,20 @@ def running_totals(
     aggregate equal values first; that also keeps a frequent value from filling a block.
     ``sample_from`` is a cheaper table with the same order values, to take the cuts from.
     """
-    cuts = _sample_cuts(rows if sample_from is None else sample_from, order)
-    blocked = _with_block(rows, order, cuts).withColumns(dict(amounts))
+    cuts = sample_cuts(rows if sample_from is None else sample_from, order)
+    blocked = with_block(rows, order, cuts).withColumns(dict(amounts))
 
     # Even without groups, this window sees no more than MAX_BLOCKS rows.
-    earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
-        blocked.groupBy(*by, _BLOCK)
+        blocked.groupBy(*by, BLOCK)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({name: F.sum(name).over(earlier) for name in amounts})
     )
 
     # The total brought forward enters its block as an extra first row, which spares a join.
     so_far = (
-        Window.partitionBy(_BLOCK, *by)
+        Window.partitionBy(BLOCK, *by)
         .orderBy(F.col(_IS_ROW).asc_nulls_first(), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -82,7 +82,7 @@ def running_totals(
         .unionByName(brought_forward, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where(F.col(_IS_ROW))
-        .drop(_BLOCK, _IS_ROW)
+        .drop(BLOCK, _IS_ROW)
     )
 
 

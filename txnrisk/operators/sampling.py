@@ -285,3 +285,15 @@ def stratified_batches(
 
     shuffled = Window.partitionBy("batch_no").orderBy(_ticket(entry_keys, "position", seed))
     return entries.where(drawn).withColumn("pos", F.row_number().over(shuffled) - 1)
+
+
+def bounded_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``size`` distinct rows of each group, at random, in one pass and without counting.
+
+    Rows are hashed into ``size`` buckets, and each bucket keeps the row with the least hash. The
+    sample therefore depends on the rows' content alone, and no task sends more than it.
+    """
+    draw = F.xxhash64(F.struct("*"))
+    picks = (F.min_by(f"`{name}`", "_draw").alias(name) for name in rows.columns if name not in by)
+    bucket = F.pmod("_draw", F.lit(size)).alias("_bucket")
+    return rows.withColumn("_draw", draw).groupBy(*by, bucket).agg(*picks).drop("_bucket")
