@@ -22,7 +22,7 @@ NAN, INF = math.nan, math.inf
 
 # Jobs behave the same with a few trees and candidates, and the made-up frauds are easy to learn.
 QUICK = Settings(
-    recipe=Recipe(n_trees=2), grid=Grid(depths=(2,), pos_weights=(1,), n_folds=2), stream_share=0.5
+    recipe=Recipe(n_trees=2), grid=Grid({"max_depth": [2]}, n_folds=2), stream_share=0.5
 )
 
 _ARROW_TYPES = {

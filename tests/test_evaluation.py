@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -18,11 +19,13 @@ def test_quality_describes_the_fraud_class_alone(spark):
     ]
 
 
-def test_average_precision_is_estimated_closely_however_the_scores_are_scaled(spark):
+def test_average_precision_is_estimated_closely_however_the_scores_are_scaled(spark, monkeypatch):
+    monkeypatch.delattr(evaluation, "running_totals")
     chance = random.Random(0)
     labels = [int(chance.random() < 0.1) for _ in range(1500)]
     raw = [min(max(chance.gauss(0.3 + 0.3 * label, 0.15), 0), 1) for label in labels]
     scalings = [lambda p: p, lambda p: 0.5 + p * 1e-9, lambda p: 1 - (1 - p) ** 8, lambda p: p + 7]
+    scalings.append(lambda p: {0: -math.inf, max(raw): math.inf}.get(p, 1e300 * p))
     scores = frame(
         spark,
         [(run, id_, scale(p)) for run, scale in enumerate(scalings) for id_, p in enumerate(raw)],
@@ -37,7 +40,7 @@ def test_average_precision_is_estimated_closely_however_the_scores_are_scaled(sp
     test_set = frame(spark, enumerate(labels), LABELS)
     estimates = evaluation.estimate_average_precision(scores, test_set).orderBy("run_id").collect()
     assert [tuple(row) for row in estimates] == [
-        (run, 1500, sum(labels), pytest.approx(exact, abs=0.01)) for run in range(4)
+        (run, 1500, sum(labels), pytest.approx(exact, abs=0.01)) for run in range(5)
     ]
 
 

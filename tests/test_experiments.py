@@ -2,11 +2,13 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.feature import Binarizer, SQLTransformer
 
 from tests.support import frame, learnable_transactions, transaction
 from txnrisk.models import experiments, tuning
 from txnrisk.models.recipes import Recipe, model_from_trees
 from txnrisk.schema import NUMBERED_TRANSACTION
+from txnrisk.settings import Settings
 
 ONE_TREE = Recipe(n_trees=1)
 SETS = {**NUMBERED_TRANSACTION, "split": "string"}
@@ -16,15 +18,17 @@ def transactions(spark, ids):
     return frame(spark, learnable_transactions(ids), NUMBERED_TRANSACTION)
 
 
-def test_all_candidates_share_the_folds_and_the_simplest_of_the_best_wins(spark):
+def test_all_candidates_share_the_folds_and_the_simplest_of_the_best_wins(spark, monkeypatch):
+    prepared, prepare = [], Recipe.prepare
+    monkeypatch.setattr(Recipe, "prepare", lambda *given: prepared.append(1) or prepare(*given))
     sample = tuning.folded_sample(transactions(spark, range(500)), ["id"], 0.2)
     folds = tuning.cross_validate(sample, ONE_TREE).collect()
 
-    assert len(folds) == 12
+    assert (len(folds), len(prepared)) == (12, 3)
     sizes = {(row.fold, row.tp + row.fn, row.fp + row.tn) for row in folds}
     assert sorted(size[1:] for size in sizes) == [(6, 27), (7, 26), (7, 27)]
-    assert [(r.max_depth, r.pos_weight, r.mean_f1) for r in folds if r.best] == [(3, 1, 1.0)] * 3
-    assert all(row.mean_f1 < 1 for row in folds if row.max_depth == 1)
+    assert [(r.max_depth, r.pos_weight, r.mean_score) for r in folds if r.best] == [(3, 1, 1.0)] * 3
+    assert all(row.mean_score < 1 for row in folds if row.max_depth == 1)
 
 
 def test_a_sample_too_small_for_its_folds_takes_the_simplest_candidate(spark):
@@ -32,6 +36,36 @@ def test_a_sample_too_small_for_its_folds_takes_the_simplest_candidate(spark):
     assert tuned == tuning.Tuned(replace(ONE_TREE, max_depth=1, pos_weight=1), None, 10, 2)
 
 
+def test_a_feature_steps_setting_is_searched_by_average_precision(spark):
+    large = Binarizer(inputCol="amount", outputCol="large")
+    only_large = SQLTransformer(statement="SELECT * EXCEPT (amount) FROM __THIS__")
+    recipe = replace(ONE_TREE, features=["type", "amount"], extra_steps=[large, only_large])
+    grid = tuning.Grid({"Binarizer.threshold": [5000.0, 500.0]}, "average_precision", n_folds=2)
+    tuned = tuning.tune(transactions(spark, range(100)), ["id"], 1, recipe, grid, parallel_fits=1)
+
+    assert (tuned.recipe.extra_steps[0].getThreshold(), tuned.mean_score) == (500, 1)
+    # Without the amount, all transfers tie, and a third of them are frauds.
+    assert tuned.folds.first().mean_score == pytest.approx(1 / 3, abs=0.02)
+
+
+@pytest.mark.parametrize(
+    ("config", "named"),
+    [
+        ({"features": ["amount", "colour"]}, "colour"),
+        ({"features": ["isFraud"]}, "isFraud"),
+        ({"features": ["nameDest"]}, "nameDest"),
+        ({"grid": {"features": [["amount"], ["hue"]]}}, "hue"),
+        ({"grid": {"max_dept": [1]}}, "max_dept"),
+        ({"grid": {"max_depth": []}}, "max_depth"),
+        ({"speed": 3}, "speed"),
+        ({"metric": "accuracy"}, "accuracy"),
+    ],
+)
+def test_a_faulty_configuration_is_refused_by_name(config, named):
+    with pytest.raises(ValueError, match=named):
+        Settings.from_config(config)
+
+
 def test_the_learning_curve_fits_on_samples_of_exact_sizes(spark):
     train, test = transactions(spark, range(200)), transactions(spark, range(200, 250))
     curve = experiments.learning_curve(train, test, shares=[0.01, 0.325, 1], recipe=ONE_TREE)

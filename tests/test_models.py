@@ -18,6 +18,7 @@ from tests.support import (
 )
 from txnrisk.models import steps
 from txnrisk.models.boosting import Bins, BoostedTrees
+from txnrisk.models.mllib import boost
 from txnrisk.models.recipes import Recipe, evaluate, predict, score
 from txnrisk.models.trees import TreeEnsemble
 from txnrisk.queries.experiments import boosted_trees
@@ -67,20 +68,22 @@ def test_features_come_in_the_order_listed(spark):
     assert selected.columns == ["amount", "step"]
 
 
-def test_a_learned_code_does_not_depend_on_the_rows_being_encoded(spark, monkeypatch):
+@pytest.mark.parametrize("listed", [2, 1], ids=["list", "table"])
+def test_a_learned_code_does_not_depend_on_the_rows_being_encoded(spark, monkeypatch, listed):
+    monkeypatch.setattr(steps, "MAX_LISTED_CATEGORIES", listed)
+
     def types(*names):
         return frame(spark, [(name,) for name in names], {"type": "string"})
 
     encoder = steps.CategoryEncoder(["type"])
     codes = encoder.fit(types("TRANSFER", "TRANSFER", None, "CASH_OUT"))
     assert codes.transform(types("TRANSFER", "DEBIT", None)).collect() == [(1.0,), (None,), (None,)]
-
-    monkeypatch.setattr(steps, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="dictionary table"):
-        encoder.fit(types("A", "B"))
+    assert (codes.dictionary is None) == (listed == 2)
 
 
-def test_trees_send_ties_right_and_missing_values_their_own_way(spark):
+@pytest.mark.parametrize("compiled", [100, 0], ids=["compiled", "walked"])
+def test_trees_send_ties_right_and_missing_values_their_own_way(spark, monkeypatch, compiled):
+    monkeypatch.setattr("txnrisk.models.trees.MAX_COMPILED_NODES", compiled)
     model = TreeEnsemble([["x", 5.0, True, -1.0, 1.0], ["x", 5.0, False, -0.25, 0.25], 0.5])
     log_odds = {4.0: -0.75, 5.0: 1.75, None: -0.25, NAN: -0.25, -INF: -0.75, INF: 1.75}
     scored = model.transform(frame(spark, [(x,) for x in log_odds], {"x": "double"}))
@@ -98,20 +101,38 @@ def test_trees_over_values_score_like_the_mllib_model_over_bins(spark):
 
     bins = Bins.learn(rows, ["x", "y"], 16)
     examples = bins.apply(rows).withColumn("features", bins.vector())
-    fitted = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.3, labelCol="isFraud").fit(examples)
+    settings = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.3, "labelCol": "isFraud"}
+    fitted = GBTClassifier(**settings).fit(examples)
+    trees = list(map(bins.over_values, boost(examples, **settings)))
 
     by_mllib = [row.probability[1] for row in fitted.transform(examples).collect()]
-    by_sql = TreeEnsemble(bins.trees_of(fitted)).transform(rows).collect()
+    by_sql = TreeEnsemble(trees).transform(rows).collect()
     assert len(set(by_mllib)) > 5
     assert [row.probability for row in by_sql] == pytest.approx(by_mllib, abs=1e-12)
 
 
-def test_bins_bound_the_examples_and_single_out_a_frequent_value(spark):
+def test_bins_are_few_and_single_out_a_frequent_value(spark):
     rows = spark.range(50_000).selectExpr("0 AS isFraud", "if(id % 2 = 0, 0, id - 10.5D) AS x")
     sizes = Bins.learn(rows, ["x"], 16).apply(rows).groupBy("x").count().collect()
     assert len(sizes) <= 17 and max(size for _, size in sizes) == 25_000
 
 
+def test_frauds_in_the_top_half_percent_are_found(spark):
+    rows = spark.range(50_000).selectExpr("id + 1e6 AS amount", "int(id >= 49750) AS isFraud")
+    model = BoostedTrees(n_trees=10, max_depth=1).fit(rows)
+    assert fraud_f1(model.transform(rows).collect()) == 1
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 45_000], ids=["one task", "three tasks"])
+def test_the_trees_do_not_depend_on_partitioning(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr(
+        "exp(hash(id, 1) / 3e8) AS x", "hash(id, 2) AS y", "int(x * y + hash(id) > 1e11) isFraud"
+    )
+    fits = (BoostedTrees(n_trees=3).fit(table) for table in (rows, rows.repartition(7)))
+    first, second = (model.get_trees() for model in fits)
+    assert first == second
+
+
 @pytest.mark.parametrize("label_of_missing", [0, 1])
 def test_one_split_learns_where_missing_values_belong(spark, label_of_missing):
     labels = {-INF: 0, 1.0: 0, 2.0: 0, 8.0: 1, INF: 1, None: label_of_missing}

@@ -1,20 +1,18 @@
 """Distributed training of boosted trees with MLlib.
 
-MLlib passes over its input once per level of every tree, hundreds of times in all. A tree only
-asks which side of a threshold a value lies on, though. So the features are cut into bins first,
-and rows that agree in their label and in every bin become one weighted example. Every row still
-counts in full, but the rows are read just twice, and the number of examples levels off as the
-data grows.
+Preparing rows takes one scan for a histogram of the features, and one that bins, deals out and
+checkpoints them. Any number of fits can share that. Each fit then passes over all the examples,
+from MLlib's cache, once per level of every tree, so its cost grows in step with the rows.
 """
 
 import math
-import re
 import sys
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -22,17 +20,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.transactions import class_weight, is_labelled
+from txnrisk.models.mllib import SlotTree, boost
 from txnrisk.models.steps import NON_FEATURES, Stage
 from txnrisk.models.trees import Tree, TreeEnsemble
 from txnrisk.schema import LABEL, require_columns
 from txnrisk.session import checkpoint
 
+N_BINS = 128
 # Tasks should be large enough to be worth starting, and small enough to stay cached.
 MIN_EXAMPLES_PER_TASK = 20_000
 MAX_EXAMPLES_PER_TASK = 2_000_000
 
-_QUANTILE_ERROR = 0.001
-_NODE = re.compile(r"If \(feature (?P<slot>\d+) <= (?P<at_most>\S+)\)|Predict: (?P<leaf>\S+)")
+_CELLS_PER_DOUBLING = 256
+# MLlib looks for thresholds in this many rows, squared. Fewer would miss the rarest bins.
+_MLLIB_BINS = 512
+
+
+def _histogram(rows: DataFrame, features: Sequence[str]) -> pd.DataFrame:
+    """``n``, ``low`` and ``high`` per feature, label and cell of a fixed logarithmic scale.
+
+    Counts and extremes are exact, so they do not depend on how the rows are partitioned.
+    """
+    values = F.array(*(F.col(f"`{name}`").cast("double") for name in features))
+    cell = F.rint(F.log2(F.abs("value")) * _CELLS_PER_DOUBLING)
+    cells = (
+        rows.select(LABEL, F.posexplode_outer(values).alias("feature", "value"))
+        .groupBy("feature", LABEL, F.signum("value"), cell)
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    return cells.toArrow().to_pandas().sort_values(["low", "high", LABEL])
+
+
+def _cuts(cells: pd.DataFrame, levels: np.ndarray) -> set[float]:
+    """Cuts below the cells at these quantiles, and above the last cell and any that is frequent."""
+    if cells.empty:
+        return set()
+    reached = cells["n"].cumsum().to_numpy()
+    places = np.searchsorted(reached, levels * reached[-1], side="right")
+    hits = np.bincount(places, minlength=len(cells) + 1)
+    closed = hits[:-1] > 1
+    closed[-1] |= hits[-1] > 0
+    above = np.nextafter(cells["high"][closed], np.inf)
+    return {*cells["low"][hits[:-1] > 0].tolist(), *above.tolist()}
 
 
 class Bins:
@@ -42,28 +71,38 @@ class Bins:
     lowest and once with them highest, so that every split learns which way they should go.
     """
 
-    def __init__(self, thresholds: Mapping[str, Sequence[float]]):
+    def __init__(self, thresholds: Mapping[str, Sequence[float]], n_rows: int):
+        self.n_rows = n_rows
         self._thresholds = thresholds
         self._slots = [(name, lowest) for lowest in (True, False) for name in thresholds]
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "Bins":
-        """Bins of about equal size. A frequent value, such as a zero balance, gets its own."""
-        levels = [place / n_bins for place in range(n_bins)]
-        thresholds = {}
-        for name, values in zip(features, rows.approxQuantile(features, levels, _QUANTILE_ERROR)):
-            cuts = {math.nextafter(value, math.inf) for value in values}
-            cuts |= {value for value, times in Counter(values).items() if times > 1}
-            thresholds[name] = sorted(filter(math.isfinite, cuts)) or [0.0]
-        return cls(thresholds)
+        """Up to about ``n_bins`` per feature. A frequent value, such as zero, gets its own.
+
+        Half of the cuts part all rows evenly. Frauds are rare and hide in the tails, so a quarter
+        parts the frauds evenly, and a quarter halves each tail again and again.
+        """
+        even = np.linspace(0, 1, max(n_bins // 2, 1), endpoint=False)
+        tail = 0.5 ** np.arange(1, n_bins // 8 + 1) / len(even)
+        of_all = np.concatenate([even, tail, 1 - tail])
+        of_frauds = np.linspace(0, 1, max(n_bins // 4, 2))
+        histogram, thresholds = _histogram(rows, features), {}
+        for place, name in enumerate(features):
+            cells = histogram[(histogram["feature"] == place) & histogram["low"].notna()]
+            cuts = _cuts(cells, of_all) | _cuts(cells[cells[LABEL] == 1], of_frauds)
+            thresholds[name] = sorted(cut + 0.0 for cut in cuts if math.isfinite(cut)) or [0.0]
+        return cls(thresholds, int(histogram["n"][histogram["feature"] == 0].sum()))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The label, and per feature the number of thresholds that its value reaches, or null."""
-        features = list(self._thresholds)
-        binned = [f"_bin_{place}" for place in range(len(features))]
-        splits = [[-math.inf, *cuts, math.inf] for cuts in self._thresholds.values()]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=features, outputCols=binned)
-        return bucketizer.transform(rows).selectExpr(LABEL, *binned).toDF(LABEL, *features)
+        """Replace each feature by the number of thresholds that its value reaches, or null."""
+        binned = {f"_bin_{place}": name for place, name in enumerate(self._thresholds)}
+        bucketizer = Bucketizer(
+            splitsArray=[[-math.inf, *cuts, math.inf] for cuts in self._thresholds.values()],
+            inputCols=list(binned.values()),
+            outputCols=list(binned),
+        )
+        return bucketizer.transform(rows).drop(*binned.values()).withColumnsRenamed(binned)
 
     def vector(self) -> Column:
         """MLlib's feature vector of a binned row."""
@@ -73,52 +112,42 @@ class Bins:
         )
         return array_to_vector(F.expr(f"array({', '.join(slots)})"))
 
-    def trees_of(self, model: GBTClassificationModel) -> list[Tree]:
-        """Trees over the features' own values that score as ``model`` does over their bins."""
-        nodes = _NODE.finditer(model.toDebugString)
+    def over_values(self, tree: SlotTree) -> Tree:
+        """The tree over the features' own values that scores as ``tree`` does over their bins."""
+        if not isinstance(tree, list):
+            return tree
+        slot, at_most, *children = tree
+        feature, missing_left = self._slots[slot]
+        # The outermost thresholds part the missing values from all the others.
+        bin_starts = [-sys.float_info.max, *self._thresholds[feature], sys.float_info.max]
+        threshold = bin_starts[math.floor(at_most) + 1]
+        return [feature, threshold, missing_left, *map(self.over_values, children)]
 
-        def next_subtree(scale: float) -> Tree:
-            node = next(nodes)
-            if node["leaf"]:
-                return scale * float(node["leaf"])
-            feature, missing_left = self._slots[int(node["slot"])]
-            # The outermost thresholds part the missing values from all the others.
-            bin_starts = [-sys.float_info.max, *self._thresholds[feature], sys.float_info.max]
-            threshold = bin_starts[math.floor(float(node["at_most"])) + 1]
-            return [feature, threshold, missing_left, next_subtree(scale), next_subtree(scale)]
 
-        # MLlib's margin is half the log-odds.
-        return [next_subtree(2 * weight) for weight in model.treeWeights]
+class Examples(NamedTuple):
+    """Stored rows of a label and a vector of ``features``, with the bins that it is made of."""
 
-
-class _BareModel(GBTClassificationModel):
-    """Spares PySpark from wrapping every single tree, which takes seconds and is of no use here."""
-
-    trees = ()
-
-
-class _Classifier(GBTClassifier):
-    def _create_model(self, java_model: object) -> _BareModel:
-        return _BareModel(java_model)
+    rows: DataFrame
+    bins: Bins
 
 
 def _task_count(n_examples: int, cores: int) -> int:
     worthwhile = min(cores, math.ceil(n_examples / MIN_EXAMPLES_PER_TASK))
-    return max(worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
+    return max(1, worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
 
 
 class BoostedTrees(Stage, Estimator):
     """Fit a ``TreeEnsemble`` to the rows labelled 0 or 1.
 
     Unless ``features`` are given, every column but the id and the label is one. More bins allow
-    finer thresholds, and fewer bins merge more rows.
+    finer thresholds.
     """
 
     n_trees = Param(Params._dummy(), "n_trees", "number of trees", TypeConverters.toInt)
     max_depth = Param(Params._dummy(), "max_depth", "splits per path", TypeConverters.toInt)
     learning_rate = Param(Params._dummy(), "learning_rate", "shrinkage", TypeConverters.toFloat)
     pos_weight = Param(Params._dummy(), "pos_weight", "weight of a fraud", TypeConverters.toFloat)
-    n_bins = Param(Params._dummy(), "n_bins", "quantile bins per feature", TypeConverters.toInt)
+    n_bins = Param(Params._dummy(), "n_bins", "bins per feature", TypeConverters.toInt)
 
     def __init__(
         self,
@@ -127,41 +156,41 @@ class BoostedTrees(Stage, Estimator):
         max_depth: int = 3,
         learning_rate: float = 0.3,
         pos_weight: float = 1,
-        n_bins: int = 64,
+        n_bins: int = N_BINS,
     ):
         super().__init__(features)
         self._set(n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate)
         self._set(pos_weight=pos_weight, n_bins=n_bins)
 
-    def _fit(self, dataset: DataFrame) -> TreeEnsemble:
-        setting = self.getOrDefault
+    def prepare(self, dataset: DataFrame) -> Examples:
+        """The examples for any fit with these features and bins: one shuffle, one checkpoint."""
         features = self.get_features() or [c for c in dataset.columns if c not in NON_FEATURES]
         require_columns(dataset, [LABEL, *features], "training")
         # Adding zero turns -0.0 into 0.0, which MLlib would otherwise tell apart.
         numbers = (f"nanvl(double(`{name}`), NULL) + 0 AS `{name}`" for name in features)
-        rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers)
-
-        bins = Bins.learn(rows, features, setting(self.n_bins))
-        weight = F.sum(class_weight(F.lit(setting(self.pos_weight)))).alias("_weight")
-        merged = checkpoint(bins.apply(rows).groupBy(LABEL, *features).agg(weight))
-        n_examples = merged.count()
-        if n_examples == 0:
-            return TreeEnsemble([0.0] * setting(self.n_trees))
-
-        # A fixed order makes the fit repeatable, and the checkpoint keeps each of its jobs short.
-        n_tasks = _task_count(n_examples, dataset.sparkSession.sparkContext.defaultParallelism)
-        examples = checkpoint(
-            merged.repartition(n_tasks, *features)
-            .sortWithinPartitions(LABEL, *features)
-            .select(bins.vector(), LABEL, "_weight")
-            .toDF("features", "label", "weight")
-        )
-        classifier = _Classifier(
+        rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers, "hash(*) AS _lot")
+
+        bins = Bins.learn(rows, features, self.getOrDefault(self.n_bins))
+        n_tasks = _task_count(bins.n_rows, dataset.sparkSession.sparkContext.defaultParallelism)
+        # Dealing and ordering by content makes a fit independent of the layout of its input.
+        dealt = bins.apply(rows).repartition(n_tasks, "_lot").sortWithinPartitions(LABEL, *features)
+        return Examples(checkpoint(dealt.select(LABEL, bins.vector().alias("features"))), bins)
+
+    def fit_trees(self, examples: Examples) -> list[Tree]:
+        """Boost on prepared examples."""
+        setting = self.getOrDefault
+        if examples.bins.n_rows == 0:
+            return [0.0] * setting(self.n_trees)
+        trees = boost(
+            examples.rows.withColumn("weight", class_weight(F.lit(setting(self.pos_weight)))),
+            labelCol=LABEL,
+            weightCol="weight",
             maxIter=setting(self.n_trees),
             maxDepth=setting(self.max_depth),
             stepSize=setting(self.learning_rate),
-            maxBins=setting(self.n_bins) + 2,
-            weightCol="weight",
-            seed=0,
+            maxBins=max(_MLLIB_BINS, 2 * setting(self.n_bins)),
         )
-        return TreeEnsemble(bins.trees_of(classifier.fit(examples)))
+        return list(map(examples.bins.over_values, trees))
+
+    def _fit(self, dataset: DataFrame) -> TreeEnsemble:
+        return TreeEnsemble(self.fit_trees(self.prepare(dataset)))

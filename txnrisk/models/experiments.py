@@ -51,10 +51,12 @@ def _run_trial(trial: Trial) -> DataFrame:
     )
 
 
-def run_trials(trials: Mapping[str | int, Trial], name_column: str) -> DataFrame:
+def run_trials(
+    trials: Mapping[str | int, Trial], name_column: str, parallel_fits: int = PARALLEL_FITS
+) -> DataFrame:
     """Fit all trials side by side: one row each, with its sizes and its quality on test."""
     spark = next(iter(trials.values())).train.sparkSession
-    results = list(in_parallel(spark, _run_trial, trials.values(), PARALLEL_FITS))
+    results = list(in_parallel(spark, _run_trial, trials.values(), parallel_fits))
     return stack(dict(zip(trials, results)), name_column)
 
 
@@ -64,6 +66,7 @@ def learning_curve(
     keys: Sequence[str] = ("id",),
     shares: Sequence[float] = CURVE_SHARES,
     recipe: Recipe = Recipe(),
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """Trials, numbered by ``size_no`` from 1, on ever larger stratified samples of ``train``."""
     sampled = nested_samples(train, keys, shares)
@@ -71,7 +74,7 @@ def learning_curve(
         index + 1: Trial(recipe, sampled.where(F.col("sample_no") <= index), test)
         for index in range(len(shares))
     }
-    return run_trials(trials, "size_no")
+    return run_trials(trials, "size_no", parallel_fits)
 
 
 def compare_holdouts(

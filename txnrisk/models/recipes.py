@@ -1,7 +1,8 @@
 """Whole models: feature steps followed by boosted trees, as a Spark ML ``PipelineModel``."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, Row
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import THRESHOLD, is_flagged
 from txnrisk.functions.transactions import is_labelled
-from txnrisk.models.boosting import BoostedTrees
+from txnrisk.models.boosting import N_BINS, BoostedTrees, Examples
 from txnrisk.models.steps import (
     CARRIED_PREFIX,
     CategoryCodes,
@@ -22,8 +23,18 @@ from txnrisk.models.trees import Tree, TreeEnsemble
 from txnrisk.operators.evaluation import classification_report
 from txnrisk.schema import FEATURES, MODELLED_TYPES
 
-# A fit is hundreds of short jobs, so several at once are needed to keep the executors busy.
+# A fit is hundreds of short jobs, so several at once are needed to keep the executors busy. Each
+# caches its examples, though; ``Settings.parallel_fits`` lowers this where they are large.
 PARALLEL_FITS = 12
+# Recipes that differ only in these settings can share their prepared rows.
+BOOSTING_SETTINGS = ("n_trees", "max_depth", "learning_rate", "pos_weight")
+
+
+class Prepared(NamedTuple):
+    """Fitted feature steps, and the examples that they made of the training rows."""
+
+    steps: Sequence[Transformer]
+    examples: Examples
 
 
 @dataclass(frozen=True)
@@ -31,10 +42,10 @@ class Recipe:
     """How to build one model."""
 
     max_depth: int = 3
-    pos_weight: int = 1
+    pos_weight: float = 1
     n_trees: int = 100
     learning_rate: float = 0.3
-    n_bins: int = 64
+    n_bins: int = N_BINS
     features: Sequence[str] = FEATURES
     categorical: Sequence[str] = ("type",)
     balance_features: bool = False
@@ -48,16 +59,36 @@ class Recipe:
             steps += [OriginBalances(), DestinationBalances()]
         return [*steps, *self.extra_steps]
 
+    def with_settings(self, settings: Mapping[str, object]) -> "Recipe":
+        """A copy with other settings: fields by name, and extra steps' as ``ClassName.param``."""
+        changed = replace(self, **{name: settings[name] for name in settings if name in vars(self)})
+        steps = list(changed.extra_steps)
+        for name in settings.keys() - vars(self).keys():
+            kind, _, param = name.partition(".")
+            places = [n for n, step in enumerate(steps) if type(step).__name__ == kind]
+            if not places or not steps[places[0]].hasParam(param):
+                raise ValueError(f"unknown setting {name!r}; a recipe has {', '.join(vars(self))}")
+            for place in places:
+                steps[place] = steps[place].copy({steps[place].getParam(param): settings[name]})
+        return replace(changed, extra_steps=tuple(steps))
+
+    def prepare(self, rows: DataFrame) -> Prepared:
+        """Do all of a fit that does not depend on the ``BOOSTING_SETTINGS``."""
+        labelled = rows.where(is_labelled())
+        steps = Pipeline(stages=self.feature_steps()).fit(labelled)
+        examples = BoostedTrees(n_bins=self.n_bins).prepare(steps.transform(labelled))
+        return Prepared(steps.stages, examples)
+
+    def fit_prepared(self, prepared: Prepared) -> PipelineModel:
+        """Fit the trees. The model keeps this recipe's settings, and is saved with them."""
+        settings = {name: value for name, value in vars(self).items() if name != "extra_steps"}
+        boosting = BoostedTrees(n_bins=self.n_bins, **{n: settings[n] for n in BOOSTING_SETTINGS})
+        trees = TreeEnsemble(boosting.fit_trees(prepared.examples), settings)
+        return PipelineModel([*prepared.steps, trees])
+
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit the feature steps and the trees, from scratch, on the rows labelled 0 or 1."""
-        trees = BoostedTrees(
-            n_trees=self.n_trees,
-            max_depth=self.max_depth,
-            learning_rate=self.learning_rate,
-            pos_weight=self.pos_weight,
-            n_bins=self.n_bins,
-        )
-        return Pipeline(stages=[*self.feature_steps(), trees]).fit(rows.where(is_labelled()))
+        return self.fit_prepared(self.prepare(rows))
 
 
 def model_from_trees(trees: Sequence[Tree]) -> PipelineModel:
@@ -71,32 +102,38 @@ def feature_input(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return PipelineModel(model.stages[:-1]).transform(rows)
 
 
-def score(model: PipelineModel, rows: DataFrame, output: str = "probability") -> DataFrame:
-    """The rows of a table or a stream, unchanged, each with its fraud probability."""
+def carrying(
+    rows: DataFrame, steps: Callable[[DataFrame], DataFrame], outputs: Mapping[str, Column]
+) -> DataFrame:
+    """The rows unchanged, with ``outputs`` computed from what a model's ``steps`` make of them."""
     carried = {
         f"{CARRIED_PREFIX}{place}": name
         for place, name in enumerate(rows.columns)
-        if name != output
+        if name not in outputs
     }
     copies = (f"`{name}` AS {copy}" for copy, name in carried.items())
-    scored = model.transform(rows.selectExpr("*", *copies))
-    return scored.selectExpr(*carried, "probability").toDF(*carried.values(), output)
+    results = steps(rows.selectExpr("*", *copies)).select(*carried, *outputs.values())
+    return results.toDF(*carried.values(), *outputs)
 
 
-def is_unseen_type(model: PipelineModel) -> Column:
-    """Whether a row's type is missing or new to the model, which then treats it as missing."""
-    for stage in model.stages:
-        if isinstance(stage, CategoryCodes) and "type" in stage.get_categories():
-            return ~F.col("type").isin(stage.get_categories()["type"]).eqNullSafe(True)
-    return F.lit(False)
+def score(model: PipelineModel, rows: DataFrame, output: str = "probability") -> DataFrame:
+    """The rows, unchanged, each with its fraud probability."""
+    return carrying(rows, model.transform, {output: F.col("probability")})
 
 
 def predict(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``probability``, the 0/1 decision ``predicted`` and ``unseen_type``."""
-    predicted = is_flagged(threshold=threshold).cast("int")
-    return score(model, rows).withColumns(
-        {"predicted": predicted, "unseen_type": is_unseen_type(model)}
-    )
+    """Add ``probability``, the 0/1 decision ``predicted`` and ``unseen_type``.
+
+    A type is unseen if it is missing or new to the model, which then treats it as missing.
+    """
+    encoders = (stage for stage in model.stages if isinstance(stage, CategoryCodes))
+    encodes_type = any("type" in encoder.get_features() for encoder in encoders)
+    outputs = {
+        "probability": F.col("probability"),
+        "predicted": is_flagged(threshold=threshold).cast("int"),
+        "unseen_type": F.col("type").isNull() if encodes_type else F.lit(False),
+    }
+    return carrying(rows, model.transform, outputs)
 
 
 def evaluate(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> Row:

@@ -4,20 +4,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import nan_to_null
 from txnrisk.functions.transactions import DESTINATION_BALANCES, ORIGIN_BALANCES, is_untracked
+from txnrisk.operators.encoding import apply_dictionary, build_dictionary
 from txnrisk.schema import FEATURES, LABEL, require_columns
+from txnrisk.session import checkpoint
 
 # Columns with this prefix hold a scored row's original values. Steps must pass them on.
 CARRIED_PREFIX = "_input_"
 # Columns that stay with a row in training without being features.
 NON_FEATURES = ("id", LABEL)
-# A model holds its categories itself, so their number must be bounded.
-MAX_CATEGORIES = 10_000
+# So few categories, if short, are listed in the query plan. Others go into a dictionary table.
+MAX_LISTED_CATEGORIES = 100
+_MAX_LISTED_LENGTH = 1000
 
 
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -71,45 +79,86 @@ class SelectFeatures(FeatureStep):
         return dataset.selectExpr(*(f"`{name}`" for name in carried), *features)
 
 
+class _CodesWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.dictionary is not None:
+            self.instance.dictionary.write.parquet(f"{path}/dictionary")
+
+
+class _CodesReader(DefaultParamsReader):
+    def load(self, path: str) -> "CategoryCodes":
+        codes = super().load(path)
+        if len(codes.get_categories()) < len(codes.get_features()):
+            codes.dictionary = self.sparkSession.read.parquet(f"{path}/dictionary")
+        return codes
+
+
 class CategoryCodes(FeatureStep, Model):
-    """Replace each category by its position in a fixed list; any other value becomes missing."""
+    """Replace each category by its position in a fixed order; any other value becomes missing.
+
+    ``categories`` lists the values of some columns. Those of the ``tabled`` columns, of which
+    there may be any number, are in a ``dictionary`` table that is saved with the model.
+    """
 
     categories = Param(Params._dummy(), "categories", "the known values of each column, in order")
 
-    def __init__(self, categories: Mapping[str, Sequence[str]] | None = None):
+    def __init__(
+        self,
+        categories: Mapping[str, Sequence[str]] | None = None,
+        tabled: Sequence[str] = (),
+        dictionary: DataFrame | None = None,
+    ):
         categories = {name: list(values) for name, values in (categories or {}).items()}
-        super().__init__(list(categories))
+        super().__init__([*categories, *tabled])
         self._set(categories=categories)
+        self.dictionary = dictionary
 
     def get_categories(self) -> dict[str, list[str]]:
-        """The known values of each column, in the order of their codes."""
+        """The known values of each listed column, in the order of their codes."""
         return self.getOrDefault(self.categories)
 
+    def write(self) -> DefaultParamsWriter:
+        """A writer that also saves the dictionary table."""
+        return _CodesWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader that also opens the dictionary table."""
+        return _CodesReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.get_features(), "category encoding")
-        codes = {}
-        for name, values in self.get_categories().items():
-            place = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            codes[name] = F.when(place > 0, place - 1).cast("double")
-        return dataset.withColumns(codes)
+        dataset, listed = _as_text(dataset, self.get_features()), self.get_categories()
+        for name in self.get_features():
+            if name in listed:
+                place = F.array_position(F.lit(listed[name]).cast("array<string>"), F.col(name))
+                code = F.when(place > 0, place - 1)
+            else:
+                dataset = apply_dictionary(dataset, self.dictionary, {name: "_code"})
+                code = F.col("_code")
+            dataset = dataset.withColumn(name, code.cast("double")).drop("_code")
+        return dataset
 
 
 class CategoryEncoder(Stage, Estimator):
-    """Learn alphabetical codes once, so that a row's code never depends on the rows around it.
-
-    For columns with very many values use the dictionary tables of ``operators.encoding``.
-    """
+    """Learn alphabetical codes once, so that a row's code never depends on the rows around it."""
 
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
-        categories = {}
+        dataset, listed = _as_text(dataset, self.get_features()), {}
         for name in self.get_features():
-            values = dataset.select(name).dropna().distinct().orderBy(name).take(MAX_CATEGORIES + 1)
-            if len(values) > MAX_CATEGORIES:
-                raise ValueError(
-                    f"{name} has over {MAX_CATEGORIES} values; encode it with a dictionary table"
-                )
-            categories[name] = [value for (value,) in values]
-        return CategoryCodes(categories)
+            if_short = F.when(F.length(name) <= _MAX_LISTED_LENGTH, F.col(name))
+            distinct = dataset.where(F.col(name).isNotNull()).select(if_short).distinct()
+            values = [value for (value,) in distinct.take(MAX_LISTED_CATEGORIES + 1)]
+            if len(values) <= MAX_LISTED_CATEGORIES and None not in values:
+                listed[name] = sorted(values)
+        tabled = [name for name in self.get_features() if name not in listed]
+        dictionary = checkpoint(build_dictionary(dataset, tabled)) if tabled else None
+        return CategoryCodes(listed, tabled, dictionary)
+
+
+def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    require_columns(rows, columns, "category encoding")
+    return rows.withColumns({name: F.col(name).cast("string") for name in columns})
 
 
 def _mask_untracked(rows: DataFrame, balances: tuple[str, str], mask: float | None) -> DataFrame:

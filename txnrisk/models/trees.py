@@ -1,13 +1,15 @@
 """Fitted boosted trees, applied as plain SQL expressions.
 
 Scoring is therefore a projection in generated JVM code: no join, no shuffle, no UDF, and the
-same for a table and a stream.
+same for a table and a stream. A model too large to generate code for is walked as an array of
+nodes instead, more slowly and with the same result.
 
 A tree is either a leaf's log-odds or ``[feature, threshold, missing_left, left, right]``. A row
 goes left if its feature is strictly below the threshold, or is missing and ``missing_left``.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
@@ -21,17 +23,16 @@ from txnrisk.schema import require_columns
 Tree = float | list
 
 LEAF = "leaf"
-# The trees become part of the query plan, so their size must be bounded.
-MAX_NODES = 100_000
+MAX_COMPILED_NODES = 20_000
 # The JVM only compiles methods of up to 8,000 bytes, which this many nodes stay below.
 _NODES_PER_METHOD = 150
 
 
 def trees_from_nodes(nodes: DataFrame) -> list[Tree]:
     """One model's trees from a table in which node n has the children 2n and 2n + 1."""
-    rows = nodes.take(MAX_NODES + 1)
-    if not 0 < len(rows) <= MAX_NODES:
-        raise ValueError(f"a model must have between 1 and {MAX_NODES} nodes")
+    rows = nodes.collect()
+    if not rows:
+        raise ValueError("a model must have a node")
     by_place = {(row.tree_no, row.node_no): row for row in rows}
 
     def subtree(tree_no: int, node_no: int) -> Tree:
@@ -101,7 +102,49 @@ def _balanced_sum(terms: Sequence[Column]) -> Column:
     return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:])
 
 
-def _log_odds(trees: Sequence[Tree]) -> Column:
+def _is_compiled(trees: Sequence[Tree]) -> bool:
+    return sum(2 * count_leaves(tree) - 1 for tree in trees) <= MAX_COMPILED_NODES
+
+
+def _walked_leaves(trees: Sequence[Tree]) -> Column:
+    """Each tree's leaf, reached through one array that holds all nodes level by level."""
+    splits = sorted({split for tree in trees for split in _splits(tree)})
+    slots = {split: slot for slot, split in enumerate(splits)}
+    nodes, level, depth = [], list(trees), 0
+    while level:
+        below, first_below = [], len(nodes) + len(level)
+        for node in level:
+            if isinstance(node, list):
+                feature, threshold, missing_left, *children = node
+                slot, left = slots[feature, missing_left], first_below + len(below)
+                nodes.append({"value": threshold, "slot": slot, "left": left})
+                below += children
+            else:
+                nodes.append({"value": node})
+        level, depth = below, depth + 1
+
+    table = F.from_json(F.lit(json.dumps(nodes)), "array<struct<value double, slot int, left int>>")
+    inputs = F.array(*(f"`{_filled(*split)}`" for split in splits), F.lit(0.0))
+
+    def descend(node: Column, _: Column) -> Column:
+        goes_right = (inputs[node["slot"]] >= node["value"]).cast("int")
+        return F.when(node["left"].isNull(), node).otherwise(table[node["left"] + goes_right])
+
+    levels, roots = F.array_repeat(F.lit(0), depth - 1), F.slice(table, 1, len(trees))
+    return F.transform(roots, lambda root: F.aggregate(levels, root, descend)["value"])
+
+
+def leaf_values(trees: Sequence[Tree]) -> Column:
+    """An array of the leaf that a row reaches in each tree, for ``with_tree_columns``."""
+    if not _is_compiled(trees):
+        return _walked_leaves(trees)
+    return F.expr(f"array({', '.join(_own_method(_tree_sql(tree)) for tree in trees)})")
+
+
+def leaf_sum(trees: Sequence[Tree]) -> Column:
+    """The sum of the leaves that a row reaches, for ``with_tree_columns``."""
+    if not _is_compiled(trees):
+        return F.aggregate(_walked_leaves(trees), F.lit(0.0), lambda total, leaf: total + leaf)
     groups: list[list[str]] = []
     room = 0
     for tree in trees:
@@ -114,36 +157,47 @@ def _log_odds(trees: Sequence[Tree]) -> Column:
     return _balanced_sum([F.expr(_own_method(" + ".join(group))) for group in groups])
 
 
+def with_tree_columns(
+    rows: DataFrame, trees: Sequence[Tree], columns: Mapping[str, Column]
+) -> DataFrame:
+    """Add columns made of ``leaf_values`` or ``leaf_sum`` over trees with these trees' splits."""
+    filled = _filled_columns(trees)
+    return rows.selectExpr("*", *filled.values()).withColumns(dict(columns)).drop(*filled)
+
+
 class TreeEnsemble(Stage, Model):
     """Adds ``probability``: the logistic function of the sum of one leaf per tree."""
 
     trees = Param(Params._dummy(), "trees", "the fitted trees, as nested lists")
+    settings = Param(Params._dummy(), "settings", "the settings that the model was built with")
 
-    def __init__(self, trees: Sequence[Tree] = (0.0,)):
+    def __init__(self, trees: Sequence[Tree] = (0.0,), settings: Mapping | None = None):
         super().__init__(sorted({feature for tree in trees for feature, _ in _splits(tree)}))
-        self._set(trees=list(trees))
+        self._set(trees=list(trees), settings=dict(settings or {}))
 
     def get_trees(self) -> list[Tree]:
         """The trees, in the order in which they were fitted."""
         return self.getOrDefault(self.trees)
 
+    def get_settings(self) -> dict:
+        """The recipe's settings by name; none for trees that were fitted elsewhere."""
+        return self.getOrDefault(self.settings)
+
     def _with_column(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         require_columns(rows, self.get_features(), "the model")
-        filled = _filled_columns(self.get_trees())
-        prepared = rows.selectExpr("*", *filled.values())
-        return pin(prepared.withColumn(name, value).drop(*filled), name)
+        return pin(with_tree_columns(rows, self.get_trees(), {name: value}), name)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        log_odds = _log_odds(self.get_trees())
+        log_odds = leaf_sum(self.get_trees())
         return self._with_column(dataset, "probability", to_probability(log_odds))
 
     def with_stages(self, rows: DataFrame) -> DataFrame:
         """Add ``stages``: the log-odds after the first tree, the first two, and so on."""
-        leaves = [_own_method(_tree_sql(tree)) for tree in self.get_trees()]
-        rows = self._with_column(rows, "stages", F.expr(f"array({', '.join(leaves)})"))
+        trees = self.get_trees()
+        rows = self._with_column(rows, "stages", leaf_values(trees))
         # Adding the array to itself, shifted by 1, 2, 4 and so on, leaves its running sums.
-        for power in range((len(leaves) - 1).bit_length()):
+        for power in range((len(trees) - 1).bit_length()):
             shifted = F.concat(F.array_repeat(F.lit(0.0), 1 << power), "stages")
-            sums = F.zip_with("stages", F.slice(shifted, 1, len(leaves)), lambda a, b: a + b)
+            sums = F.zip_with("stages", F.slice(shifted, 1, len(trees)), lambda a, b: a + b)
             rows = rows.withColumn("stages", sums)
         return rows

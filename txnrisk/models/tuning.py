@@ -1,50 +1,99 @@
-"""Cross-validated search for the tree depth and the fraud weight."""
+"""Cross-validated search over any settings of a recipe."""
 
 import itertools
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import statistics
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.decisions import CONFUSION
+from txnrisk.functions.decisions import CONFUSION, QUALITY
 from txnrisk.functions.transactions import rows_and_frauds
-from txnrisk.models.recipes import PARALLEL_FITS, Recipe, evaluate
+from txnrisk.models.recipes import (
+    BOOSTING_SETTINGS,
+    PARALLEL_FITS,
+    Prepared,
+    Recipe,
+    evaluate,
+    score,
+)
+from txnrisk.operators.evaluation import average_precision_of
 from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import SEED, stratified_folds
-from txnrisk.operators.selection import CANDIDATE, rank_candidates
-from txnrisk.schema import LABEL
+from txnrisk.operators.selection import TIE
+from txnrisk.schema import LABEL, require_columns
 from txnrisk.session import checkpoint, in_parallel
 
 log = logging.getLogger(__name__)
 
-_FOLD_RESULT = {
+DEPTHS = (1, 3)
+POS_WEIGHTS = (1, 9)
+SEARCH_METRICS = (*QUALITY, "average_precision")
+# The settings that reports show in columns of their own.
+REPORTED_SETTINGS = {
     "max_depth": "int",
-    "pos_weight": "int",
+    "pos_weight": "double",
+    "n_trees": "int",
+    "learning_rate": "double",
+    "balance_features": "boolean",
+}
+FOLD_RESULT = {
+    "candidate": "int",
+    "settings": "string",
+    **REPORTED_SETTINGS,
     "fold": "int",
+    "fit_rows": "bigint",
     **dict.fromkeys(CONFUSION, "bigint"),
-    "f1": "double",
+    "score": "double",
+    "mean_score": "double",
+    "best": "boolean",
 }
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The candidates of a search and the number of folds they are compared on."""
+    """What a search tries and how it compares.
+
+    ``settings`` gives the values of anything that ``Recipe.with_settings`` takes. List the simplest
+    first: a tie goes to the earliest combination. That one is also taken untried if the sample
+    cannot give every fold ``min_per_class`` rows of both classes.
+    """
 
-    depths: Sequence[int] = (1, 3)
-    pos_weights: Sequence[int] = (1, 9)
+    settings: Mapping[str, Sequence] = field(
+        default_factory=lambda: {"max_depth": DEPTHS, "pos_weight": POS_WEIGHTS}
+    )
+    metric: str = "f1"
     n_folds: int = 3
+    min_per_class: int = 1
+
+    def __post_init__(self) -> None:
+        if self.metric not in SEARCH_METRICS:
+            raise ValueError(f"unknown metric {self.metric!r}; choose from {SEARCH_METRICS}")
+        for name, values in self.settings.items():
+            if isinstance(values, str) or not isinstance(values, Sequence) or not values:
+                raise ValueError(f"the grid needs a list of values for {name!r}")
+
+    def candidates(self) -> list[dict[str, object]]:
+        """Every combination of values, with the last setting changing fastest."""
+        combinations = itertools.product(*self.settings.values())
+        return [dict(zip(self.settings, values)) for values in combinations]
+
+    def recipes(self, base: Recipe) -> list[Recipe]:
+        """Each candidate's whole recipe."""
+        return list(map(base.with_settings, self.candidates()))
 
 
 @dataclass(frozen=True)
 class Tuned:
-    """A search's winner, its mean F1 (None if no search could be run) and the sample's size."""
+    """A search's winner and its sample's size; its mean score and folds, if a search was run."""
 
     recipe: Recipe
-    mean_f1: float | None
+    mean_score: float | None
     sample_rows: int
     sample_frauds: int
+    folds: DataFrame | None = None
 
 
 def folded_sample(
@@ -56,29 +105,62 @@ def folded_sample(
     seed: int | str = SEED,
 ) -> DataFrame:
     """The features, label and ``fold`` of a stratified sample, stored for many fits to read."""
-    dealt = stratified_folds(rows, keys, grid.n_folds, share, seed)
-    return checkpoint(dealt.dropna(subset=["fold"]).select(*recipe.features, LABEL, "fold"))
+    features = dict.fromkeys(name for one in grid.recipes(recipe) for name in one.features)
+    require_columns(rows, features, "the search")
+    dealt = stratified_folds(rows, keys, grid.n_folds, share, seed).dropna(subset=["fold"])
+    return checkpoint(dealt.select(F.xxhash64(*keys).alias("id"), *features, LABEL, "fold"))
 
 
-def cross_validate(sample: DataFrame, recipe: Recipe = Recipe(), grid: Grid = Grid()) -> DataFrame:
-    """Per candidate and fold: confusion counts, ``f1``, the candidate's ``mean_f1``, ``best``.
+def cross_validate(
+    sample: DataFrame,
+    recipe: Recipe = Recipe(),
+    grid: Grid = Grid(),
+    parallel_fits: int = PARALLEL_FITS,
+) -> DataFrame:
+    """The ``FOLD_RESULT`` of each candidate, numbered from 1, on each fold.
 
-    Each fit is distributed, and the fits run side by side.
+    A fold is prepared once for all candidates that differ only in how they boost. Each fit is
+    distributed, and ``parallel_fits`` of them run side by side.
     """
-
-    def try_out(trial: tuple[int, int, int]) -> tuple:
-        max_depth, pos_weight, fold = trial
-        held_out = F.col("fold") == fold
-        candidate = replace(recipe, max_depth=max_depth, pos_weight=pos_weight)
-        quality = evaluate(candidate.fit(sample.where(~held_out)), sample.where(held_out))
-        return *trial, *(quality[name] for name in (*CONFUSION, "f1"))
-
-    spark = sample.sparkSession
-    slowest_first = sorted(grid.depths, reverse=True)
-    trials = itertools.product(slowest_first, grid.pos_weights, range(grid.n_folds))
-    results = list(in_parallel(spark, try_out, trials, PARALLEL_FITS))
-    folds = literal_rows(spark, results, _FOLD_RESULT)
-    return folds.join(rank_candidates(folds).drop("n_candidates"), list(CANDIDATE))
+    spark, candidates, recipes = sample.sparkSession, grid.candidates(), grid.recipes(recipe)
+    inputs = [{k: v for k, v in one.items() if k not in BOOSTING_SETTINGS} for one in candidates]
+    trials = list(itertools.product(range(len(candidates)), range(grid.n_folds)))
+    owners = {(place, fold): (inputs.index(inputs[place]), fold) for place, fold in trials}
+
+    def prepare(trial: tuple[int, int]) -> Prepared:
+        place, fold = trial
+        return recipes[place].prepare(sample.where(F.col("fold") != fold))
+
+    needed = sorted(set(owners.values()))
+    prepared = dict(zip(needed, in_parallel(spark, prepare, needed, parallel_fits)))
+
+    def try_out(trial: tuple[int, int]) -> dict:
+        (place, fold), shared = trial, prepared[owners[trial]]
+        model, held_out = recipes[place].fit_prepared(shared), sample.where(F.col("fold") == fold)
+        quality = evaluate(model, held_out).asDict()
+        if grid.metric not in quality:
+            quality[grid.metric] = average_precision_of(score(model, held_out))
+        return {
+            **vars(recipes[place]),
+            **quality,
+            "candidate": place + 1,
+            "settings": str(candidates[place]),
+            "fold": fold,
+            "fit_rows": shared.examples.bins.n_rows,
+            "score": quality[grid.metric],
+        }
+
+    slowest_first = sorted(trials, key=lambda trial: -recipes[trial[0]].max_depth)
+    results = dict(zip(slowest_first, in_parallel(spark, try_out, slowest_first, parallel_fits)))
+    means = [
+        statistics.fmean(results[place, fold]["score"] for fold in range(grid.n_folds))
+        for place in range(len(candidates))
+    ]
+    winner = next(place for place, mean in enumerate(means) if mean >= max(means) - TIE)
+    for (place, _), result in results.items():
+        result |= {"mean_score": means[place], "best": place == winner}
+    records = [[results[trial][name] for name in FOLD_RESULT] for trial in trials]
+    return literal_rows(spark, records, FOLD_RESULT)
 
 
 def tune(
@@ -88,19 +170,15 @@ def tune(
     recipe: Recipe = Recipe(),
     grid: Grid = Grid(),
     seed: int | str = SEED,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> Tuned:
-    """Choose the depth and fraud weight with the best mean F1 on a stratified sample.
-
-    If a class of the sample cannot fill every fold, the simplest candidate is taken untried.
-    """
+    """Choose the candidate with the best mean score on a stratified sample."""
     sample = folded_sample(rows, keys, share, recipe, grid, seed)
     n_rows, n_frauds = sample.agg(*rows_and_frauds()).first()
-    if min(n_frauds, n_rows - n_frauds) < grid.n_folds:
+    if min(n_frauds, n_rows - n_frauds) < grid.n_folds * grid.min_per_class:
         log.warning("A sample of %d rows with %d frauds is too small to search", n_rows, n_frauds)
-        max_depth, pos_weight, mean_f1 = min(grid.depths), min(grid.pos_weights), None
-    else:
-        best = cross_validate(sample, recipe, grid).where("best")
-        max_depth, pos_weight, mean_f1 = best.select(*CANDIDATE, "mean_f1").first()
-        log.info("Depth %d, fraud weight %d won with mean F1 %.3f", max_depth, pos_weight, mean_f1)
-    winner = replace(recipe, max_depth=max_depth, pos_weight=pos_weight)
-    return Tuned(winner, mean_f1, n_rows, n_frauds)
+        return Tuned(grid.recipes(recipe)[0], None, n_rows, n_frauds)
+    folds = cross_validate(sample, recipe, grid, parallel_fits)
+    best = folds.where("best").first()
+    log.info("%s won with a mean %s of %.3f", best.settings, grid.metric, best.mean_score)
+    return Tuned(grid.recipes(recipe)[best.candidate - 1], best.mean_score, n_rows, n_frauds, folds)

@@ -19,6 +19,7 @@ from txnrisk.functions.decisions import (
 )
 from txnrisk.functions.numbers import nan_to_null, ratio_or_zero
 from txnrisk.functions.transactions import is_fraud, is_labelled
+from txnrisk.operators.lookup import join_lookup
 from txnrisk.operators.ordering import running_totals
 from txnrisk.schema import LABEL
 from txnrisk.session import checkpoint
@@ -27,6 +28,9 @@ from txnrisk.session import checkpoint
 # confident model's scores crowd. There are fewer than 15,000.
 _CELLS_PER_LOGIT = 256
 _SCORE_MARGIN = 1e-12
+# A refinement splits so many cells of a run into so many parts.
+_CELLS_SPLIT = 256
+_PARTS_PER_CELL = 64
 
 
 def classification_report(
@@ -128,50 +132,73 @@ def _mean_over_frauds(levels: DataFrame, runs: DataFrame, **measures: Column) ->
     )
 
 
-def average_precision(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each run's exact area under its precision-recall steps. Tied scores enter together."""
+def _average_precision(scored: DataFrame, runs: DataFrame, sample_from: DataFrame) -> DataFrame:
     descending = (-F.col("probability")).alias("level")
     levels = running_totals(
-        _test_scores(scores, labels).groupBy("run_id", descending).agg(*_level_sizes()),
+        scored.groupBy("run_id", descending).agg(*_level_sizes()),
         "level",
         {"ids_so_far": F.col("ids"), "frauds_so_far": F.col("frauds")},
         by=["run_id"],
-        sample_from=scores.select(descending).dropna(),
+        sample_from=sample_from.select(descending).dropna(),
     )
     precision = F.col("frauds_so_far") / F.col("ids_so_far")
-    return _mean_over_frauds(levels, _runs(scores, labels), average_precision=precision)
+    return _mean_over_frauds(levels, runs, average_precision=precision)
 
 
-def estimate_average_precision(
-    scores: DataFrame, labels: DataFrame, tolerance: float = 0.01
-) -> DataFrame:
-    """An ``estimate`` of each run's average precision from a histogram of bounded size.
+def average_precision(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each run's exact area under its precision-recall steps. Tied scores enter together."""
+    return _average_precision(_test_scores(scores, labels), _runs(scores, labels), scores)
 
-    The histogram also bounds its own error. A run whose scores crowd so closely that the bound
-    exceeds ``tolerance`` is computed exactly instead.
-    """
-    clipped = F.least(F.greatest("probability", F.lit(_SCORE_MARGIN)), F.lit(1 - _SCORE_MARGIN))
-    cell = F.floor(F.log(clipped / (1 - clipped)) * _CELLS_PER_LOGIT)
-    from_top = Window.partitionBy("run_id").orderBy(F.desc("cell"))
-    cells = (
-        _test_scores(scores, labels)
-        .groupBy("run_id", cell.alias("cell"))
-        .agg(*_level_sizes(), (F.min("probability") < F.max("probability")).alias("mixed"))
-        .withColumns({f"{name}_so_far": F.sum(name).over(from_top) for name in ("ids", "frauds")})
-    )
 
+def average_precision_of(scored: DataFrame) -> float:
+    """The same for one table of labelled rows with a ``probability``; 0 without frauds."""
+    rows = scored.select(F.lit(0).alias("run_id"), "probability", LABEL).where(is_labelled())
+    result = _average_precision(rows, _runs(rows, rows), rows).first()
+    return result.average_precision if result else 0.0
+
+
+def _with_doubts(cells: DataFrame, tolerance: float) -> DataFrame:
+    """Add each cell's ``precision``, and whether to ``split`` it for its run to be sure enough."""
+    run = Window.partitionBy("run_id")
+    ids, frauds = (F.sum(name).over(run.orderBy(F.desc("high"))) for name in ("ids", "frauds"))
     # A fraud does best if its cell's frauds all come first, and worst as the first of them last.
-    ids, frauds = F.col("ids_so_far"), F.col("frauds_so_far")
     best = F.try_divide(frauds, ids - F.col("ids") + F.col("frauds"))
     worst = (frauds - F.col("frauds") + 1) / (ids - F.col("frauds") + 1)
-    doubt = F.when(F.col("mixed"), best - worst)
-    estimates = checkpoint(
-        _mean_over_frauds(cells, _runs(scores, labels), estimate=frauds / ids, doubt=doubt)
+    doubt = F.when(F.col("low") < F.col("high"), F.col("frauds") * (best - worst))
+    split = (
+        (F.sum("doubt").over(run) > tolerance * F.sum("frauds").over(run))
+        & (F.row_number().over(run.orderBy(F.desc("doubt"), "low")) <= _CELLS_SPLIT)
+        & (F.col("doubt") > 0)
     )
+    measured = {"precision": frauds / ids, "doubt": F.coalesce(doubt, F.lit(0.0))}
+    return cells.withColumns(measured).withColumn("split", split)
+
+
+def estimate_average_precision(
+    scores: DataFrame, labels: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
+    """An ``estimate`` of each run's average precision from a histogram of bounded size.
 
-    settled = estimates.where(F.col("doubt") <= tolerance).drop("doubt")
-    doubtful = estimates.where(F.col("doubt") > tolerance)
-    if doubtful.isEmpty():
-        return settled
-    exact = average_precision(scores.join(doubtful, "run_id", "left_semi"), labels)
-    return settled.unionByName(exact.withColumnRenamed("average_precision", "estimate"))
+    The histogram also bounds its own error. Where scores crowd so closely that the bound exceeds
+    ``tolerance``, the most doubtful cells are split in another pass, until it does not.
+    """
+    probability, low, high = F.col("probability"), F.col("low"), F.col("high")
+    clipped = F.least(F.greatest(probability, F.lit(_SCORE_MARGIN)), F.lit(1 - _SCORE_MARGIN))
+    first_cell = F.floor(F.log(clipped / (1 - clipped)) * _CELLS_PER_LOGIT)
+    # The extremes get parts of their own, so that even a cell of infinite width shrinks.
+    share = F.nanvl(F.try_divide(probability / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
+    part = probability == low, probability == high, F.floor(share * _PARTS_PER_CELL)
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        extremes = F.min(probability).alias("low"), F.max(probability).alias("high")
+        return rows.groupBy("run_id", "cell").agg(*_level_sizes(), *extremes)
+
+    rows = _test_scores(scores, labels).withColumn("cell", first_cell)
+    cells = checkpoint(_with_doubts(summarize(rows), tolerance))
+    while not (doubtful := cells.where("split").select("run_id", "cell", low, high)).isEmpty():
+        inside = join_lookup(rows, doubtful, ["run_id", "cell"])
+        rows = checkpoint(inside.withColumn("cell", F.xxhash64("cell", *part)).drop("low", "high"))
+        finer = summarize(rows)
+        settled = cells.where("NOT split").select(finer.columns)
+        cells = checkpoint(_with_doubts(settled.union(finer), tolerance))
+    return _mean_over_frauds(cells, _runs(scores, labels), estimate=F.col("precision"))

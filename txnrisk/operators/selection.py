@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 CANDIDATE = ("max_depth", "pos_weight")
 # Means that differ only by the order of summation are equal.
-_TIE = 1e-12
+TIE = 1e-12
+
+
+def whole_candidate() -> list[Column]:
+    """The depth and the fraud weight as integers, which they are in the default grid."""
+    return [F.col(name).cast("int") for name in CANDIDATE]
 
 
 def rank_candidates(folds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -17,7 +22,7 @@ def rank_candidates(folds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     search = Window.partitionBy(*by)
     candidate = F.struct(*CANDIDATE)
-    leads = F.col("mean_f1") >= F.max("mean_f1").over(search) - _TIE
+    leads = F.col("mean_f1") >= F.max("mean_f1").over(search) - TIE
     return (
         folds.groupBy(*by, *CANDIDATE)
         .agg(F.avg("f1").alias("mean_f1"))
@@ -50,12 +55,22 @@ def _stamped(template: str, time: str) -> Column:
     return F.format_string(template.format("%04d%02d%02d_%02d%02d"), *parts)
 
 
+def model_name() -> Column:
+    """A version's name, stamped with the minute of its ``created_at``."""
+    return _stamped("model_{}", "created_at")
+
+
+def batch_name() -> Column:
+    """A batch's name, stamped with the minute of its ``staged_at``."""
+    return _stamped("{}_new_samples", "staged_at")
+
+
 def minute_labels(versions: DataFrame, staged: DataFrame) -> DataFrame:
     """Readable names of models and batches. They can collide, which is why numbers are the keys."""
     models = versions.select(
         F.lit("model").alias("kind"),
         F.col("version").alias("ref_id"),
-        _stamped("model_{}", "created_at").alias("label"),
+        model_name().alias("label"),
     )
     batches = (
         staged.groupBy("batch_id")
@@ -63,7 +78,7 @@ def minute_labels(versions: DataFrame, staged: DataFrame) -> DataFrame:
         .select(
             F.lit("batch").alias("kind"),
             F.col("batch_id").alias("ref_id"),
-            _stamped("{}_new_samples", "staged_at").alias("label"),
+            batch_name().alias("label"),
         )
     )
     collides = F.count("*").over(Window.partitionBy("label")) > 1
