@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import (
     NAN,
@@ -19,11 +20,11 @@ from tests.support import (
     transaction,
     write_parquet,
 )
-from txnrisk.plans import prepare
+from txnrisk.plans import load_csv, prepare
 from txnrisk.plans.load_csv import CsvDeliveries
 from txnrisk.queries import extracts
 from txnrisk.schema import EXTRACT, RAW_TRANSACTION, MissingColumnsError
-from txnrisk.sources.csv_files import read_lines
+from txnrisk.sources.csv_files import scan_files
 from txnrisk.sources.tables import Table
 
 
@@ -47,13 +48,38 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, inbox):
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfone\r\ntwo\r\n"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        found = read_lines(spark, str(inbox)).orderBy("file_id", "line_no").collect()
+        found = scan_files(spark, str(inbox)).lines.orderBy("file_id", "line_no").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [*enumerate(lines, start=1), (1, "one\r"), (2, "two\r")]
     assert [(row.line_no, row.line) for row in found] == expected
 
 
+def test_lines_are_read_from_the_files_again_and_never_misnumbered(spark, inbox):
+    (inbox / "large.csv").write_text("line\n" * 2000)
+    files = scan_files(spark, str(inbox))
+    assert len(files.lines.inputFiles()) == 1 and files.headers.inputFiles() == []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        with pytest.raises(SparkRuntimeException, match="changed while being read"):
+            files.lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_loaded_files_serve_as_the_extract(workspace, inbox, monkeypatch):
+    with pytest.raises(FileNotFoundError, match="no CSV files were loaded"):
+        prepare.read_extract(workspace)
+    monkeypatch.setattr(load_csv, "FILES_PER_LOAD", 2)
+    for n in range(3):
+        (inbox / f"{n}.csv").write_text(csv_text([transaction(n)]))
+    prepare.deliveries_of(workspace).load_files(str(inbox))
+
+    extract = prepare.read_extract(workspace).select("line_no", "nameOrig")
+    assert sorted(extract.collect()) == [(2, "C0"), (4, "C1"), (6, "C2")]
+    assert not any(path.endswith(".csv") for path in extract.inputFiles())
+
+
 def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, inbox, monkeypatch):
     deliveries = CsvDeliveries(spark, str(tmp_path / "deliveries"))
     (inbox / "a.csv").write_text(csv_text([transaction(1, nameOrig='Kiosk "A", 1')]) + "1,2\n")
@@ -67,7 +93,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, inbox, monk
 
     for _ in range(2):
         deliveries.load_files(str(inbox))
-    deliveries.load(read_lines(spark, str(inbox)))
+    deliveries.load(scan_files(spark, str(inbox)).lines)
     loaded = deliveries.transactions().select("nameOrig", "oldbalanceOrg")
     assert sorted(loaded.collect()) == [("C2", 500), ('Kiosk "A", 1', 500)]
     (reject,) = deliveries.rejects().collect()

@@ -14,27 +14,31 @@ from txnrisk.functions import csv_text
 from txnrisk.operators.frames import pin, spread
 from txnrisk.operators.lookup import join_lookup
 from txnrisk.schema import RAW_TRANSACTION
-from txnrisk.session import checkpoint
 
 HEADER_REPORT = ("file_id", "n_columns", "absent", "n_extra", "usable", "in_order", "data_lines")
 _PLACES = {name: f"{name}_place" for name in RAW_TRANSACTION}
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the ``HEADER_REPORT``, and where each required column is.
+    """``describe_headers`` for the lowest line of each file, found in one pass."""
+    first_lines = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("line", "line_no").alias("line"),
+        (F.count("*") - 1).alias("data_lines"),
+    )
+    return describe_headers(first_lines)
+
+
+def describe_headers(first_lines: DataFrame) -> DataFrame:
+    """From each file's first line and ``data_lines``: its ``HEADER_REPORT`` and column places.
 
     A header is ``usable`` if it names each required column exactly once.
     """
-    files = checkpoint(
-        lines.groupBy("file_id").agg(
-            F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("data_lines")
-        )
-    )
     text = csv_text.without_carriage_return(F.col("line"))
     required, known = F.lit(list(RAW_TRANSACTION)), F.col("known")
+    names = F.coalesce(csv_text.split_fields(text), F.split(text, ","))
     return (
-        join_lookup(lines, files, ["file_id", "line_no"])
-        .withColumn("names", F.coalesce(csv_text.split_fields(text), F.split(text, ",")))
+        first_lines.withColumn("names", names)
         .withColumn("known", F.filter("names", lambda name: name.isin(*RAW_TRANSACTION)))
         .select(
             "file_id",

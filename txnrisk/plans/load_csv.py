@@ -1,5 +1,7 @@
 """Load delivered CSV files into a typed table, each file once."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from txnrisk.operators.lookup import join_lookup
 from txnrisk.operators.ordering import running_totals
 from txnrisk.schema import EXTRACT, RAW_TRANSACTION
 from txnrisk.session import checkpoint
-from txnrisk.sources.csv_files import list_files, read_lines
+from txnrisk.sources.csv_files import list_files, scan_files
 from txnrisk.sources.tables import PartitionedTable, Table
 
+FILES_PER_LOAD = 10_000
+
 _FILE = {
     "load_id": "bigint",
     "n_columns": "int",
@@ -41,15 +45,18 @@ class CsvDeliveries:
     def load_files(self, paths: str | list[str]) -> None:
         """Take in the files at these paths that are new. Those loaded before are not opened."""
         new = list_files(self._spark, paths).join(self.files.read(), "file_id", "left_anti")
-        if file_ids := [row.file_id for row in new.collect()]:
-            self.load(read_lines(self._spark, paths, only=file_ids))
+        file_ids = (row.file_id for row in checkpoint(new).toLocalIterator())
+        while some := list(itertools.islice(file_ids, FILES_PER_LOAD)):
+            self.load(*scan_files(self._spark, paths, only=some))
 
-    def load(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame, headers: DataFrame | None = None) -> None:
         """Take in the files that are new, from a table of ``file_id``, ``line_no`` and ``line``.
 
-        One pass parses the lines and writes the accepted and the quarantined ones apart.
+        One pass finds the ``headers``, unless they are given. Another parses the lines and writes
+        the accepted and the quarantined ones apart.
         """
-        headers = checkpoint(read_headers(lines).join(self.files.read(), "file_id", "left_anti"))
+        headers = read_headers(lines) if headers is None else headers
+        headers = checkpoint(headers.join(self.files.read(), "file_id", "left_anti"))
         if headers.isEmpty():
             return
         load_id = self._last_load() + 1

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.operators.csv_lines import read_headers
 from txnrisk.operators.extracts import (
     failing_rows,
     modelled_transactions,
@@ -18,7 +17,7 @@ from txnrisk.plans.load_csv import CsvDeliveries
 from txnrisk.schema import EXTRACT, SET_NAMES, MissingColumnsError, conform
 from txnrisk.session import scratch_folder
 from txnrisk.settings import Settings
-from txnrisk.sources.csv_files import read_lines
+from txnrisk.sources.csv_files import scan_files
 from txnrisk.sources.tables import store
 from txnrisk.sources.workspace import Workspace
 
@@ -27,23 +26,35 @@ log = logging.getLogger(__name__)
 EXTRACT_FORMATS = ("parquet", "csv")
 
 
+def deliveries_of(workspace: Workspace) -> CsvDeliveries:
+    """The CSV files that are loaded into a workspace once, for all jobs to read."""
+    return CsvDeliveries(workspace.spark, workspace.path("deliveries"))
+
+
 def _read_csv_extract(workspace: Workspace, path: str) -> DataFrame:
-    lines = read_lines(workspace.spark, path)
-    unusable = read_headers(lines).where(~F.col("usable")).orderBy("file_id").first()
+    files = scan_files(workspace.spark, path)
+    unusable = files.headers.where(~F.col("usable")).orderBy("file_id").first()
     if unusable is not None:
         fault = f"lacks {unusable.absent}" if unusable.absent else "repeats a required column"
         raise MissingColumnsError(f"the header of {unusable.file_id} {fault}")
     deliveries = CsvDeliveries(workspace.spark, scratch_folder(workspace.spark, "extract"))
-    deliveries.load(lines)
+    deliveries.load(*files)
     store(deliveries.rejects(), workspace.path("quarantine/csv_lines"))
     return deliveries.as_extract()
 
 
-def read_extract(workspace: Workspace, path: str, extract_format: str = "parquet") -> DataFrame:
+def read_extract(
+    workspace: Workspace, path: str | None = None, extract_format: str = "parquet"
+) -> DataFrame:
     """An extract in the ``EXTRACT`` layout, from a Parquet table or CSV files with headers.
 
-    Fails, naming the column, if one is absent. Unreadable CSV lines go to the quarantine.
+    Fails, naming the column, if one is absent. Unreadable CSV lines go to the quarantine. Without
+    a path, the extract is the workspace's deliveries, and nothing is parsed again.
     """
+    if path is None:
+        if deliveries_of(workspace).files.read().isEmpty():
+            raise FileNotFoundError(f"no CSV files were loaded into {workspace.root}")
+        return deliveries_of(workspace).as_extract()
     if extract_format not in EXTRACT_FORMATS:
         raise ValueError(f"the format must be one of {EXTRACT_FORMATS}, not {extract_format!r}")
     if extract_format == "csv":

@@ -1,18 +1,30 @@
 """CSV files on a file system, as the table of numbered lines that ``operators.csv_lines`` takes.
 
-Spark cuts a large file into pieces and reads them in parallel. A line's number is its position
-in its piece plus the lines of all earlier pieces, so the lines themselves are never shuffled.
+Spark cuts a large file into pieces and reads them in parallel. One pass counts the lines of each
+piece and picks up the headers. In a later pass, a line's number is its position in its piece plus
+the lines of all earlier pieces, so the text is neither shuffled nor copied.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.csv_lines import describe_headers
 from txnrisk.operators.lookup import join_lookup
 from txnrisk.session import checkpoint
 
 _FILE_PATH = "_metadata.file_path"
+_PIECE = ["file_id", "piece", "piece_bytes"]
+_LEAST_PIECES = "spark.sql.files.minPartitionNum"
+
+
+class ScannedFiles(NamedTuple):
+    """``file_id`` (the file's path), ``line_no`` from 1 and ``line``; and a report per header."""
+
+    lines: DataFrame
+    headers: DataFrame
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -20,32 +32,44 @@ def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.load(paths, format="binaryFile").select(F.col(_FILE_PATH).alias("file_id"))
 
 
-def read_lines(
+def scan_files(
     spark: SparkSession, paths: str | list[str], only: Sequence[str] | None = None
-) -> DataFrame:
-    """``file_id`` (the file's path), ``line_no`` from 1 and ``line``, for files or folders.
-
-    With ``only``, files whose id is not among those given are not opened.
-    """
+) -> ScannedFiles:
+    """Make the first pass over files or folders. With ``only``, other file ids are not opened."""
+    # Otherwise the pieces would follow the cluster's size, which may change between the passes.
+    if spark.conf.get(_LEAST_PIECES, None) is None:
+        spark.conf.set(_LEAST_PIECES, spark.sparkContext.defaultParallelism)
     text = spark.read.text(paths, lineSep="\n")
     if only is not None:
         text = text.where(F.col(_FILE_PATH).isin(list(only)))
-    # The checkpoint fixes the positions, which would not be repeatable otherwise.
-    lines = checkpoint(
-        text.select(
-            F.col(_FILE_PATH).alias("file_id"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    lines = text.select(
+        F.col(_FILE_PATH).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.col("_metadata.file_block_length").alias("piece_bytes"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
     in_file_order = Window.partitionBy("file_id").orderBy("piece")
-    lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     pieces = checkpoint(
-        lines.groupBy("file_id", "piece")
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("start"))
-        .select("file_id", "piece", (lines_before + 1 - F.col("start")).alias("shift"))
+        lines.withColumn("line", F.when(F.col("piece") == 0, F.col("line")))
+        .groupBy(_PIECE)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("position").alias("start"),
+            F.min_by("line", "position").alias("header"),
+        )
+        .withColumn("lines_before", F.sum("n_lines").over(in_file_order) - F.col("n_lines"))
     )
-    return join_lookup(lines, pieces, ["file_id", "piece"]).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    first_lines = pieces.groupBy("file_id").agg(
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.max("header").alias("line"),
+        (F.sum("n_lines") - 1).alias("data_lines"),
+    )
+
+    place = F.col("position") - F.col("start") + 1
+    line_no = F.when(place.between(1, F.col("n_lines")), F.col("lines_before") + place).otherwise(
+        F.raise_error(F.lit("the files, or the settings that cut them, changed while being read"))
     )
+    placed = join_lookup(lines, pieces.drop("header"), _PIECE, "left")
+    numbered = placed.select("file_id", line_no.alias("line_no"), "line")
+    return ScannedFiles(numbered, describe_headers(first_lines))
