@@ -139,7 +139,7 @@ def test_a_published_table_decodes_to_exactly_its_rows(spark, tmp_path):
     sent = publish.publish_table(frame(spark, rows, NUMBERED_TRANSACTION), topic, "all", 3)
 
     messages = publish.read_publication(topic, "all").orderBy("message_no").collect()
-    assert sent == (7, 3) and [message.n_rows for message in messages] == [3, 3, 1]
+    assert sent == (7, 3, 0) and [message.n_rows for message in messages] == [3, 3, 1]
     assert all(len(message.value.splitlines()) == 1 for message in messages)
     assert [row for m in messages for row in decode_message(m.value)[1]] == rows[::-1]
     decoded = message_rows(inspect_messages(topic.read())).drop("pos")
@@ -149,7 +149,8 @@ def test_a_published_table_decodes_to_exactly_its_rows(spark, tmp_path):
 def test_values_that_json_cannot_spell_are_sent_as_missing(spark, tmp_path):
     rows = [transaction(n, amount=amount) for n, amount in enumerate([NAN, INF, -INF])]
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    publish.publish_table(frame(spark, rows, NUMBERED_TRANSACTION), topic, "all")
+    sent = publish.publish_table(frame(spark, rows, NUMBERED_TRANSACTION), topic, "all")
+    assert sent.n_nulled == 2
     assert [row["amount"] for row in decode_message(topic.read().first().value)[1]] == [None] * 3
 
 
@@ -157,7 +158,7 @@ def test_a_retry_sends_nothing_twice_and_a_new_name_sends_other_rows(spark, tmp_
     pool = frame(spark, learnable_transactions(range(200)), NUMBERED_TRANSACTION)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for name in ("monday", "monday", "tuesday"):
-        assert publish.publish_batches(pool, topic, name, [10, 20]) == (30, 6)
+        assert publish.publish_batches(pool, topic, name, [10, 20]) == (30, 6, 0)
 
     messages = topic.read().orderBy("message_id").collect()
     assert len({m.message_id for m in messages}) == len({m.value for m in messages}) == 4
@@ -166,7 +167,7 @@ def test_a_retry_sends_nothing_twice_and_a_new_name_sends_other_rows(spark, tmp_
 
 def test_an_empty_pool_sends_nothing_and_oversized_messages_are_refused(spark, tmp_path):
     pool, topic = frame(spark, [], NUMBERED_TRANSACTION), FolderTopic(spark, str(tmp_path / "t"))
-    assert publish.publish_batches(pool, topic, "none") == (0, 0)
+    assert publish.publish_batches(pool, topic, "none") == (0, 0, 0)
     assert topic.read().isEmpty()
     with pytest.raises(ValueError, match="a message holds"):
         publish.publish_table(pool, topic, "huge", 10**9)

@@ -5,6 +5,7 @@ retry under the same name sends the same messages and another name sends others.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from txnrisk.functions.transactions import rows_and_frauds
 from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.messages import cut_into_messages, encode_messages
 from txnrisk.operators.sampling import stratified_batches
-from txnrisk.schema import ddl
+from txnrisk.schema import MONEY, ddl
 from txnrisk.session import checkpoint
 from txnrisk.sources.topics import Topic
 from txnrisk.sources.workspace import Workspace
@@ -39,10 +40,11 @@ _KEY = {
 
 
 class Sent(NamedTuple):
-    """What a publication held."""
+    """What a publication held. ``n_nulled`` rows had infinite money, which is sent as null."""
 
     n_rows: int
     n_frauds: int
+    n_nulled: int
 
 
 def _check_sizes(sizes: Sequence[int]) -> None:
@@ -56,8 +58,9 @@ def _send(rows: DataFrame, topic: Topic, name: str) -> None:
 
 
 def _report(rows: DataFrame, name: str) -> Sent:
-    sent = Sent(*rows.agg(*rows_and_frauds()).first())
-    log.info("Sent %s: %d transactions, %d of them frauds", name, *sent)
+    has_infinity = F.array_contains(F.array(*map(F.abs, MONEY)), math.inf)
+    sent = Sent(*rows.agg(*rows_and_frauds(), F.count_if(has_infinity)).first())
+    log.info("Sent %s: %d transactions, %d frauds, %d with an infinity sent as null", name, *sent)
     return sent
 
 
@@ -87,7 +90,7 @@ def publish_from_pool(
     publications = workspace.publications
     earlier = publications.read().where(F.col("publication") == name).first()
     if earlier is not None:
-        return Sent(earlier.n_rows, earlier.n_frauds)
+        return Sent(earlier.n_rows, earlier.n_frauds, earlier.n_nulled)
     sent = publish_batches(workspace.sets.read("stream"), topic, name, sizes)
     publications.append(literal_rows(workspace.spark, [(name, *sent)], publications.layout))
     return sent

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.frames import spread
 from txnrisk.schema import MESSAGE
+from txnrisk.session import checkpoint
 from txnrisk.sources.tables import Table
 
 # A Kafka message's id is its partition above this many bits of offset.
 _OFFSET_BITS = 48
+_MESSAGES_PER_CORE = 1000
+# A producer's default limit, and room for what Kafka adds to a record.
+_MAX_REQUEST_BYTES = 1 << 20
+_RECORD_OVERHEAD_BYTES = 128
 
 
 class Topic(Protocol):
@@ -89,6 +94,11 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self) -> dict[str, str]:
+        """The same, with a bound on each micro-batch. A drain takes as many as it needs."""
+        per_batch = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {"maxOffsetsPerTrigger": str(per_batch), **self.read_options()}
+
     def write_options(self) -> dict[str, str]:
         """The connector's options for writing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -99,18 +109,32 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on."""
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options()))
+        records = self.spark.readStream.load(format="kafka", **self.stream_options())
+        return from_kafka_records(records)
 
     def send(self, messages: DataFrame) -> None:
-        """Publish the messages at least once: a retried task may send some of them again."""
-        messages.select("key", "value").write.save(format="kafka", **self.write_options())
-
-
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else the folder at that path."""
+        """Publish the messages at least once: a retried task may send some of them again.
+
+        If any is too large for the producer, none is sent.
+        """
+        records = checkpoint(messages.select("key", "value"))
+        limit = int(self.options.get("kafka.max.request.size", _MAX_REQUEST_BYTES))
+        size = F.octet_length(F.concat_ws("", "key", "value")) + _RECORD_OVERHEAD_BYTES
+        if (largest := records.agg(F.max(size)).first()[0] or 0) > limit:
+            raise ValueError(
+                f"a message of {largest} bytes exceeds the limit of {limit}; "
+                "send fewer rows in each, or raise kafka.max.request.size"
+            )
+        records.write.save(format="kafka", **self.write_options())
+
+
+def open_topic(
+    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at ``kafka://host:port/name`` with these connector options, or else a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(spark, location)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, not {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, dict(options or {}))
