@@ -13,7 +13,8 @@ def test_the_commands_lead_from_an_extract_to_answers(spark, workspace, tmp_path
     call = (0, datetime(2024, 5, 1), None, request_body(rows[0]))
     calls = write_parquet(tmp_path / "calls.parquet", [call], MESSAGE)
     topic = str(tmp_path / "topic")
-    small = "--trees 1 --depths 2 --fraud-weights 1 --stream-share 0.5".split()
+    (tmp_path / "config.json").write_text('{"n_trees": 50, "max_depth": 2, "stream_share": 0.5}')
+    small = ["--config", str(tmp_path / "config.json"), "--trees", "1", "--fraud-weights", "1"]
 
     def run(*arguments):
         cli.main([*arguments, "--workspace", workspace.root], spark)
@@ -28,12 +29,29 @@ def test_the_commands_lead_from_an_extract_to_answers(spark, workspace, tmp_path
     assert "pending batches: []" in run("status")
     assert "|15 " in run("monitor", topic, "totals")
     assert "distance" in run("profile")
+    assert spark.read.parquet(workspace.path("reports/drift")).count() == 5
+    assert workspace.registry.current()[3:6] == (2, 1, 1)
+    assert "top_feature" in run("explain", extract)
     assert "beats_current" in run("backtest")
     assert "predicted" in run("score", extract)
     run("serve", calls)
     assert spark.read.parquet(workspace.path("serving/answers")).first().predicted == 1
 
 
+def test_a_long_report_is_shown_whole_and_newest_first(spark, workspace, capsys):
+    workspace.run_log.append(spark.range(1, 301).selectExpr("id run_id", "'kept' status", "0 f1"))
+    cli.main(["status", "--workspace", workspace.root], spark)
+    shown = [line for line in capsys.readouterr().out.splitlines() if "kept" in line]
+    assert [int(line.split("|")[1]) for line in shown] == list(range(300, 0, -1))
+
+
+def test_connector_options_reach_the_topic(spark, workspace, monkeypatch):
+    topics = []
+    monkeypatch.setattr(cli, "drain_topic", lambda _, topic: topics.append(topic))
+    cli.main(["ingest", "-w", workspace.root, "kafka://one:1/a", "--kafka-option", "k=v=w"], spark)
+    assert topics[0].options == {"k": "v=w"}
+
+
 def test_a_command_needs_a_workspace(capsys):
     with pytest.raises(SystemExit):
         cli.main(["status"])

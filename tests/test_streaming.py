@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     QUICK,
+    Stop,
     as_extract,
     decode_message,
+    frame,
     learnable_transactions,
     message_value,
     request_body,
@@ -21,17 +23,17 @@ from tests.support import (
     within_rank_error,
     write_parquet,
 )
-from tests.workspaces import NEVER_FLAGS, in_service, statuses, versions
-from txnrisk.models.recipes import model_from_trees
+from tests.workspaces import NEVER_FLAGS, backlog, in_service, promote, statuses, versions
+from txnrisk.models.recipes import predict
 from txnrisk.operators.profiling import QUARTILES
 from txnrisk.plans.lifecycle import run_lifecycle
 from txnrisk.queries.streams import stream_profile
-from txnrisk.schema import EXTRACT, MESSAGE
+from txnrisk.schema import EXTRACT, MESSAGE, NUMBERED_TRANSACTION
 from txnrisk.sources.tables import KeyedTable, Table
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from txnrisk.streaming import monitors
 from txnrisk.streaming.ingest import audit_messages, drain_topic
-from txnrisk.streaming.retrain import keep_updating
+from txnrisk.streaming.retrain import drain_and_update, periodic_updates
 from txnrisk.streaming.serve import ScoringService, as_requests
 
 NOON = datetime(2024, 5, 20, 12)
@@ -66,7 +68,7 @@ def test_drains_take_each_message_once_and_stage_no_empty_batch(workspace, sende
     assert drain_topic(workspace, sender.topic) == 0
     assert drain_topic(workspace, sender.topic) == 0
 
-    assert workspace.staging.backlog() == ({}, {1: 6})
+    assert backlog(workspace) == ({}, {1: 6})
     assert sorted(workspace.rejected_messages.read().drop("micro_batch").collect()) == [
         (1, "bad_json", "{cut off"),
         (3, "bad_json", None),
@@ -92,22 +94,61 @@ def test_periodic_updates_train_on_all_rows_so_far_and_resume(workspace, sender,
     in_service(workspace, NEVER_FLAGS)
     sender.send(batch(10))
     stop_once(monkeypatch, workspace.registry, "promote")
-    with pytest.raises(StreamingQueryException):
-        keep_updating(workspace, sender.topic, "1 second", QUICK).awaitTermination()
+    with pytest.raises(Stop):
+        next(periodic_updates(workspace, sender.topic, "1 second", QUICK))
 
-    query = keep_updating(workspace, sender.topic, "1 second", QUICK)
-    try:
-        for values in ([batch(5)], ["not JSON"]):
-            sender.send(*values)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    ticks = periodic_updates(workspace, sender.topic, "1 second", QUICK)
+    assert next(ticks) == 1
+    for value, run_id in ((batch(5), 2), ("not JSON", None)):
+        sender.send(value)
+        assert next(ticks) == run_id
 
     runs = workspace.run_log.runs().orderBy("run_id").select("train_rows", "status")
     assert runs.collect() == [(110, "promoted"), (115, "kept")]
     assert versions(workspace) == [7, 8] and not workspace.staging.backlog().pending
 
 
+def test_a_backlog_of_several_micro_batches_gives_one_run(spark, workspace, sender, tmp_path):
+    in_service(workspace, NEVER_FLAGS)
+    for _ in range(3):
+        sender.send(batch(10))
+    file_by_file = FolderTopic(spark, str(tmp_path / "topic"), bytes_per_batch=1)
+    assert next(periodic_updates(workspace, file_by_file, settings=QUICK)) == 1
+    assert backlog(workspace) == ({1: 10, 2: 10, 3: 10}, {})
+    assert workspace.run_log.runs().select("pending_rows").collect() == [(30,)]
+
+
+def test_an_update_learns_and_saves_any_number_of_types(spark, workspace, sender):
+    in_service(workspace, NEVER_FLAGS)
+    sender.send(message_value([transaction(n, type=f"KIND_{n}") for n in range(10_500)]))
+    assert drain_and_update(workspace, sender.topic, QUICK) == 1
+    run = workspace.run_log.latest()
+    assert (run.train_rows, run.status) == (10_600, "promoted")
+
+    rows = [transaction(1, type=name) for name in ("KIND_0", "KIND_10499", "KIND_10500", None)]
+    scored = predict(workspace.registry.load_current(), frame(spark, rows, NUMBERED_TRANSACTION))
+    assert [row.unseen_type for row in scored.collect()] == [False, False, True, True]
+
+
+def test_a_quality_monitor_follows_promotions_and_counts_nothing_twice(workspace, sender):
+    def start(every=None):
+        summary, messages = monitors.daily_quality, sender.topic.stream()
+        folder = workspace.path("monitor")
+        return monitors.monitor_model(summary, messages, workspace.registry, folder, every)
+
+    in_service(workspace, NEVER_FLAGS)
+    sender.send(batch(10))
+    running = start("1 second")
+    try:
+        running.query.processAllAvailable()
+        promote(workspace, 1, [2.0])
+        sender.send(batch(5))
+        running.query.processAllAvailable()
+    finally:
+        running.query.stop()
+    assert [row[:5] for row in start().report().collect()] == [(NOON.date(), 1, 4, 2, 8)]
+
+
 def test_the_service_follows_promotions_and_answers_each_request_once(spark, workspace, sender):
     in_service(workspace, NEVER_FLAGS)
     registry, body = workspace.registry, request_body(transaction(1, type="DEBIT"))
@@ -117,8 +158,7 @@ def test_the_service_follows_promotions_and_answers_each_request_once(spark, wor
     query = service.run(as_requests(sender.topic.stream()), every="1 second")
     try:
         query.processAllAvailable()
-        registry.save(1, model_from_trees([math.log(7)]))
-        registry.promote(spark.sql("SELECT 1 AS run_id, localtimestamp() AS created_at"))
+        promote(workspace, 1, [math.log(7)])
         sender.send(body)
         query.processAllAvailable()
     finally:
@@ -204,6 +244,15 @@ def test_kafka_locations_become_connector_options(spark):
         open_topic(spark, "kafka://one:9092")
 
 
+def test_kafka_streams_are_rate_limited_and_oversized_messages_are_refused(spark):
+    assert int(open_topic(spark, "kafka://one:9092/a").stream_options()["maxOffsetsPerTrigger"]) > 0
+    options = {"maxOffsetsPerTrigger": "5", "kafka.max.request.size": "1000"}
+    topic = open_topic(spark, "kafka://one:9092/a", options)
+    assert topic.stream_options().items() >= options.items()
+    with pytest.raises(ValueError, match="exceeds the limit of 1000"):
+        topic.send(spark.sql("SELECT string(NULL) AS key, repeat('é', 500) AS value"))
+
+
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
     records = spark.range(2).select(
         F.col("id").cast("int").alias("partition"),

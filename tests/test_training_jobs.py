@@ -13,12 +13,14 @@ from tests.support import (
     stop_once,
     write_parquet,
 )
-from tests.workspaces import NEVER_FLAGS, PERFECT, in_service, stage, statuses, versions
+from tests.workspaces import NEVER_FLAGS, PERFECT, backlog, in_service, stage, statuses, versions
 from txnrisk.models.recipes import evaluate
 from txnrisk.plans import update
 from txnrisk.plans.restore import restore_workspace
+from txnrisk.plans.status import inventory
 from txnrisk.plans.train import train_initial
 from txnrisk.schema import EXTRACT
+from txnrisk.settings import Settings
 from txnrisk.sources.snapshot import Snapshot
 
 
@@ -64,7 +66,30 @@ def test_a_better_challenger_is_promoted_and_an_equal_one_is_discarded(workspace
         (8, "current"),
     ]
     assert [path.name for path in Path(workspace.path("models/pipelines")).iterdir()] == ["run_1"]
-    assert workspace.staging.backlog() == ({1: 20, 2: 10}, {})
+    assert backlog(workspace) == ({1: 20, 2: 10}, {})
+
+
+def test_an_update_keeps_its_configuration_and_its_names(workspace):
+    in_service(workspace, NEVER_FLAGS)
+    stage(workspace, 0, range(20))
+    config = {"features": ["type", "amount"], "n_trees": 2, "learning_rate": 0.5}
+    search = {"grid": {"pos_weight": [4.5]}, "metric": "recall", "n_folds": 2}
+    update.update_model(workspace, Settings.from_config(config | search))
+
+    saved = workspace.registry.load_current().stages[-1].get_settings()
+    assert {name: saved[name] for name in config} == config
+    run = workspace.run_log.latest()
+    assert (run.pos_weight, workspace.registry.current().pos_weight) == (4.5, 4.5)
+    assert (run.search_recall, workspace.searches.read().count()) == (1, 2)
+
+    batch, old, new = sorted(inventory(workspace).collect())
+    assert batch.name == f"{batch.stored_at:%Y%m%d_%H%M}_new_samples"
+    assert (old.name, new.name) == ("model_20240501_0000", f"model_{new.stored_at:%Y%m%d_%H%M}")
+    assert [item[4:] for item in (batch, old, new)] == [
+        ("used", None, 20, 4, 1),
+        ("archived", 1, None, None, 2),
+        ("current", 2, None, None, 1),
+    ]
 
 
 def test_an_update_stopped_at_every_step_in_turn_ends_up_done_once(workspace, monkeypatch):
@@ -97,7 +122,7 @@ def test_the_hook_sees_every_set_and_a_batch_staged_meanwhile_stays_pending(work
     update.update_model(workspace, QUICK, even_ids_without_keys)
     run = workspace.run_log.latest()
     assert (run.base_rows, run.pending_rows, run.test_rows, run.status) == (50, 10, 25, "kept")
-    assert workspace.staging.backlog() == ({1: 20}, {2: 5})
+    assert backlog(workspace) == ({1: 20}, {2: 5})
     assert workspace.sets.read("train").count() == 100
 
 
@@ -143,7 +168,7 @@ def test_a_restored_workspace_goes_on_where_the_snapshot_left_off(spark, workspa
     restore_workspace(workspace, snapshot)
 
     assert stage(workspace, 0, range(3)) == 78
-    used, pending = workspace.staging.backlog()
+    used, pending = backlog(workspace)
     assert (list(used), list(pending)) == ([2, 4, 77], [0, 1, 3, 5, 78])
     assert workspace.staging.read().count() == snapshot.table("staged_rows").count() + 3
     assert workspace.registry.current().version == 9

@@ -1,20 +1,31 @@
-"""The training reports with their real settings, checked on held-out rows of the sample data."""
+"""The training reports, checked on held-out rows of the sample data.
+
+By default every fit stops after a few trees. ``-m full_size`` runs the same tests with all 100.
+"""
 
 import math
 
 import pytest
 
 from tests.support import fraud_f1, run_sql
+from txnrisk.models import boosting, mllib
 from txnrisk.queries import experiments, flows, scoring
 from txnrisk.queries.quality import BEST_CANDIDATE_SQL
 from txnrisk.queries.streams import STREAM_TOTALS_SQL
 from txnrisk.queries.training_data import SET_COUNTS_SQL
 
-pytestmark = pytest.mark.full_size
-
 GOOD_F1 = 0.7
 
 
+@pytest.fixture(autouse=True, params=[10, pytest.param(100, marks=pytest.mark.full_size)])
+def n_trees(request, monkeypatch):
+    def boost_fewer(examples, **settings):
+        return mllib.boost(examples, **settings | {"maxIter": request.param})
+
+    monkeypatch.setattr(boosting, "boost", boost_fewer)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def sizes(small_dir):
     counts = run_sql(SET_COUNTS_SQL, small_dir).to_pylist()
@@ -36,9 +47,11 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, small_dir, sizes):
     assert sum(row.same for row in rows) == sizes["test"] and fraud_f1(rows, "p_loaded") >= GOOD_F1
 
 
-def test_the_search_scores_every_sampled_row_once_per_candidate(spark, small_dir, sizes):
-    folds = experiments.grid_search(spark, small_dir).collect()
-    assert {row.sample_rows for row in folds} == {sizes["train"] // 5}
+def test_the_search_scores_every_sampled_row_once_per_candidate(spark, medium_dir):
+    folds = experiments.grid_search(spark, medium_dir).collect()
+    n_train = run_sql("FROM stored_sets WHERE split = 'train'", medium_dir).num_rows
+    assert {row.sample_rows for row in folds} == {n_train // 5}
+    assert max(row.mean_f1 for row in folds) >= GOOD_F1
     assert sum(map(n_decisions, folds)) == 4 * folds[0].sample_rows
     assert [row.mean_f1 for row in folds if row.best] == [max(row.mean_f1 for row in folds)] * 3
 
@@ -50,6 +63,8 @@ def test_the_latest_winner_is_refitted(spark, small_dir):
     assert fraud_f1(rows) >= GOOD_F1
 
 
+# Trees of one split learn slowly, and cost little.
+@pytest.mark.parametrize("n_trees", [100], indirect=True)
 def test_weighting_frauds_flags_more_rows(spark, small_dir):
     plain, weighted = sorted(experiments.class_weight_effect(spark, small_dir).collect())
     assert weighted.mean_probability > plain.mean_probability
@@ -63,10 +78,10 @@ def test_the_balance_features_add_two_inputs(spark, small_dir):
     assert all(row.f1 >= GOOD_F1 and n_decisions(row) == row.test_rows for row in rows)
 
 
-def test_training_loss_falls_as_trees_are_added(spark, small_dir):
+def test_training_loss_falls_as_trees_are_added(spark, small_dir, n_trees):
     curve = sorted(experiments.boosting_loss_curve(spark, small_dir).collect())
-    assert [row.n_trees for row in curve] == list(range(1, 101))
-    assert curve[0].train_loss > curve[9].train_loss > curve[99].train_loss
+    assert [row.n_trees for row in curve] == list(range(1, n_trees + 1))
+    assert curve[0].train_loss > curve[n_trees // 10].train_loss > curve[-1].train_loss
     (best,) = (row for row in curve if row.best)
     assert best.test_loss == min(row.test_loss for row in curve) < 0.2
 
@@ -84,8 +99,9 @@ def test_a_model_also_finds_future_frauds(spark, small_dir):
     assert by_time.f1 >= GOOD_F1
 
 
-def test_the_first_training_reports_its_sizes(spark, small_dir):
-    (run,) = flows.train_initial(spark, small_dir).collect()
+def test_the_first_training_reports_its_sizes(spark, medium_dir):
+    (run,) = flows.train_initial(spark, medium_dir).collect()
+    assert run.f1 >= GOOD_F1
     rest = run.train_rows + run.stream_rows
     assert n_decisions(run) == run.test_rows == math.ceil((rest + run.test_rows) * 3 / 10)
     assert (run.train_rows, run.sample_rows) == (rest * 3 // 100, run.train_rows // 5)
@@ -131,10 +147,28 @@ def test_a_served_model_agrees_with_batch_and_suspects_emptied_accounts(spark, s
     assert means[True] >= means[False] + 0.4
 
 
-def test_the_winner_of_the_lifecycle_answers_all_requests(spark, small_dir):
-    first, second = sorted(flows.model_lifecycle(spark, small_dir).collect())
+def test_the_winner_of_the_lifecycle_answers_all_requests(spark, medium_dir):
+    first, second = sorted(flows.model_lifecycle(spark, medium_dir).collect())
     assert (second.new_rows, second.train_rows) == (7000, first.train_rows + 7000)
     assert (second.status == "promoted") == (second.f1 > first.f1)
     winner, loser = (second, first) if second.f1 > first.f1 else (first, second)
-    valid = scoring.parse_requests(spark, small_dir).where("status = 'ok'").count()
+    valid = scoring.parse_requests(spark, medium_dir).where("status = 'ok'").count()
     assert (winner.answered, loser.answered) == (valid, 0)
+    assert min(first.f1, second.f1) >= GOOD_F1
+
+
+def test_a_configured_search_refits_the_candidate_with_the_best_recall(spark, small_dir, sizes):
+    rows = sorted(flows.configured_training(spark, small_dir).collect())
+    (test,) = (row for row in rows if row.scored_on == "test")
+    folds = [row for row in rows if row is not test]
+    assert [row[:4] for row in folds] == [
+        (candidate, f"fold{fold}", rate, candidate % 2 == 0)
+        for candidate, rate in enumerate([0.1, 0.1, 0.3, 0.3], start=1)
+        for fold in range(3)
+    ]
+    assert all(row.fit_rows + n_decisions(row) == sizes["train"] // 5 for row in folds)
+    assert all(row.score == row.tp / (row.tp + row.fn) for row in rows)
+    totals = [round(sum(row.score for row in folds[at : at + 3]), 12) for at in (0, 3, 6, 9)]
+    assert [row.candidate for row in rows if row.best] == [totals.index(max(totals)) + 1] * 4
+    assert (test.fit_rows, n_decisions(test)) == (sizes["train"], sizes["test"])
+    assert 2 * test.tp / (2 * test.tp + test.fp + test.fn) >= GOOD_F1

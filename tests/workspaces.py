@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from tests.support import frame, learnable_transactions
+from txnrisk.models.recipes import model_from_trees
 from txnrisk.schema import NUMBERED_TRANSACTION
 from txnrisk.sources.registry import TREE_NODE, VERSION
 
@@ -32,7 +33,18 @@ def stage(workspace, micro_batch, ids):
     rows = [{**row, "pos": n} for n, row in enumerate(learnable_transactions(ids))]
     layout = {**NUMBERED_TRANSACTION, "message_id": "bigint", "pos": "int"}
     decoded = frame(workspace.spark, [{**row, "message_id": micro_batch} for row in rows], layout)
-    return workspace.staging.stage(decoded, micro_batch, len(rows))
+    return workspace.staging.stage(decoded, micro_batch)
+
+
+def backlog(workspace):
+    used, pending = workspace.staging.backlog()
+    return dict(sorted(used.select("batch_id", "n_labelled").collect())), pending
+
+
+def promote(workspace, run_id, trees):
+    workspace.registry.save(run_id, model_from_trees(trees))
+    run = workspace.spark.sql(f"SELECT {run_id} AS run_id, localtimestamp() AS created_at")
+    workspace.registry.promote(run)
 
 
 def versions(workspace):

@@ -1,44 +1,74 @@
 """The command line: one subcommand per job, each working on one workspace folder."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.models.recipes import Recipe
-from txnrisk.models.tuning import Grid
+from txnrisk.models.tuning import SEARCH_METRICS, Grid
 from txnrisk.plans import prepare, publish, score, train, update
-from txnrisk.plans.load_csv import CsvDeliveries
 from txnrisk.plans.profile import profile_workspace
 from txnrisk.plans.restore import restore_workspace
+from txnrisk.plans.status import inventory
 from txnrisk.session import build_session
 from txnrisk.settings import Settings
 from txnrisk.sources.snapshot import Snapshot
-from txnrisk.sources.topics import open_topic
+from txnrisk.sources.tables import store
+from txnrisk.sources.topics import Topic, open_topic
 from txnrisk.sources.workspace import Workspace
 from txnrisk.streaming import monitors
 from txnrisk.streaming.ingest import drain_topic
-from txnrisk.streaming.retrain import drain_and_update, keep_updating
+from txnrisk.streaming.retrain import drain_and_update, periodic_updates
 from txnrisk.streaming.serve import ScoringService, as_requests
 
 Options = argparse.Namespace
 
-_ROWS_SHOWN = 200
+# The options that override a configuration's key of the same name.
+_SETTINGS = (
+    "n_trees",
+    "balance_features",
+    "metric",
+    "test_share",
+    "stream_share",
+    "seed",
+    "parallel_fits",
+)
+_TOPIC_SUMMARIES = {
+    "totals": monitors.received_totals,
+    "arrivals": monitors.arrivals,
+    "money": monitors.money_profile,
+}
 
 
 def _show(report: DataFrame) -> None:
-    report.orderBy(*report.columns[:2]).show(_ROWS_SHOWN, truncate=False)
+    """Print a whole report, with the newest run, version, batch or window first."""
+    newest_first = report.orderBy(*map(F.desc, report.columns[:2]))
+    newest_first.show(report.count(), truncate=False)
 
 
 def _settings(options: Options) -> Settings:
-    return Settings(
-        recipe=Recipe(n_trees=options.trees, balance_features=options.balance_features),
-        grid=Grid(depths=options.depths, pos_weights=options.fraud_weights),
-        test_share=options.test_share,
-        stream_share=options.stream_share,
-        seed=options.seed,
-    )
+    def given(names: Sequence[str]) -> dict:
+        return {name: vars(options)[name] for name in names if vars(options)[name] is not None}
+
+    config = json.loads(options.config.read_text(encoding="utf-8")) if options.config else {}
+    unset = {name: values for name, values in Grid().settings.items() if name not in config}
+    grid = config.get("grid", unset) | given(("max_depth", "pos_weight"))
+    return Settings.from_config(config | given(_SETTINGS) | {"grid": grid})
+
+
+def _topic(workspace: Workspace, options: Options) -> Topic:
+    return open_topic(workspace.spark, options.topic, dict(options.kafka_option))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _extract(workspace: Workspace, options: Options) -> DataFrame:
@@ -47,7 +77,7 @@ def _extract(workspace: Workspace, options: Options) -> DataFrame:
 
 def _load_csv(workspace: Workspace, options: Options) -> None:
     """Load the delivered CSV files that are new, and report on their headers."""
-    deliveries = CsvDeliveries(workspace.spark, workspace.path("deliveries"))
+    deliveries = prepare.deliveries_of(workspace)
     deliveries.load_files(options.files)
     _show(deliveries.files.read())
 
@@ -69,15 +99,17 @@ def _train(workspace: Workspace, options: Options) -> None:
 
 def _publish(workspace: Workspace, options: Options) -> None:
     """Send stratified batches of the stream set to a topic."""
-    topic = open_topic(workspace.spark, options.topic)
+    topic = _topic(workspace, options)
     name = options.name or f"publication-{workspace.publications.read().count() + 1}"
     sent = publish.publish_from_pool(workspace, topic, name, options.sizes)
     print(f"{name}: {sent.n_rows} transactions, {sent.n_frauds} frauds")
+    if sent.n_nulled:
+        print(f"{sent.n_nulled} of them had infinite money, which was sent as null")
 
 
 def _ingest(workspace: Workspace, options: Options) -> None:
     """Stage a topic's new messages as pending batches."""
-    print(f"staged {drain_topic(workspace, open_topic(workspace.spark, options.topic))} rows")
+    print(f"staged {drain_topic(workspace, _topic(workspace, options))} rows")
 
 
 def _update(workspace: Workspace, options: Options) -> None:
@@ -88,9 +120,10 @@ def _update(workspace: Workspace, options: Options) -> None:
 
 def _retrain(workspace: Workspace, options: Options) -> None:
     """Ingest and update in one go, once or at an interval."""
-    topic = open_topic(workspace.spark, options.topic)
+    topic = _topic(workspace, options)
     if options.every:
-        keep_updating(workspace, topic, options.every, _settings(options)).awaitTermination()
+        for run_id in periodic_updates(workspace, topic, options.every, _settings(options)):
+            print("nothing new" if run_id is None else f"finished run {run_id}", flush=True)
     else:
         drain_and_update(workspace, topic, _settings(options))
 
@@ -101,9 +134,16 @@ def _score(workspace: Workspace, options: Options) -> None:
     _show(scores.groupBy("predicted", "unseen_type").count())
 
 
+def _explain(workspace: Workspace, options: Options) -> None:
+    """Explain an extract's scores feature by feature, into the workspace's explanations."""
+    extract = _extract(workspace, options)
+    explanations = score.explain_extract(workspace.registry, extract, workspace.root)
+    _show(explanations.groupBy("top_feature").count())
+
+
 def _serve(workspace: Workspace, options: Options) -> None:
     """Answer a topic of JSON scoring requests, once or at an interval."""
-    requests = as_requests(open_topic(workspace.spark, options.topic).stream())
+    requests = as_requests(_topic(workspace, options).stream())
     service = ScoringService(
         workspace.spark, workspace.registry, workspace.path("serving"), options.as_received
     )
@@ -112,26 +152,25 @@ def _serve(workspace: Workspace, options: Options) -> None:
 
 def _monitor(workspace: Workspace, options: Options) -> None:
     """Bring a running summary of a topic up to date, once or at an interval."""
-    messages = open_topic(workspace.spark, options.topic).stream()
-    model = workspace.registry.load_current
-    summary = {
-        "totals": lambda: monitors.received_totals(messages),
-        "arrivals": lambda: monitors.arrivals(messages),
-        "money": lambda: monitors.money_profile(messages),
-        "quality": lambda: monitors.daily_quality(messages, model()),
-        "requests": lambda: monitors.request_traffic(as_requests(messages), model()),
-    }[options.summary]()
-    folder = workspace.path(f"monitors/{options.summary}")
-    running = monitors.monitor(summary, folder, options.every)
+    messages = _topic(workspace, options).stream()
+    folder, every = workspace.path(f"monitors/{options.summary}"), options.every
+    if options.summary in _TOPIC_SUMMARIES:
+        running = monitors.monitor(_TOPIC_SUMMARIES[options.summary](messages), folder, every)
+    else:
+        summarize, stream = {
+            "quality": (monitors.daily_quality, messages),
+            "requests": (monitors.request_traffic, as_requests(messages)),
+        }[options.summary]
+        running = monitors.monitor_model(summarize, stream, workspace.registry, folder, every)
     running.query.awaitTermination()
-    _show(running.table.read())
+    _show(running.report())
 
 
 def _profile(workspace: Workspace, _: Options) -> None:
-    """Compare the staged batches with the training set."""
+    """Compare the staged batches with the training set, into the workspace's reports."""
     for name, report in profile_workspace(workspace).items():
         print(name)
-        _show(report)
+        _show(store(report, workspace.path(f"reports/{name}")))
 
 
 def _backtest(workspace: Workspace, _: Options) -> None:
@@ -140,8 +179,8 @@ def _backtest(workspace: Workspace, _: Options) -> None:
 
 
 def _status(workspace: Workspace, _: Options) -> None:
-    """List the versions, the runs and the pending batches."""
-    _show(workspace.registry.listing())
+    """List the stored models and batches, and the runs."""
+    _show(inventory(workspace))
     runs = workspace.run_log.runs()
     _show(runs.select("run_id", "status", "train_rows", "precision", "recall", "f1", "champion_f1"))
     print(f"pending batches: {list(workspace.staging.backlog().pending)}")
@@ -155,19 +194,26 @@ def _restore(workspace: Workspace, options: Options) -> None:
 def _option_groups() -> dict[str, argparse.ArgumentParser]:
     """Options that several commands share."""
     extract, topic, every, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    extract.add_argument("extract", help="a Parquet table, or CSV files with headers")
+    extract.add_argument(
+        "extract", nargs="?", help="a Parquet table or CSV files; by default what load-csv stored"
+    )
     extract.add_argument("--format", choices=prepare.EXTRACT_FORMATS, default="parquet")
     topic.add_argument("topic", help="kafka://host:port/name, or a folder")
+    topic.add_argument(
+        "--kafka-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE"
+    )
     every.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
-    defaults = Settings()
-    model.add_argument("--trees", type=int, default=defaults.recipe.n_trees)
-    model.add_argument("--depths", type=int, nargs="+", default=defaults.grid.depths)
-    model.add_argument("--fraud-weights", type=int, nargs="+", default=defaults.grid.pos_weights)
-    model.add_argument("--balance-features", action="store_true")
-    model.add_argument("--test-share", type=float, default=defaults.test_share)
-    model.add_argument("--stream-share", type=float, default=defaults.stream_share)
-    model.add_argument("--seed", type=int, default=defaults.seed)
+    model.add_argument("--config", type=Path, help="a JSON file of settings; options override it")
+    model.add_argument("--trees", type=int, dest="n_trees")
+    model.add_argument("--depths", type=int, nargs="+", dest="max_depth")
+    model.add_argument("--fraud-weights", type=float, nargs="+", dest="pos_weight")
+    model.add_argument("--balance-features", action="store_true", default=None)
+    model.add_argument("--metric", choices=SEARCH_METRICS)
+    model.add_argument("--test-share", type=float)
+    model.add_argument("--stream-share", type=float)
+    model.add_argument("--seed", type=int)
+    model.add_argument("--parallel-fits", type=int)
     return {"extract": extract, "topic": topic, "every": every, "model": model}
 
 
@@ -197,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("retrain", _retrain, "topic", "every", "model")
     add("score", _score, "extract")
+    add("explain", _explain, "extract")
     add("serve", _serve, "topic", "every").add_argument(
         "--as-received", action="store_true", help="use the version in service at receipt"
     )

@@ -19,6 +19,8 @@ Hook = Callable[[DataFrame], DataFrame]
 # Identifies a training row. Transaction ids do not, as one transaction may be staged many times.
 TRAINING_KEY = ("source", "row_key")
 
+_BATCH_RANGES = 32
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The default hook."""
@@ -41,6 +43,33 @@ def with_usage(staged: DataFrame, consumed: DataFrame) -> DataFrame:
     return join_lookup(staged, used, ["batch_id"], "left").fillna({"source": "pending"})
 
 
+def rows_of_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """The staged rows whose ``batch_id`` is in ``batches``, which is read more than once.
+
+    A few ranges that cover the ids are pushed into the scan, so it skips other batches' folders
+    or row groups, and the plan stays small for any number of ids.
+    """
+    batch_id, ids = F.col("batch_id"), batches.select("batch_id").distinct()
+    lowest, highest = (ids.agg(end(batch_id).cast("double")).scalar() for end in (F.min, F.max))
+    ranges = (
+        ids.withColumn("range", F.width_bucket(batch_id, lowest, highest + 1, _BATCH_RANGES))
+        .groupBy("range")
+        .agg(F.min(batch_id), F.max(batch_id), F.count("*"))
+        .collect()
+    )
+    covered = " OR ".join(f"batch_id BETWEEN {first} AND {last}" for _, first, last, _ in ranges)
+    rows = staged.where(covered or "false")
+    if all(last - first + 1 == n_ids for _, first, last, n_ids in ranges):
+        return rows
+    return join_lookup(rows, ids, ["batch_id"])
+
+
+def pending_rows(staged: DataFrame, consumed: DataFrame) -> DataFrame:
+    """The rows that no update has used. Of the other batches only ``batch_id`` is read."""
+    pending = staged.select("batch_id").distinct().join(consumed, "batch_id", "left_anti")
+    return rows_of_batches(staged, checkpoint(pending))
+
+
 def batch_states(staged: DataFrame, consumed: DataFrame, update_run: str) -> DataFrame:
     """Per batch in either table: its state, marks and rows, and whether this update used it."""
     marks = consumed.groupBy("batch_id").agg(

@@ -13,7 +13,7 @@ def profile_workspace(workspace: Workspace) -> dict[str, DataFrame]:
     ones, so that an odd batch shows before it is trained on.
     """
     train, staged = workspace.sets.read("train"), workspace.staging.read()
-    used = workspace.staging.read(list(workspace.staging.backlog().used))
+    used = workspace.staging.read(workspace.staging.backlog().used)
     return {
         "statistics": profiling.compare_profiles({"train": train, "streamed": used}),
         "types": profiling.category_mix({"train": train, "streamed": staged}),

@@ -11,9 +11,11 @@ from txnrisk.functions.decisions import (
     quality_measures,
 )
 from txnrisk.functions.transactions import is_labelled
+from txnrisk.models.explain import explain
 from txnrisk.models.recipes import predict, score
-from txnrisk.operators.extracts import to_canonical
+from txnrisk.operators.extracts import modelled_transactions, to_canonical
 from txnrisk.operators.frames import union_all
+from txnrisk.schema import TRANSACTION
 from txnrisk.sources.registry import ModelRegistry
 from txnrisk.sources.tables import store
 
@@ -35,6 +37,12 @@ def score_extract(registry: ModelRegistry, extract: DataFrame, folder: str) -> D
     return store(scored.select(*columns), f"{folder}/scores")
 
 
+def explain_extract(registry: ModelRegistry, extract: DataFrame, folder: str) -> DataFrame:
+    """Explain the score of every transfer and cash-out, into ``explanations`` under the folder."""
+    explained = explain(registry.load_current(), modelled_transactions(extract))
+    return store(explained.drop(*TRANSACTION), f"{folder}/explanations")
+
+
 def backtest(registry: ModelRegistry, test: DataFrame) -> DataFrame:
     """Every version's quality on the test rows, to see whether a rollback would help.
 

@@ -11,15 +11,16 @@ FIRST_RUN = 1
 
 def train_initial(
     workspace: Workspace,
-    extract_path: str,
+    extract_path: str | None = None,
     extract_format: str = "parquet",
     settings: Settings = Settings(),
 ) -> None:
     """Prepare the sets, tune and fit a model, log its quality and make it the first version.
 
-    Whatever an earlier attempt finished is reused; with a model in service nothing is left to
-    do. The split is random although the step is a feature, so the logged quality is optimistic;
-    ``models.experiments.compare_holdouts`` shows by how much.
+    Whatever an earlier attempt finished is reused, so with stored sets no extract is needed, and
+    with a model in service nothing is left to do. The split is random although the step is a
+    feature, so the logged quality is optimistic; ``models.experiments.compare_holdouts`` shows by
+    how much.
     """
     if not workspace.sets.exists():
         prepare_sets(workspace, read_extract(workspace, extract_path, extract_format), settings)

@@ -8,8 +8,8 @@ from txnrisk.functions.decisions import CONFUSION, QUALITY
 from txnrisk.models import experiments
 from txnrisk.models.experiments import Trial, run_trials
 from txnrisk.models.recipes import Recipe, predict, score
-from txnrisk.models.tuning import Grid, cross_validate, folded_sample
-from txnrisk.operators.selection import CANDIDATE
+from txnrisk.models.tuning import POS_WEIGHTS, cross_validate, folded_sample
+from txnrisk.operators.selection import CANDIDATE, whole_candidate
 from txnrisk.operators.training_sets import training_set
 from txnrisk.queries.quality import best_candidate
 from txnrisk.schema import LABEL
@@ -49,8 +49,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train = Snapshot(spark, data_dir).stored_set("train")
     sample = folded_sample(train, ["id"], Settings().initial_sample_share)
     sample_rows = F.lit(sample.count()).cast("bigint").alias("sample_rows")
-    return cross_validate(sample).select(
-        *CANDIDATE, "fold", sample_rows, *CONFUSION, "f1", "mean_f1", "best"
+    folds = cross_validate(sample).withColumnsRenamed({"score": "f1", "mean_score": "mean_f1"})
+    return folds.select(
+        *whole_candidate(), "fold", sample_rows, *CONFUSION, "f1", "mean_f1", "best"
     )
 
 
@@ -72,7 +73,7 @@ def class_weight_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
     trials = {
         weight: Trial(Recipe(max_depth=1, pos_weight=weight), train, test)
-        for weight in Grid().pos_weights
+        for weight in POS_WEIGHTS
     }
     return run_trials(trials, "pos_weight").select(
         "pos_weight", "test_rows", "test_frauds", "mean_probability", *CONFUSION, *QUALITY

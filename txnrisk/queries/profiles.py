@@ -1,11 +1,10 @@
 """Profiles of the extract, the training set and the staged batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.operators import profiling
 from txnrisk.operators.extracts import modelled_transactions, to_canonical
-from txnrisk.operators.training_sets import with_usage
+from txnrisk.operators.training_sets import rows_of_batches
 from txnrisk.queries import shared_sql as sql
 from txnrisk.schema import LABEL, MONEY
 from txnrisk.sources.snapshot import Snapshot
@@ -65,8 +64,7 @@ PROFILE_COMPARE_SQL = _described(
 def profile_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of the training set beside those of the streamed rows used so far."""
     snapshot = Snapshot(spark, data_dir)
-    staged = with_usage(snapshot.table("staged_rows"), snapshot.table("consumed_batches"))
-    used = staged.where(F.col("source") == "used")
+    used = rows_of_batches(snapshot.table("staged_rows"), snapshot.table("consumed_batches"))
     return profiling.compare_profiles({"train": snapshot.stored_set("train"), "streamed": used})
 
 

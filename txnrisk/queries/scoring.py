@@ -7,7 +7,7 @@ from txnrisk.functions.transactions import day_number, is_labelled
 from txnrisk.operators import alerts, requests
 from txnrisk.operators.evaluation import classification_report
 from txnrisk.operators.extracts import modelled_transactions
-from txnrisk.plans.score import backtest, predict_with_current, score_extract
+from txnrisk.plans.score import backtest, explain_extract, predict_with_current, score_extract
 from txnrisk.queries import shared_sql as sql
 from txnrisk.schema import FEATURES
 from txnrisk.session import scratch_folder
@@ -38,6 +38,13 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_extract(snapshot.registry(), snapshot.table("raw_txns"), folder)
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how far each feature pushes every transfer and cash-out towards fraud to a table."""
+    snapshot = Snapshot(spark, data_dir)
+    folder = scratch_folder(spark, "explaining")
+    return explain_extract(snapshot.registry(), snapshot.table("raw_txns"), folder)
+
+
 SEGMENT_METRICS_SQL = f"""
     SELECT type, {sql.DAY_NO} AS day_no, {sql.CONFUSION}, {sql.QUALITY}
     FROM {_SCORED_EXTRACT} WHERE {sql.LABELLED} GROUP BY type, day_no"""

@@ -16,7 +16,7 @@ from txnrisk.streaming.ingest import drain_topic
 def _drained(summary: monitors.Summary) -> DataFrame:
     """The summary's table once its stream has been read to the end."""
     folder = scratch_folder(summary.rows.sparkSession, "monitor")
-    return monitors.monitor(summary, folder).table.read()
+    return monitors.monitor(summary, folder).report()
 
 
 STREAM_INGEST_SQL = f"SELECT message_id, pos, {sql.NUMBERED_COLUMNS} FROM {sql.MESSAGE_ROWS}"
@@ -68,9 +68,9 @@ STREAM_METRICS_SQL = f"""
 
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's quality on the labelled stream, day by day."""
-    snapshot = Snapshot(spark, data_dir)
-    model = snapshot.registry().load_current()
-    return _drained(monitors.daily_quality(snapshot.topic().stream(), model))
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "monitor")
+    messages, registry = snapshot.topic().stream(), snapshot.registry()
+    return monitors.monitor_model(monitors.daily_quality, messages, registry, folder).report()
 
 
 STREAM_ALERT_COUNTS_SQL = f"""
@@ -83,6 +83,6 @@ STREAM_ALERT_COUNTS_SQL = f"""
 
 def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring stream by the hour: requests, rejects, unseen types and alerts."""
-    snapshot = Snapshot(spark, data_dir)
-    model = snapshot.registry().load_current()
-    return _drained(monitors.request_traffic(snapshot.request_stream(), model))
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "monitor")
+    requests, registry = snapshot.request_stream(), snapshot.registry()
+    return monitors.monitor_model(monitors.request_traffic, requests, registry, folder).report()

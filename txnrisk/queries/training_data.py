@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.tuning import Grid
+from txnrisk.models.tuning import POS_WEIGHTS
 from txnrisk.operators import training_sets
 from txnrisk.operators.frames import nans_to_nulls
 from txnrisk.queries import shared_sql as sql
@@ -17,18 +17,15 @@ def _staged_with_usage(snapshot: Snapshot) -> DataFrame:
     return training_sets.with_usage(staged, consumed)
 
 
-def _staged_rows(snapshot: Snapshot, source: str) -> DataFrame:
-    rows = _staged_with_usage(snapshot).where(F.col("source") == source)
-    return nans_to_nulls(rows.select("staged_id", "batch_id", *NUMBERED_TRANSACTION))
-
-
 PENDING_SCAN_SQL = f"""
     SELECT staged_id, batch_id, {sql.NUMBERED_COLUMNS} FROM {sql.STAGED} WHERE source = 'pending'"""
 
 
 def pending_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that no update has used yet."""
-    return _staged_rows(Snapshot(spark, data_dir), "pending")
+    tables = map(Snapshot(spark, data_dir).table, ("staged_rows", "consumed_batches"))
+    rows = training_sets.pending_rows(*tables)
+    return nans_to_nulls(rows.select("staged_id", "batch_id", *NUMBERED_TRANSACTION))
 
 
 UNION_TRAINING_SQL = f"""
@@ -76,7 +73,7 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the training rows under each fraud weight that the search tries."""
     snapshot = Snapshot(spark, data_dir)
     rows = training_sets.training_set(snapshot.stored_set("train"), snapshot.table("staged_rows"))
-    return training_sets.class_balance(rows, Grid().pos_weights)
+    return training_sets.class_balance(rows, POS_WEIGHTS)
 
 
 PREPROCESS_HOOK_SQL = f"""
@@ -104,7 +101,7 @@ def preprocess_hook(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = {
         "train": snapshot.stored_set("train"),
         "test": snapshot.stored_set("test"),
-        "new": _staged_rows(snapshot, "pending"),
+        "new": pending_scan(spark, data_dir),
     }
     hooks = {"default": training_sets.unchanged, "complete": training_sets.complete_rows}
     return training_sets.hook_effects(sets, hooks)

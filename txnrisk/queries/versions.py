@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.decisions import QUALITY
-from txnrisk.operators.selection import rank_runs, minute_labels
+from txnrisk.operators.selection import minute_labels, rank_runs
+from txnrisk.plans.status import inventory
 from txnrisk.queries.quality import HOLDOUT_METRICS_SQL, holdout_metrics
 from txnrisk.queries.scratch import empty_workspace
 from txnrisk.sources.snapshot import Snapshot
@@ -82,7 +83,8 @@ CURRENT_MODEL_SQL = """
 
 def current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model in service, its size, and the versions that it has replaced."""
-    return Snapshot(spark, data_dir).registry().describe_current()
+    current = Snapshot(spark, data_dir).registry().describe_current()
+    return current.withColumn("pos_weight", F.col("pos_weight").cast("int"))
 
 
 VERSION_LABEL_SQL = """
@@ -98,3 +100,28 @@ def version_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute-stamped names of models and staged batches, and which of them collide."""
     snapshot = Snapshot(spark, data_dir)
     return minute_labels(snapshot.table("model_versions"), snapshot.table("staged_rows"))
+
+
+STATE_INVENTORY_SQL = """
+    SELECT *, row_number() OVER (PARTITION BY kind ORDER BY stored_at DESC, ref_id DESC) AS recency
+    FROM (SELECT 'model' AS kind, version AS ref_id,
+                 strftime(created_at, 'model_%Y%m%d_%H%M') AS name, created_at AS stored_at,
+                 if(version = max(version) OVER (), 'current', 'archived') AS state,
+                 (SELECT count(DISTINCT tree_no) FROM tree_nodes n WHERE n.version = v.version)
+                     AS n_trees,
+                 NULL::BIGINT AS n_rows, NULL::BIGINT AS n_frauds
+          FROM model_versions v
+          UNION ALL
+          SELECT 'batch', batch_id, strftime(max(staged_at), '%Y%m%d_%H%M_new_samples'),
+                 max(staged_at),
+                 if(batch_id IN (SELECT batch_id FROM consumed_batches), 'used', 'pending'),
+                 NULL, count(*), count(*) FILTER (isFraud = 1)
+          FROM staged_rows GROUP BY batch_id)"""
+
+
+def state_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the saved models and the staged batches as a workspace, and list what it holds."""
+    table, workspace = Snapshot(spark, data_dir).table, empty_workspace(spark)
+    workspace.staging.restore(table("staged_rows"), table("consumed_batches"))
+    workspace.registry.restore(table("model_versions"), table("tree_nodes"))
+    return inventory(workspace)

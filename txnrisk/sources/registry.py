@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.models.recipes import model_from_trees
-from txnrisk.models.trees import count_leaves, trees_from_nodes
+from txnrisk.models.trees import LEAF, count_leaves, trees_from_nodes
 from txnrisk.operators.frames import union_all
+from txnrisk.operators.selection import model_name
 from txnrisk.sources.tables import Table
 
 VERSION = {
@@ -20,6 +21,7 @@ VERSION = {
     "max_depth": "int",
     "pos_weight": "int",
 }
+_LISTED_VERSION = {**VERSION, "pos_weight": "double", "n_trees": "bigint", "name": "string"}
 TREE_NODE = {
     "version": "bigint",
     "tree_no": "int",
@@ -39,7 +41,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self.versions = Table(spark, f"{root}/model_versions.parquet", VERSION)
+        self.versions = Table(spark, f"{root}/model_versions.parquet", _LISTED_VERSION)
         self.tree_nodes = Table(spark, f"{root}/tree_nodes.parquet", TREE_NODE)
 
     def current(self) -> Row:
@@ -57,8 +59,7 @@ class ModelRegistry:
         """The model of a row that ``current`` or ``history`` returned."""
         if version.run_id is not None:
             return PipelineModel.load(self._pipeline_path(version.run_id))
-        nodes = self.tree_nodes.read().where(F.col("version") == version.version)
-        return model_from_trees(trees_from_nodes(nodes))
+        return model_from_trees(trees_from_nodes(self._nodes(version)))
 
     def load_current(self) -> PipelineModel:
         """The model in service."""
@@ -78,13 +79,16 @@ class ModelRegistry:
         versions = self.versions.read()
         highest = versions.agg(F.max("version")).first()[0] or 0
         number = F.lit(highest).cast("bigint") + F.row_number().over(Window.orderBy("run_id"))
-        new = runs.join(versions, "run_id", "left_anti").withColumn("version", number)
+        stamps = {"version": number, "name": model_name()}
+        new = runs.join(versions, "run_id", "left_anti").withColumns(stamps)
         return self.versions.record(union_all([versions.limit(0), new]), ["version"])
 
     def restore(self, versions: DataFrame, tree_nodes: DataFrame) -> None:
         """Replace the content by exported tables of versions and of their trees."""
         self.tree_nodes.replace(tree_nodes)
-        self.versions.replace(versions.withColumn("run_id", F.lit(None)))
+        sizes = tree_nodes.groupBy("version").agg(F.count_distinct("tree_no").alias("n_trees"))
+        named = versions.withColumns({"run_id": F.lit(None), "name": model_name()})
+        self.versions.replace(named.join(sizes, "version", "left").fillna({"n_trees": 0}))
 
     def listing(self) -> DataFrame:
         """All versions, each with the ``status`` ``current`` or ``archived``."""
@@ -95,15 +99,26 @@ class ModelRegistry:
     def describe_current(self) -> DataFrame:
         """One row: the version in service, the size of its model and what it has replaced."""
         current = self.current()
-        trees = self.load(current).stages[-1].get_trees()
+        n_trees, n_leaves = self._size(current)
         archived = F.when(F.col("version") < current.version, F.col("version"))
         return self.versions.read().where(F.col("version") <= current.version).agg(
             *(F.max_by(name, "version").alias(name) for name in VERSION if name != "run_id"),
-            F.lit(len(trees)).cast("bigint").alias("n_trees"),
-            F.lit(sum(map(count_leaves, trees))).cast("bigint").alias("n_leaves"),
+            F.lit(n_trees).cast("bigint").alias("n_trees"),
+            F.lit(n_leaves).cast("bigint").alias("n_leaves"),
             F.count(archived).alias("n_archived"),
             F.max(archived).alias("previous_version"),
         )
 
+    def _nodes(self, version: Row) -> DataFrame:
+        return self.tree_nodes.read().where(F.col("version") == version.version)
+
+    def _size(self, version: Row) -> tuple[int, int]:
+        """The numbers of trees and of leaves."""
+        if version.run_id is None:
+            counts = F.count_distinct("tree_no"), F.count_if(F.col("feature") == LEAF)
+            return tuple(self._nodes(version).agg(*counts).first())
+        trees = self.load(version).stages[-1].get_trees()
+        return len(trees), sum(map(count_leaves, trees))
+
     def _pipeline_path(self, run_id: int) -> str:
         return f"{self._root}/pipelines/run_{run_id}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.frames import literal_rows
-from txnrisk.sources.tables import Table
+from txnrisk.sources.tables import Ledger
 
 # Each metric's column, the name under which it is logged, and its type.
 METRICS = {
@@ -24,8 +24,14 @@ METRICS = {
     "train_fraud_rate": ("Train fraud rate", "double"),
     "sample_fraud_rate": ("Sample fraud rate", "double"),
     "search_f1": ("Best search F1 score", "double"),
+    "search_precision": ("Best search precision score", "double"),
+    "search_recall": ("Best search recall score", "double"),
+    "search_average_precision": ("Best search average precision", "double"),
     "max_depth": ("Maximum depth", "int"),
-    "pos_weight": ("Fraud weight", "int"),
+    "pos_weight": ("Fraud weight", "double"),
+    "n_trees": ("Number of trees", "int"),
+    "learning_rate": ("Learning rate", "double"),
+    "balance_features": ("Balance features", "boolean"),
     "tp": ("True positives", "bigint"),
     "fp": ("False positives", "bigint"),
     "fn": ("False negatives", "bigint"),
@@ -43,7 +49,7 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.entries = Table(spark, path, _ENTRY)
+        self.entries = Ledger(spark, path, _ENTRY)
 
     def append(self, runs: DataFrame) -> None:
         """Log the runs not logged yet, given ``run_id``, ``status`` and any metric columns."""

@@ -4,19 +4,30 @@ Rows never move. A batch exists once it is listed, and is used once it has a mar
 have a row per batch, however large the batches are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.transactions import is_labelled
+from txnrisk.functions.transactions import is_fraud, is_labelled
 from txnrisk.operators.frames import literal_rows, nans_to_nulls
+from txnrisk.operators.selection import batch_name
+from txnrisk.operators.training_sets import rows_of_batches
 from txnrisk.schema import NUMBERED_TRANSACTION
-from txnrisk.sources.tables import MICRO_BATCH, PartitionedTable, Table
+from txnrisk.session import checkpoint
+from txnrisk.sources.tables import MICRO_BATCH, Ledger, PartitionedTable
 
 MARK = {"batch_id": "bigint", "update_run": "string"}
-_BATCH = {"batch_id": "bigint", MICRO_BATCH: "bigint", "n_labelled": "bigint"}
+_BATCH = {
+    "batch_id": "bigint",
+    MICRO_BATCH: "bigint",
+    "name": "string",
+    "staged_at": "timestamp_ntz",
+    "n_rows": "bigint",
+    "n_labelled": "bigint",
+    "n_frauds": "bigint",
+}
 _ROW = {
     "staged_id": "bigint",
     "staged_at": "timestamp_ntz",
@@ -27,23 +38,42 @@ _ROW = {
 
 
 class Backlog(NamedTuple):
-    """The staged batches at one moment: labelled rows by batch id, in ascending order."""
+    """The staged batches at one moment.
 
-    used: dict[int, int]
+    The used ones only ever grow in number, and stay a table. Of the pending ones, this has the
+    labelled rows by batch id, in ascending order.
+    """
+
+    used: DataFrame
     pending: dict[int, int]
 
 
+def batch_ids(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
+    """A table of some ``batch_id`` values."""
+    return literal_rows(spark, [(batch_id,) for batch_id in ids], {"batch_id": "bigint"})
+
+
+def _entries(rows: DataFrame, micro_batch: int | None) -> DataFrame:
+    sizes = rows.groupBy("batch_id").agg(
+        F.max("staged_at").alias("staged_at"),
+        F.count("staged_id").alias("n_rows"),
+        F.count_if(is_labelled()).alias("n_labelled"),
+        F.count_if(is_fraud()).alias("n_frauds"),
+    )
+    return sizes.withColumns({"name": batch_name(), MICRO_BATCH: F.lit(micro_batch)})
+
+
 class StagingArea:
     """The staged batches under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._rows = PartitionedTable(spark, f"{root}/rows", _ROW, "batch_id")
-        self.batches = Table(spark, f"{root}/batches", _BATCH)
-        self.marks = Table(spark, f"{root}/consumed", MARK)
+        self.batches = Ledger(spark, f"{root}/batches", _BATCH)
+        self.marks = Ledger(spark, f"{root}/consumed", MARK)
 
-    def stage(self, rows: DataFrame, micro_batch: int, n_rows: int) -> int:
-        """Store a micro-batch's decoded rows as a pending batch, and return the batch's id.
+    def stage(self, rows: DataFrame, micro_batch: int) -> int:
+        """Store a micro-batch's decoded rows, at least one, as a pending batch; return its id.
 
         The rows are written first and listed last. After a failure in between, the same
         micro-batch gets the same id and replaces its rows; once listed, it is left alone.
@@ -55,8 +85,10 @@ class StagingArea:
 
         batch_id = (highest or 0) + 1
         stamps = {"staged_id": F.xxhash64("message_id", "pos"), "staged_at": F.localtimestamp()}
-        self._rows.part(batch_id).replace(rows.withColumns(stamps))
-        self.batches.append(literal_rows(self._spark, [(batch_id, micro_batch, n_rows)], _BATCH))
+        part = self._rows.part(batch_id)
+        part.replace(rows.withColumns(stamps))
+        stored = part.read().withColumn("batch_id", F.lit(batch_id))
+        self.batches.append(_entries(stored, micro_batch).coalesce(1))
         return batch_id
 
     def restore(self, staged: DataFrame, marks: DataFrame) -> None:
@@ -65,27 +97,23 @@ class StagingArea:
         self._rows.whole.replace(nans_to_nulls(staged).withColumns(no_message), ["batch_id"])
         self.marks.replace(marks)
         # A marked batch without rows is listed too, so that its id is not given out again.
-        self.batches.replace(
-            staged.unionByName(marks, allowMissingColumns=True)
-            .groupBy("batch_id")
-            .agg(F.lit(None).alias(MICRO_BATCH), F.count_if(is_labelled()).alias("n_labelled"))
-        )
+        self.batches.replace(_entries(staged.unionByName(marks, allowMissingColumns=True), None))
+
+    def listing(self) -> DataFrame:
+        """All batches with their names and sizes, each in the ``state`` ``used`` or ``pending``."""
+        used = self.marks.read().select("batch_id", F.lit("used").alias("state")).distinct()
+        return self.batches.read().join(used, "batch_id", "left").fillna({"state": "pending"})
 
     def backlog(self) -> Backlog:
         """The used and the pending batches as of now."""
-        marked = {mark.batch_id for mark in self.marks.read().collect()}
-        backlog = Backlog({}, {})
-        for batch in self.batches.read().orderBy("batch_id").collect():
-            side = backlog.used if batch.batch_id in marked else backlog.pending
-            side[batch.batch_id] = batch.n_labelled
-        return backlog
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all. Other batches' files are not opened."""
-        if batch_ids is None:
-            batch_ids = [batch.batch_id for batch in self.batches.read().collect()]
-        listed = ", ".join(str(int(batch_id)) for batch_id in batch_ids)
-        return self._rows.read().where(f"batch_id IN ({listed or 'NULL'})")
+        batches, is_used = checkpoint(self.listing()), F.col("state") == "used"
+        pending = batches.where(~is_used).select("batch_id", "n_labelled")
+        return Backlog(batches.where(is_used), dict(sorted(pending.collect())))
+
+    def read(self, batches: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or of those with a ``batch_id`` in ``batches``."""
+        wanted = self.batches.read() if batches is None else batches
+        return rows_of_batches(self._rows.read(), wanted)
 
     def mark_used(self, batches: DataFrame, update_run: str) -> bool:
         """Mark each ``batch_id`` that has no mark yet, and tell whether there was any."""

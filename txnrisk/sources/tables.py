@@ -3,7 +3,8 @@
 A table has one writer at a time. Paths may be on any file system that Spark can reach.
 """
 
-from collections.abc import Sequence
+import bisect
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +15,11 @@ from txnrisk.schema import Layout, conform, ddl
 from txnrisk.session import checkpoint
 
 MICRO_BATCH = "micro_batch"
+# Tables that grow by small writes are compacted after this many.
+COMPACT_AFTER = 100
+
 _BATCH_BYTES_PER_CORE = 256 << 20
+_CARRIED_OVER = -1
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -127,23 +132,107 @@ class PartitionedTable:
         return self.whole.read()
 
 
+def _generation_path(path: str, generation: int) -> str:
+    return f"{path}-{generation}" if generation else path
+
+
+def _latest_generation(is_complete: Callable[[int], bool]) -> int:
+    """The last of the generations 1, 2, 3 and so on that is complete, or else 0."""
+    beyond = 1
+    while is_complete(beyond):
+        beyond *= 2
+    return bisect.bisect(range(1, beyond), False, key=lambda number: not is_complete(number))
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A bookkeeping ``Table`` that stays a few files, however many entries are added one by one.
+
+    When there are too many files, their rows start the next generation, in a new folder. Older
+    generations are left for whoever is still reading them, and are never opened again.
+    """
+
+    spark: SparkSession
+    path: str
+    layout: Layout
+
+    def read(self) -> DataFrame:
+        """All entries."""
+        return self._generation(self._latest()).read()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        self._generation(self._latest()).replace(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add entries."""
+        self._compacted().append(rows)
+
+    def record(self, entries: DataFrame, keys: Sequence[str]) -> bool:
+        """Add the entries whose keys are new, all at once, and tell whether there were any."""
+        return self._compacted().record(entries, keys)
+
+    def _generation(self, number: int) -> Table:
+        return Table(self.spark, _generation_path(self.path, number), self.layout)
+
+    def _latest(self) -> int:
+        return _latest_generation(lambda number: self._generation(number).is_complete())
+
+    def _compacted(self) -> Table:
+        number = self._latest()
+        entries = self._generation(number).read()
+        if len(entries.inputFiles()) > COMPACT_AFTER:
+            number += 1
+            self._generation(number).replace(entries.repartition(1))
+        return self._generation(number)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream upserts into.
 
-    Each micro-batch writes only the rows that changed, and a reader takes the latest per key.
-    Nothing older is rewritten, so a stop at any moment loses nothing.
+    Each micro-batch writes only the rows that changed, and a reader takes the latest per key. Now
+    and then the current rows are carried over into a new generation, so a reader opens a bounded
+    number of folders. Nothing older is rewritten, so a stop at any moment loses nothing.
     """
 
-    changes: PartitionedTable
+    spark: SparkSession
+    path: str
+    layout: Layout
     keys: Sequence[str]
 
+    @property
+    def changes(self) -> PartitionedTable:
+        """The rows carried over into the present generation, and all written since."""
+        return self._generation(self._latest())
+
     def upsert(self, rows: DataFrame, micro_batch: int) -> None:
         """Insert or update the rows with these keys."""
+        following = self._latest() + 1
+        if micro_batch >= following * COMPACT_AFTER:
+            self._generation(following).part(_CARRIED_OVER).replace(self.read(before=micro_batch))
         self.changes.part(micro_batch).replace(rows)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        values = F.struct(*(name for name in self.changes.layout if name not in self.keys))
-        latest = F.max_by(values, self.changes.column).alias("latest")
-        return self.changes.read().groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+    def add(self, amounts: DataFrame, micro_batch: int) -> None:
+        """Add one micro-batch's amounts to the totals of their keys. A repeat adds nothing more."""
+        both = amounts.withColumn("_changed", F.lit(True)).unionByName(
+            self.read(before=micro_batch), allowMissingColumns=True
+        )
+        sums = (F.sum(name).alias(name) for name in self.layout if name not in self.keys)
+        totals = both.groupBy(*self.keys).agg(F.bool_or("_changed").alias("_changed"), *sums)
+        self.upsert(totals.where("_changed"), micro_batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current row of every key, or the one from ``before`` a micro-batch."""
+        changes = self.changes.read()
+        if before is not None:
+            changes = changes.where(F.col(MICRO_BATCH) < before)
+        values = F.struct(*(name for name in self.layout if name not in self.keys))
+        latest = F.max_by(values, MICRO_BATCH).alias("latest")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    def _generation(self, number: int) -> PartitionedTable:
+        return PartitionedTable(self.spark, _generation_path(self.path, number), self.layout)
+
+    def _latest(self) -> int:
+        return _latest_generation(lambda n: self._generation(n).part(_CARRIED_OVER).is_complete())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from txnrisk.models.tuning import FOLD_RESULT
 from txnrisk.sources.registry import ModelRegistry
 from txnrisk.sources.run_log import RunLog
 from txnrisk.sources.sets import SetStore
@@ -27,11 +28,13 @@ class Workspace:
         self.run_batches = PartitionedTable(
             spark, self.path("run_batches"), {"batch_id": "bigint"}, "run_id"
         )
+        # How every candidate of a run's search did on every fold.
+        self.searches = PartitionedTable(spark, self.path("searches"), FOLD_RESULT, "run_id")
         # What each publication sent, and what became of each message received.
         self.publications = Table(
             spark,
             self.path("publications"),
-            {"publication": "string", "n_rows": "bigint", "n_frauds": "bigint"},
+            {"publication": "string"} | dict.fromkeys(["n_rows", "n_frauds", "n_nulled"], "bigint"),
         )
         self.receipts = PartitionedTable(
             spark, self.path("receipts"), {"message_id": "bigint", "accepted": "boolean"}

@@ -3,9 +3,12 @@
 Each summary is an ordinary aggregation, which works on a table as well as on a stream;
 ``monitor`` keeps one up to date in a table. There is no watermark, because every late message
 must count. The state is still small: one row per window or column, never the data.
+
+Summaries that need a model go through ``monitor_model``, which follows promotions.
 """
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -13,31 +16,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.decisions import is_flagged
+from txnrisk.functions.decisions import confusion_counts, is_flagged, quality_measures
 from txnrisk.functions.numbers import finite_sum
 from txnrisk.functions.transactions import is_fraud
-from txnrisk.models.recipes import predict, score
-from txnrisk.operators.evaluation import classification_report
+from txnrisk.models.recipes import model_from_trees, predict, score
 from txnrisk.operators.messages import inspect_messages, message_rows, message_totals
 from txnrisk.operators.profiling import sketch_money
 from txnrisk.operators.requests import is_well_formed, parse_requests
-from txnrisk.operators.training_sets import with_fraud_rate
-from txnrisk.sources.tables import KeyedTable, PartitionedTable
+from txnrisk.operators.training_sets import unchanged, with_fraud_rate
+from txnrisk.sources.registry import ModelRegistry
+from txnrisk.sources.tables import KeyedTable
 from txnrisk.streaming.runner import run_stream
 
 
 class Summary(NamedTuple):
-    """An aggregation, and the columns that identify one of its rows."""
+    """An aggregation, the columns that identify one of its rows, and a last step to present it."""
 
     rows: DataFrame
     keys: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame] = unchanged
 
 
 class Monitor(NamedTuple):
-    """A summary's table, and the query that feeds it."""
+    """A summary's table, the query that feeds it, and the summary's last step."""
 
     table: KeyedTable
     query: StreamingQuery
+    finish: Callable[[DataFrame], DataFrame]
+
+    def report(self) -> DataFrame:
+        """The summary as it stands."""
+        return self.finish(self.table.read())
+
+
+def _table(summary: Summary, root: str) -> KeyedTable:
+    rows = summary.rows
+    return KeyedTable(rows.sparkSession, f"{root}/table", dict(rows.dtypes), summary.keys)
 
 
 def monitor(summary: Summary, root: str, every: str | None = None) -> Monitor:
@@ -45,10 +59,31 @@ def monitor(summary: Summary, root: str, every: str | None = None) -> Monitor:
 
     The running totals are checkpointed with the read position, so a restart counts nothing twice.
     """
-    rows = summary.rows
-    changes = PartitionedTable(rows.sparkSession, f"{root}/table", dict(rows.dtypes))
-    table = KeyedTable(changes, summary.keys)
-    return Monitor(table, run_stream(rows, table.upsert, f"{root}/checkpoint", every, "update"))
+    table = _table(summary, root)
+    query = run_stream(summary.rows, table.upsert, f"{root}/checkpoint", every, "update")
+    return Monitor(table, query, summary.finish)
+
+
+def monitor_model(
+    summarize: Callable[[DataFrame, PipelineModel], Summary],
+    stream: DataFrame,
+    registry: ModelRegistry,
+    root: str,
+    every: str | None = None,
+) -> Monitor:
+    """Sum up each micro-batch under the model that is current when it runs.
+
+    The summary's columns must be counts or sums. They are added to the totals from before that
+    micro-batch, so a restart counts nothing twice.
+    """
+    load = functools.lru_cache(1)(registry.load)
+    shape = summarize(stream, model_from_trees([0.0]))
+    table = _table(shape, root)
+
+    def handle(rows: DataFrame, micro_batch: int) -> None:
+        table.add(summarize(rows, load(registry.current())).rows, micro_batch)
+
+    return Monitor(table, run_stream(stream, handle, f"{root}/checkpoint", every), shape.finish)
 
 
 def received_totals(messages: DataFrame) -> Summary:
@@ -79,7 +114,13 @@ def daily_quality(messages: DataFrame, model: PipelineModel) -> Summary:
     """A model's confusion counts, precision, recall and F1 per date of sending."""
     scored = score(model, message_rows(inspect_messages(messages), "sent_at"))
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
-    return Summary(classification_report(scored, [sent_date]), ["sent_date"])
+    counts = scored.groupBy(sent_date).agg(*confusion_counts())
+    return Summary(counts, ["sent_date"], lambda totals: totals.withColumns(quality_measures()))
+
+
+def _with_mean_probability(totals: DataFrame) -> DataFrame:
+    mean = F.try_divide("probability_sum", F.col("n_requests") - F.col("n_rejected"))
+    return totals.withColumn("mean_probability", mean).drop("probability_sum")
 
 
 def request_traffic(requests: DataFrame, model: PipelineModel) -> Summary:
@@ -93,7 +134,7 @@ def request_traffic(requests: DataFrame, model: PipelineModel) -> Summary:
             F.count_if(~valid).alias("n_rejected"),
             F.count_if(valid & F.col("unseen_type")).alias("n_unseen"),
             F.count_if(valid & is_flagged()).alias("n_flagged"),
-            F.avg(F.when(valid, F.col("probability"))).alias("mean_probability"),
+            F.sum(F.when(valid, F.col("probability"))).alias("probability_sum"),
         )
     )
-    return Summary(totals, ["hour_start"])
+    return Summary(totals, ["hour_start"], _with_mean_probability)
