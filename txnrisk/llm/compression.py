@@ -8,6 +8,8 @@ _NON_LETTERS = bytes(code for code in range(128) if chr(code) not in string.asci
 _BLANK_NON_LETTERS = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
 # zstandard finds no match in the first and last few bytes of a dictionary.
 _MARGIN = b" " * 16
+# zstandard stores very short input as it is, so windows get a tail that costs next to nothing.
+_TAIL = bytes(40)
 
 
 def plain_words(text: str) -> list[bytes]:
@@ -38,5 +40,5 @@ class Meter:
         self._compress = compressor.compress
 
     def length(self, window: bytes) -> int:
-        """The bytes that ``window`` takes when compressed on its own."""
-        return len(self._compress(window))
+        """The bytes that ``window`` takes when compressed on its own, plus a few fixed ones."""
+        return len(self._compress(window + _TAIL))

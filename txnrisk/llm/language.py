@@ -35,11 +35,7 @@ class LanguageModel(BuildsTablesLazily):
         if not self.dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         plain = b" %b " % b" ".join(plain_words(text))
-        # The tail makes zstandard compress even a single word.
-        windows = [
-            plain[start : start + _WINDOW_BYTES] + bytes(16)
-            for start in range(0, len(plain), _WINDOW_BYTES)
-        ]
+        windows = [plain[at : at + _WINDOW_BYTES] for at in range(0, len(plain), _WINDOW_BYTES)]
         (best, lang), *others = sorted(
             (sum(map(meter.length, windows)), lang) for lang, meter in self._meters.items()
         )
@@ -60,10 +56,12 @@ def fit_languages(
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
     size = min(dictionary_bytes, model_bytes // max(labelled.select("lang").distinct().count(), 1))
-    # The middle of a text is the least likely to be boilerplate.
-    start = F.greatest((F.length("text") - _EXCERPT_CHARS) / 2, F.lit(1)).cast("int")
+    # A long line in the middle is the least likely to be boilerplate, which knows no language.
+    start = F.greatest(F.length("text") / 2 - _EXCERPT_CHARS, F.lit(1)).cast("int")
+    lines = F.split(F.substring("text", start, 2 * _EXCERPT_CHARS), "\n")
+    sized = F.transform(lines, lambda line: F.struct(F.length(line), line.alias("line")))
     excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
+        "lang", F.substring(F.array_max(sized)["line"], 1, _EXCERPT_CHARS).alias("excerpt")
     )
     samples = (
         bounded_sample(excerpts, size // _EXCERPT_CHARS + 1, by=["lang"])

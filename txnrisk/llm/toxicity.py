@@ -36,8 +36,6 @@ _MEETS = np.array(
     [[cell >> 4 <= most and cell & 15 >= least for most, least in _LADDER] for cell in range(256)],
     dtype=float,
 )
-# zstandard stores very short input as it is, so windows get a tail that costs next to nothing.
-_TAIL = b" " + bytes(40)
 _FOLDS = 3
 _MIN_LIFT = 8
 _MIN_EVIDENCE = 8.0
@@ -60,10 +58,10 @@ class Dictionaries(BuildsTablesLazily):
     @cached_property
     def _cells(self) -> Memo:
         toxic, ordinary = Meter(self.toxic), Meter(self.ordinary)
-        empty = toxic.length(_TAIL)
+        empty = toxic.length(b" ")
 
         def cell(word: bytes) -> int:
-            window = b" " + word + _TAIL
+            window = b" %b " % word
             length = toxic.length(window)
             saving = ordinary.length(window) - length
             return min(max(length - empty, 0), 15) << 4 | min(max(saving, 0), 15)
