@@ -5,41 +5,30 @@ A sequence of tokens is a word's byte-pair encoding exactly if every two neighbo
 encoder takes the longest token that matches, falls back on shorter ones until one is compatible
 with the token before, and steps back if none is. Only one compatible sequence leads to each
 place in a word, so no place is entered twice and the time is linear in the word's length.
-
-The ``tokenizers`` library only normalizes text and cuts it into words, as the file prescribes.
 """
 
 import json
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.corpus import text_or_empty, with_fields
+from txnrisk.llm.pretokenize import to_symbols, token_bytes, word_cutter
 from txnrisk.llm.workers import BuildsTablesLazily, Memo, per_value
 
-# Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
 # A word's last symbol differs from the same symbol elsewhere by this shift.
 _WORD_END = 0x1000
-# No word reaches across a space that follows a non-space, so text is encoded chunk by chunk.
-_CHUNK_BREAK = re.compile(r" (?<=\S )")
-_MEMO_ENTRIES = 340_000
-
-
-def token_bytes(token: str) -> bytes:
-    """The bytes that a token of a byte-level vocabulary stands for."""
-    return token.translate(_UNPRINTABLE_BYTES).encode("latin-1")
+_WORDS_REMEMBERED = 690_000
+_PAIRS_REMEMBERED = 340_000
 
 
 def _ended(word: str) -> str:
@@ -65,7 +54,7 @@ class WordEncoder:
                 self._rank[token], self._parts[token], self._merge_rank[pair] = rank, pair, rank
 
         # The whole table of pairs would have billions of cells, so it is filled as they are met.
-        self._compatible = Memo(self._stay_apart, _MEMO_ENTRIES // 2)
+        self._compatible = Memo(self._stay_apart, _PAIRS_REMEMBERED)
         self._length = {token: len(name) for token, name in spelling.items()}
         self._matcher = ahocorasick.Automaton()
         self._shorter: dict[int, int | None] = {}
@@ -119,7 +108,7 @@ class WordEncoder:
 
 
 class BytePairCodec(BuildsTablesLazily):
-    """The tokenizer of a ``tokenizer.json`` with a byte-level BPE model and words parted at spaces.
+    """The tokenizer of a ``tokenizer.json`` with a byte-level BPE model.
 
     Special tokens in a text are recognized, none are added, and any truncation or padding in the
     file is ignored. The file is read here and travels with the codec, so executors do not need it.
@@ -146,19 +135,13 @@ class BytePairCodec(BuildsTablesLazily):
         model = json.loads(self._definition)["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         encoder = WordEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        return Memo(lambda word: array("i", encoder.encode(word)).tobytes(), _MEMO_ENTRIES)
+        return Memo(
+            lambda word: array("i", encoder.encode(to_symbols(word))).tobytes(), _WORDS_REMEMBERED
+        )
 
     @cached_property
-    def _later_chunks(self) -> Memo:
-        return Memo(lambda chunk: self._encode_chunk(f" {chunk}"), _MEMO_ENTRIES)
-
-    @cached_property
-    def _front_end(self) -> tuple:
-        """The functions that normalize a text and that cut it into words."""
-        empty = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        library = tokenizers.Tokenizer.from_str(json.dumps(json.loads(self._definition) | empty))
-        normalize = str if library.normalizer is None else library.normalizer.normalize_str
-        return normalize, library.pre_tokenizer.pre_tokenize_str
+    def _cut(self) -> Callable[[str], list[str]]:
+        return word_cutter(json.loads(self._definition))
 
     @cached_property
     def _special_pattern(self) -> re.Pattern:
@@ -179,18 +162,12 @@ class BytePairCodec(BuildsTablesLazily):
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(in_order))]
         return pa.Array.from_buffers(pa.large_binary(), len(in_order), buffers)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        normalize, cut = self._front_end
-        return b"".join([self._words[word] for word, _ in cut(normalize(chunk))])
-
     def _packed_ids(self, text: str) -> Iterator[bytes]:
         for place, part in enumerate(self._special_pattern.split(text)):
             if place % 2:
                 yield array("i", [self._specials[part]]).tobytes()
             else:
-                first, *later = _CHUNK_BREAK.split(part)
-                yield self._encode_chunk(first)
-                yield b"".join(map(self._later_chunks.__getitem__, later))
+                yield b"".join(map(self._words.__getitem__, self._cut(part)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""

@@ -5,7 +5,6 @@ then numbered within their length, and that number tells each its sequence and i
 """
 
 import json
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cached_property
@@ -17,9 +16,9 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.bpe import token_bytes
 from txnrisk.llm.corpus import text_or_empty
 from txnrisk.llm.packing_plan import N_GROUPS, Layout, plan_layouts
+from txnrisk.llm.pretokenize import BYTE_LEVEL_WORD, is_undisputed, token_bytes
 from txnrisk.llm.workers import BuildsTablesLazily, per_value
 from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.lookup import join_lookup
@@ -30,10 +29,6 @@ CAPACITY = 1024
 
 _PIECES = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 _SLOT = ("first_offset", "first_rank", "first_sequence", "per_sequence")
-# How a byte-level pre-tokenizer cuts text into words.
-_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Characters other than Latin, Greek, Cyrillic, common punctuation, kana, Han and Hangul.
-_RARE = re.compile(r"[^\x00-ԯḀ-⁯　-ヿ一-龥가-힣]")
 _LONG_RUN = 500
 
 
@@ -68,7 +63,7 @@ class _Cutter(BuildsTablesLazily):
             return None
         return tiktoken.Encoding(
             "pieces",
-            pat_str=_WORD,
+            pat_str=BYTE_LEVEL_WORD,
             mergeable_ranks={token_bytes(name): rank for name, rank in model["vocab"].items()},
             special_tokens={added["content"]: added["id"] for added in settings["added_tokens"]},
         )
@@ -77,7 +72,7 @@ class _Cutter(BuildsTablesLazily):
         starts = range(0, len(text) - _LONG_RUN, _LONG_RUN)
         if (
             self._ranks is None
-            or _RARE.search(text)
+            or not is_undisputed(text)
             or any(special in text for special in self._ranks.special_tokens_set)
             or any(len(text[start : start + _LONG_RUN].split(None, 1)) < 2 for start in starts)
         ):
