@@ -61,7 +61,7 @@ def documents(texts, **columns):
         "source": ["site"] * len(texts),
         "n_chars": [None if text is None else len(text) for text in texts],
     }
-    return pa.table({name: list(values) for name, values in (defaults | columns).items()}, DOCUMENTS)
+    return pa.table({name: list(cells) for name, cells in (defaults | columns).items()}, DOCUMENTS)
 
 
 def frame(spark, texts, **columns):

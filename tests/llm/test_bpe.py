@@ -11,7 +11,8 @@ from txnrisk.llm.bpe import BytePairCodec, WordEncoder, decode_ids, encode_texts
 from txnrisk.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_round_trip, tokenizer_file
 
 FRAGMENTS = [" ", "  ", "\n", "\xa0", "\x1c", "'s", "'LL", "<|endoftext|>", "</w>", "́", "aaa"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4) | st.text("theran.0Σ")).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.text(max_size=4) | st.text("theran.0Σ")
+TEXTS = st.lists(PARTS).map("".join)
 
 
 @functools.cache
@@ -41,7 +42,8 @@ def test_the_longest_match_gives_way_to_earlier_merges():
 def test_the_report_matches_the_library(spark, tmp_path):
     texts = [*ODD_TEXTS, "a<|startoftext|> B", *(prose(seed, 200, "south") for seed in range(9))]
     _, library = both_tokenizers(WORD_TOKENIZER)
-    for text, row in zip(texts, by_id(token_round_trip(spark, stored(tmp_path, texts))), strict=True):
+    rows = by_id(token_round_trip(spark, stored(tmp_path, texts)))
+    for text, row in zip(texts, rows, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         assert row[1:] == (len(ids), sha256(" ".join(map(str, ids))), sha256(decoded))

@@ -59,7 +59,8 @@ def test_lanes_wrap_around_and_survive_as_text(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     texts = ["\n".join(map(str, range(first, first + 40))) for first in (0, 10, 20, 40)]
-    near = frame(spark, texts).withColumn("near", likeness(of(texts[0]), fingerprint(F.col("text"))))
+    to_first = likeness(of(texts[0]), fingerprint(F.col("text")))
+    near = frame(spark, texts).withColumn("near", to_first)
     assert [row.near for row in by_id(near)] == pytest.approx([1, 0.75, 0.5, 0], abs=0.2)
     assert evaluate(spark, likeness(of(""), of("\n")), likeness(of(""), of("a"))) == (1, 0)
 

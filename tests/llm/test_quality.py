@@ -28,7 +28,8 @@ def test_measures_match_plain_counting(spark, tmp_path):
     rng = random.Random(0)
     parts = ["a ", "é ", "#\n", "\r\n", "b\xa0| "]
     texts = [*ODD_TEXTS, prose(1), *("".join(rng.choices(parts, k=n)) for n in range(120))]
-    for text, row in zip(texts, by_id(quality_verdicts(spark, stored(tmp_path, texts))), strict=True):
+    rows = by_id(quality_verdicts(spark, stored(tmp_path, texts)))
+    for text, row in zip(texts, rows, strict=True):
         assert row[1:7] == plain_measures(text or "")
         assert not (row.base_failed and row.kept)
 

@@ -19,7 +19,8 @@ FRAGMENTS = [
     *("AKIA", "QWERTYUI", "0123456789ab", HEX_KEY, "😀", "é", "\n", "token="),
 ]
 RULES = {
-    "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+    "([A-Za-z0-9+/_.=-]+)",
     "access": "AKIA[A-Z0-9]+",
     "hex": "[0-9a-f]+",
 }
@@ -62,8 +63,8 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
     rows = by_id(frame(spark, texts).withColumn("peak", peak_entropy(F.col("text"), characters)))
     for row in rows:
         parts = (row.text[at : at + window] for at in range(len(row.text) - window + 1))
-        expected = max((entropy(part) for part in parts if set(part) <= set(alphabet)), default=None)
-        assert row.peak == pytest.approx(expected)
+        entropies = [entropy(part) for part in parts if set(part) <= set(alphabet)]
+        assert row.peak == pytest.approx(max(entropies, default=None))
 
 
 def test_random_keys_are_found_and_look_alikes_are_not(spark):

@@ -46,13 +46,16 @@ def test_components_match_comparing_all_pairs(spark, tmp_path):
     texts = [*ODD_TEXTS, "One two", "one\tTWO", "É", "é", *near]
     prints = list(map(plain_fingerprint, texts))
     pairs = itertools.combinations(range(len(texts)), 2)
-    least = least_connected(range(len(texts)), [p for p in pairs if is_near(*(prints[i] for i in p))])
+    links = [(a, b) for a, b in pairs if is_near(prints[a], prints[b])]
+    least = least_connected(range(len(texts)), links)
     rows = by_id(near_duplicates(spark, stored(tmp_path, texts)))
     assert list(map(tuple, rows)) == [(i, f"{prints[i]:016x}", least[i]) for i in least]
     assert len(set(least.values())) < len(set(prints))
 
 
-@pytest.mark.parametrize(("n_clusters", "shard_size"), [(30, 400), (90, 100)], ids=["tree", "forest"])
+@pytest.mark.parametrize(
+    ("n_clusters", "shard_size"), [(30, 400), (90, 100)], ids=["tree", "forest"]
+)
 def test_the_search_finds_exactly_the_near_pairs(spark, monkeypatch, n_clusters, shard_size):
     monkeypatch.setattr(vantage, "_VISITORS_PER_RESIDENT", 0.25)
     points = clustered_points(n_clusters, 30)

@@ -27,9 +27,8 @@ def mixed(seeds):
 def model(spark):
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
     odd = [(None, 1), (1, None), (2, 7), (0, 1), (9999, 1)]
-    return fit_toxicity(
-        frame(spark, mixed(range(400))), spark.createDataFrame(labels + odd, "doc_id long, toxic int")
-    )
+    table = spark.createDataFrame(labels + odd, "doc_id long, toxic int")
+    return fit_toxicity(frame(spark, mixed(range(400))), table)
 
 
 def test_unseen_texts_are_told_apart(spark, model):

@@ -1,7 +1,7 @@
 """Each text operator applied to a folder's whole ``documents`` table, as ``f(spark, data_dir)``.
 
 The reports give digests in place of long texts and id lists, so that two runs are cheap to
-compare. Tokenizer files are looked up in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+compare. Tokenizer files are looked up in ``$TOKENIZER_DIR``; the operators take any path.
 """
 
 import os
@@ -79,11 +79,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_round_trip(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
-) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    path = tokenizer_file(WORD_TOKENIZER)
     return encode_texts(read_documents(spark, data_dir), path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -136,11 +134,9 @@ def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
-) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1,024 tokens."""
-    return placed_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return placed_pieces(read_documents(spark, data_dir))
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
