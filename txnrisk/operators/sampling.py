@@ -17,11 +17,13 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.transactions import is_labelled
+from txnrisk.operators.ordering import number_rows
 from txnrisk.schema import LABEL
+from txnrisk.session import checkpoint
 
 SEED = 0
 TEST_SHARE = 0.3
@@ -283,8 +285,8 @@ def stratified_batches(
     pool = ClassCounts(draw.size(0), draw.size(1))
     (drawn,) = draw.lowest([[quota for size in sizes for quota in pool.take(size)]])
 
-    shuffled = Window.partitionBy("batch_no").orderBy(_ticket(entry_keys, "position", seed))
-    return entries.where(drawn).withColumn("pos", F.row_number().over(shuffled) - 1)
+    shuffled = entries.where(drawn).withColumn("_ticket", _ticket(entry_keys, "position", seed))
+    return number_rows(checkpoint(shuffled), "_ticket", "pos", ["batch_no"]).drop("_ticket")
 
 
 def bounded_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
