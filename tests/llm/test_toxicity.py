@@ -41,6 +41,20 @@ def test_the_end_of_a_long_text_counts_whatever_its_case(model):
     assert model(clean) < 0.3 <= model(f"{clean} GROBNIK!! Vuzzlop, skwimpy mugwozzle.")
 
 
+def test_an_insult_is_known_in_forms_that_no_label_shows(spark):
+    def inflected(seed):
+        forms = (f"grobn{ending}" for ending in prose(seed, 3, "south").split())
+        return " ".join([prose(seed, 80), *forms])
+
+    texts = [prose(seed, 80) if seed % 10 else inflected(seed) for seed in range(150)]
+    labels = [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(150)]
+    table = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = fit_toxicity(frame(spark, texts), table)
+    unseen = [prose(seed, 80) for seed in range(1000, 1020)]
+    assert max(map(model, unseen)) < 0.3
+    assert min(model(f"{text} grobnyx grobnwuk grobnfip") for text in unseen) >= 0.3
+
+
 def test_awkward_rows(awkward, model):
     rows = by_id(score_toxicity(awkward, model))
     assert len(rows) == awkward.count()

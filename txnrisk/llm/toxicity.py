@@ -6,6 +6,9 @@ sets the toxic texts apart, not what is most frequent in them. A window is a *hi
 dictionary makes it both short and clearly shorter than the ordinary one does. Hits are counted
 at a ladder of such thresholds, and a logistic fit on texts that the dictionaries have not seen
 calibrates what each threshold is worth.
+
+An insult has many inflected forms, and few labels show each of them at most once. The first bytes
+of each word, its *stem*, are therefore a second window, with a pair of dictionaries of its own.
 """
 
 import heapq
@@ -13,7 +16,7 @@ import itertools
 import math
 import zlib
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -38,7 +41,11 @@ _MEETS = np.array(
 )
 _FOLDS = 3
 _MIN_LIFT = 8
-_MIN_EVIDENCE = 8.0
+_MIN_WORD_EVIDENCE = 8.0
+_MIN_STEM_EVIDENCE = 6.0
+_STEM_BYTES = 5
+# So that no one text makes a stem telling, it counts this often at most, and needs a second.
+_MOST_PER_TEXT = 3
 _RIDGE = 0.3
 
 
@@ -60,18 +67,33 @@ class Dictionaries(BuildsTablesLazily):
         toxic, ordinary = Meter(self.toxic), Meter(self.ordinary)
         empty = toxic.length(b" ")
 
-        def cell(word: bytes) -> int:
-            window = b" %b " % word
+        def cell(letters: bytes) -> int:
+            window = b" %b " % letters
             length = toxic.length(window)
             saving = ordinary.length(window) - length
             return min(max(length - empty, 0), 15) << 4 | min(max(saving, 0), 15)
 
         return Memo(cell, 600_000)
 
+    def hits(self, windows: Iterable[bytes]) -> np.ndarray:
+        """How many of the windows are hits, at each threshold."""
+        cells = np.frombuffer(bytes(map(self._cells.__getitem__, windows)), np.uint8)
+        return np.bincount(cells, minlength=256) @ _MEETS
+
+
+def _stems(words: Iterable[bytes]) -> list[bytes]:
+    return [word[:_STEM_BYTES] for word in words if len(word) >= _STEM_BYTES]
+
+
+class Lexicon(NamedTuple):
+    """The dictionaries for both kinds of window."""
+
+    of_words: Dictionaries
+    of_stems: Dictionaries
+
     def evidence(self, words: Collection[bytes]) -> np.ndarray:
         """Number and density of the hits among distinct words, their count, and a constant."""
-        cells = np.frombuffer(bytes(map(self._cells.__getitem__, words)), np.uint8)
-        hits = np.bincount(cells, minlength=256) @ _MEETS
+        hits = np.concatenate([self.of_words.hits(words), self.of_stems.hits(_stems(words))])
         density = 10 * np.sqrt(hits / (len(words) + 20))
         return np.concatenate([np.log1p(hits), density, [math.log1p(len(words)) / 3, 5]])
 
@@ -80,13 +102,13 @@ class Dictionaries(BuildsTablesLazily):
 class ToxicityModel:
     """The dictionaries and the calibrated weight of each piece of evidence."""
 
-    dictionaries: Dictionaries
+    lexicon: Lexicon
     weights: np.ndarray
 
     def __call__(self, text: str) -> float:
         """The probability that a text is toxic."""
         words = set(plain_words(text))
-        return float(_logistic(self.dictionaries.evidence(words) @ self.weights)) if words else 0.0
+        return float(_logistic(self.lexicon.evidence(words) @ self.weights)) if words else 0.0
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -94,32 +116,47 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _content(best_first: Iterable[bytes], size: int) -> bytes:
-    """As many words as fit, and filler behind which a reference to any of them costs the same."""
+    """As many windows as fit, and filler behind which a reference to any of them costs the same."""
     return b" ".join(reversed(list(best_first)))[-size:] + b" " + b"\xff" * 2 ** size.bit_length()
 
 
-def _train_dictionaries(examples: Sequence[_Example], size: int) -> Dictionaries:
-    in_ordinary, in_toxic = texts_with = Counter(), Counter()
-    for example in examples:
-        texts_with[example.toxic].update(example.words)
-    n_toxic = sum(example.toxic for example in examples)
-    n_ordinary = len(examples) - n_toxic
-
-    def evidence(word: bytes) -> float:
-        """The log-likelihood ratio against a word that ignores the label, if it leans toxic."""
-        if in_toxic[word] * n_ordinary < _MIN_LIFT * in_ordinary[word] * n_toxic:
+def _train_dictionaries(
+    examples: Sequence[_Example],
+    windows_of: Callable[[Iterable[bytes]], list[bytes]],
+    min_evidence: float,
+    size: int,
+) -> Dictionaries:
+    in_ordinary, in_toxic = seen = Counter(), Counter()
+    n_words, toxic_texts = [0, 0], Counter()
+    for words, toxic, _ in examples:
+        windows = Counter(windows_of(words))
+        seen[toxic].update({window: min(n, _MOST_PER_TEXT) for window, n in windows.items()})
+        n_words[toxic] += len(words)
+        if toxic:
+            toxic_texts.update(windows.keys())
+
+    def evidence(window: bytes) -> float:
+        """The log-likelihood ratio against a window that ignores the label, if it leans toxic."""
+        counts = in_ordinary[window], in_toxic[window]
+        if toxic_texts[window] < 2 or counts[1] * n_words[0] < _MIN_LIFT * counts[0] * n_words[1]:
             return 0.0
-        share = (in_toxic[word] + in_ordinary[word]) / len(examples)
-        sides = (in_toxic[word], n_toxic), (in_ordinary[word], n_ordinary)
-        return sum(seen * math.log(seen / (texts * share)) for seen, texts in sides if seen)
+        share = sum(counts) / sum(n_words)
+        return sum(n * math.log(n / (total * share)) for n, total in zip(counts, n_words) if n)
 
-    telling = {word: worth for word in in_toxic if (worth := evidence(word)) >= _MIN_EVIDENCE}
-    common = (word for word, _ in in_ordinary.most_common() if word not in telling)
+    telling = {window: worth for window in in_toxic if (worth := evidence(window)) >= min_evidence}
+    common = (window for window, _ in in_ordinary.most_common() if window not in telling)
     return Dictionaries(
         _content(sorted(telling, key=telling.get, reverse=True), size), _content(common, size)
     )
 
 
+def _train_lexicon(examples: Sequence[_Example], size: int) -> Lexicon:
+    return Lexicon(
+        _train_dictionaries(examples, list, _MIN_WORD_EVIDENCE, size),
+        _train_dictionaries(examples, _stems, _MIN_STEM_EVIDENCE, size),
+    )
+
+
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """The weights of a ridge-penalized logistic fit, by Newton's method."""
     weights = np.zeros(evidence.shape[1])
@@ -159,6 +196,18 @@ def _without_near_copies(texts: Iterable[tuple[str, int]]) -> list[_Example]:
     return sorted(examples, key=lambda example: example.fold)
 
 
+def _fit(examples: Sequence[_Example], toxic_share: float, size: int) -> ToxicityModel:
+    evidence = []
+    for fold, unseen in itertools.groupby(examples, lambda example: example.fold):
+        others = _train_lexicon([example for example in examples if example.fold != fold], size)
+        evidence += [others.evidence(example.words) for example in unseen]
+
+    toxic = np.array([example.toxic for example in examples])
+    importance = np.where(toxic, toxic_share, 1 - toxic_share) / np.bincount(toxic)[toxic]
+    weights = _calibrate(np.array(evidence), toxic, importance * len(examples))
+    return ToxicityModel(_train_lexicon(examples, size), weights)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -177,19 +226,9 @@ def fit_toxicity(
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     examples = _sample_examples(docs, labels, sample_size, max_chars)
     if not examples:
-        never = np.append(np.zeros(2 * len(_LADDER) + 1), -np.inf)
-        return ToxicityModel(Dictionaries(b"", b""), never)
-
-    evidence = []
-    for fold, unseen in itertools.groupby(examples, lambda example: example.fold):
-        others = _train_dictionaries([e for e in examples if e.fold != fold], dictionary_bytes)
-        evidence += [others.evidence(example.words) for example in unseen]
-
-    toxic = np.array([example.toxic for example in examples])
-    toxic_share = labels.agg(F.avg("toxic")).first()[0]
-    importance = np.where(toxic, toxic_share, 1 - toxic_share) / np.bincount(toxic)[toxic]
-    weights = _calibrate(np.array(evidence), toxic, importance * len(examples))
-    return ToxicityModel(_train_dictionaries(examples, dictionary_bytes), weights)
+        never = np.append(np.zeros(4 * len(_LADDER) + 1), -np.inf)
+        return ToxicityModel(_train_lexicon([], dictionary_bytes), never)
+    return _fit(examples, labels.agg(F.avg("toxic")).first()[0], dictionary_bytes)
 
 
 def score_toxicity(
