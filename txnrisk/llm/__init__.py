@@ -9,6 +9,7 @@ operator says otherwise, these rules hold for all of them:
   column is replaced by it.
 * A null text counts as empty, and a null ``doc_id`` is an id like any other.
 * Texts are processed whole, whatever their length.
+* Bytes that are not UTF-8, as crawled pages often have, are read as U+FFFD.
 
 Nothing else in the library depends on this package.
 """

@@ -19,8 +19,8 @@ def occupy_cores(docs: DataFrame) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The text, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The text, with null as empty and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def is_held_out() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import bind
+from txnrisk.llm.corpus import text_or_empty
 
 LANES = 128
 PARAGRAPH_BREAK = "\n"
@@ -100,4 +101,4 @@ def with_fingerprints(docs: DataFrame, paragraph_break: str = PARAGRAPH_BREAK) -
 
     A null text counts as empty, repeated rows get the same, and an empty table stays empty.
     """
-    return docs.withColumn("fingerprint", fingerprint(F.col("text"), paragraph_break))
+    return docs.withColumn("fingerprint", fingerprint(text_or_empty(), paragraph_break))
