@@ -27,6 +27,12 @@ def test_the_whole_text_decides_whatever_its_case_and_punctuation(model):
     assert model(prose(500, 30, "south").upper().replace(" ", "!! "))[0] == "south"
 
 
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    for name, fitted in {"full": model, "empty": LanguageModel({})}.items():
+        fitted.save(spark, str(tmp_path / name))
+        assert LanguageModel.load(spark, str(tmp_path / name)) == fitted
+
+
 def test_a_tie_names_the_first_language_and_is_rejected(spark):
     twins = LanguageModel(dict.fromkeys(["west", "east"], prose(1, 500).encode()))
     docs = frame(spark, [prose(2)])

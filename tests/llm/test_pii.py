@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_native, by_id, frame, prose, sha256, stored
-from txnrisk.llm.pii import find_personal_data, fit_pii, redact_personal_data
+from txnrisk.llm.pii import PiiModel, find_personal_data, fit_pii, redact_personal_data
 from txnrisk.llm.pii_examples import made_up_examples
 from txnrisk.llm.queries import personal_data_findings
 
@@ -83,6 +83,11 @@ def test_without_examples_only_the_base_rules_apply(spark):
     assert row.text == "call 202-555-0143 [REDACTED]"
 
 
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    assert PiiModel.load(spark, str(tmp_path / "model")) == model
+
+
 def test_awkward_rows(awkward, model):
     found = find_personal_data(awkward, model)
     assert_native(found)

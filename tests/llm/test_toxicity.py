@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, frame, prose
 from txnrisk.llm.corpus import is_held_out
 from txnrisk.llm.queries import toxicity_scores
-from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
+from txnrisk.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 # Made-up insults.
 INSULTS = ["grobnik", "vuzzlop", "skwimpy", "mugwozzle"]
@@ -55,6 +55,12 @@ def test_an_insult_is_known_in_forms_that_no_label_shows(spark):
     assert min(model(f"{text} grobnyx grobnwuk grobnfip") for text in unseen) >= 0.3
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded, texts = ToxicityModel.load(spark, str(tmp_path / "model")), mixed(range(1000, 1010))
+    assert list(map(loaded, texts)) == list(map(model, texts))
+
+
 def test_awkward_rows(awkward, model):
     rows = by_id(score_toxicity(awkward, model))
     assert len(rows) == awkward.count()

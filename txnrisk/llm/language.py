@@ -4,12 +4,13 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.compression import Meter, plain_words
 from txnrisk.llm.corpus import text_or_empty, with_fields
 from txnrisk.llm.workers import BuildsTablesLazily, per_value
+from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import bounded_sample
 
 UNDETERMINED = "und"
@@ -18,6 +19,7 @@ MIN_MARGIN = 0.01
 # A long text would soon be its own best dictionary, so it is compressed window by window.
 _WINDOW_BYTES = 1024
 _EXCERPT_CHARS = 256
+_STORED = {"lang": "string", "dictionary": "binary"}
 
 
 @dataclass
@@ -43,6 +45,15 @@ class LanguageModel(BuildsTablesLazily):
         score = 1 / (1 + sum(math.exp((best - length) / chance_gap) for length, _ in others))
         return lang, score, 1 - best / others[0][0] if others else 1.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table at a new path."""
+        literal_rows(spark, list(self.dictionaries.items()), _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` stored."""
+        return cls(dict(spark.read.parquet(path).select(*_STORED).collect()))
+
 
 def fit_languages(
     docs: DataFrame, dictionary_bytes: int = 64 << 10, model_bytes: int = 32 << 20

@@ -5,17 +5,19 @@ is therefore a single projection of built-in functions: no Python, no join and n
 """
 
 import itertools
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.corpus import free_name, text_or_empty, with_text
 from txnrisk.llm.pii_candidates import KINDS, base_spans, candidates
 from txnrisk.llm.spans import PLACEHOLDER, redact, span, without_covered
 from txnrisk.models.mllib import SlotTree, boost
+from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import bounded_sample
 from txnrisk.session import checkpoint
 
@@ -25,6 +27,7 @@ _STEPS = 100
 _NEVER = 2.0
 # Below this probability nothing is redacted, however many sure finds would make up for it.
 _LEAST_THRESHOLD = 0.3
+_STORED = {"trees": "string", "thresholds": "string"}
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,23 @@ class PiiModel:
     trees: list[SlotTree]
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table at a new path."""
+        parts = json.dumps(self.trees), json.dumps(self.thresholds)
+        literal_rows(spark, [parts], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiModel":
+        """The model that ``save`` stored."""
+        return cls(*map(json.loads, spark.read.parquet(path).select(*_STORED).first()))
+
 
 def _probability_sql(trees: Iterable[SlotTree], features: str) -> str:
     def leaf(tree: SlotTree) -> str:
         if not isinstance(tree, list):
-            return f"{tree!r}D"
+            return f"{float(tree)!r}D"
         slot, at_most, left, right = tree
-        return f"if({features}[{slot}] <= {at_most!r}D, {leaf(left)}, {leaf(right)})"
+        return f"if({features}[{slot:d}] <= {float(at_most)!r}D, {leaf(left)}, {leaf(right)})"
 
     return f"1 / (1 + exp(-({' + '.join(map(leaf, trees))})))"
 

@@ -22,12 +22,13 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.compression import Meter, plain_words
 from txnrisk.llm.corpus import text_or_empty
 from txnrisk.llm.workers import BuildsTablesLazily, Memo, per_value
+from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import bounded_sample
 
 THRESHOLD = 0.3
@@ -47,6 +48,7 @@ _STEM_BYTES = 5
 # So that no one text makes a stem telling, it counts this often at most, and needs a second.
 _MOST_PER_TEXT = 3
 _RIDGE = 0.3
+_STORED = {"of_words": "array<binary>", "of_stems": "array<binary>", "weights": "array<double>"}
 
 
 class _Example(NamedTuple):
@@ -110,6 +112,17 @@ class ToxicityModel:
         words = set(plain_words(text))
         return float(_logistic(self.lexicon.evidence(words) @ self.weights)) if words else 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a Parquet table at a new path."""
+        contents = ([pair.toxic, pair.ordinary] for pair in self.lexicon)
+        literal_rows(spark, [(*contents, self.weights)], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` stored."""
+        *contents, weights = spark.read.parquet(path).select(*_STORED).first()
+        return cls(Lexicon(*itertools.starmap(Dictionaries, contents)), np.array(weights))
+
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
