@@ -28,7 +28,8 @@ from txnrisk.models.recipes import predict
 from txnrisk.operators.profiling import QUARTILES
 from txnrisk.plans.lifecycle import run_lifecycle
 from txnrisk.queries.streams import stream_profile
-from txnrisk.schema import EXTRACT, MESSAGE, NUMBERED_TRANSACTION
+from txnrisk.schema import EXTRACT, MESSAGE, NUMBERED_TRANSACTION, REQUEST
+from txnrisk.sources.registry import TREE_NODE, VERSION
 from txnrisk.sources.tables import KeyedTable, Table
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from txnrisk.streaming import monitors
@@ -174,6 +175,24 @@ def test_the_service_follows_promotions_and_answers_each_request_once(spark, wor
     assert service.rejects.read().drop("micro_batch").collect() == [(1, "absent_field", "{}")]
 
 
+def test_scoring_as_received_reads_only_the_versions_of_its_period(spark, workspace):
+    registry, days = workspace.registry, range(1, 21)
+    registry.restore(
+        frame(spark, [(day, None, NOON + timedelta(days=day), 1, 1) for day in days], VERSION),
+        frame(spark, [(day, 0, 1, "leaf", 0.0, True) for day in days], TREE_NODE),
+    )
+    times = [None, *(NOON + timedelta(days=day) for day in (5.5, 7))]
+    period = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in times[1:])
+    assert [row.version for row in registry.between(*period)] == [5, 6, 7]
+
+    body = request_body(transaction(1))
+    service = ScoringService(spark, registry, workspace.path("serving"), as_received=True)
+    service.answer(frame(spark, [(n, time, body) for n, time in enumerate(times)], REQUEST), 0)
+    service.answer(frame(spark, [(3, None, body)], REQUEST), 1)
+    answers = service.answers.read().select("request_id", "version").collect()
+    assert sorted(answers) == [(0, None), (1, 5), (2, 7), (3, None)]
+
+
 def test_a_monitor_updates_old_windows_and_counts_nothing_twice(sender, tmp_path, monkeypatch):
     def drained():
         summary = monitors.arrivals(sender.topic.stream())

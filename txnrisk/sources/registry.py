@@ -5,7 +5,7 @@ model and archives another in a single step, and there is never more or less tha
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.models.recipes import model_from_trees
@@ -55,8 +55,15 @@ class ModelRegistry:
         """All versions, lowest first."""
         return sorted(self.versions.read().collect(), key=lambda row: row.version)
 
+    def between(self, first: Column, last: Column) -> list[Row]:
+        """The version in service at the time ``first``, then the higher ones made by ``last``."""
+        made = self.versions.read().where(F.col("created_at") <= last)
+        at_first = made.where(F.col("created_at") <= first).agg(F.max("version")).scalar()
+        since = made.where(F.col("version") >= F.coalesce(at_first, "version"))
+        return sorted(since.collect(), key=lambda row: row.version)
+
     def load(self, version: Row) -> PipelineModel:
-        """The model of a row that ``current`` or ``history`` returned."""
+        """The model of a row that ``current``, ``history`` or ``between`` returned."""
         if version.run_id is not None:
             return PipelineModel.load(self._pipeline_path(version.run_id))
         return model_from_trees(trees_from_nodes(self._nodes(version)))

@@ -56,11 +56,16 @@ def _terms(history: Sequence[Row]) -> list[_Term]:
     return terms[::-1]
 
 
-def _received_before(time: datetime | None) -> Column:
+def _local_time(time: datetime) -> Column:
     """The time goes through text, as a Python datetime would be taken for a zoned one."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def _received_before(time: datetime | None) -> Column:
+    """A request without a time counts as older than everything."""
     if time is None:
         return F.lit(True)
-    return F.col("received_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.col("received_at").isNull() | (F.col("received_at") < _local_time(time))
 
 
 class ScoringService:
@@ -68,7 +73,8 @@ class ScoringService:
 
     A request is scored by the version that is current when its micro-batch runs. With
     ``as_received`` it is the one that was current at its ``received_at`` instead, which makes
-    the answers independent of any delay; a request older than every version gets no score.
+    the answers independent of any delay; a request older than every version, or without a time,
+    gets no score.
     """
 
     def __init__(
@@ -105,13 +111,12 @@ class ScoringService:
             yield self._scored_by(self._registry.current(), requests)
             return
 
-        terms = _terms(self._registry.history())
+        period = requests.agg(F.min("received_at"), F.max("received_at")).first()
+        terms = _terms(self._registry.between(*map(_local_time, period))) if all(period) else []
         yield requests.where(_received_before(terms[0].start if terms else None))
-        first, last = requests.agg(F.min("received_at"), F.max("received_at")).first()
         for version, start, end in terms:
-            if first is not None and start <= last and (end is None or first < end):
-                in_term = ~_received_before(start) & _received_before(end)
-                yield self._scored_by(version, requests.where(in_term))
+            in_term = ~_received_before(start) & _received_before(end)
+            yield self._scored_by(version, requests.where(in_term))
 
     def _scored_by(self, version: Row, requests: DataFrame) -> DataFrame:
         return predict(self._load(version), requests).withColumns(
