@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, stored, words_of
-from txnrisk.llm.quality import BetaPrior, judge_quality
+from txnrisk.llm.quality import BetaPrior, drop_low_quality, judge_quality
 from txnrisk.llm.queries import quality_verdicts
 from txnrisk.operators.frames import literal_rows
 
@@ -60,3 +60,18 @@ def test_awkward_rows(awkward):
     assert (rows[0].n_words, rows[0].failed_rules, rows[0].kept) == (0, ["too_short"], False)
     assert [(row.doc_id, row.host) for row in rows if row.kept] == [(None, None)]
     assert judge_quality(awkward.limit(0)).collect() == []
+
+
+def test_dropping_keeps_all_columns_and_judges_rows_of_one_id_apart(awkward):
+    kept = drop_low_quality(awkward, max_failure_rate=1)
+    assert kept.dtypes == awkward.dtypes
+    assert sorted(row.text for row in kept.collect()) == sorted(map(prose, [1, 1, 2, 3, 4]))
+    assert [row.text for row in drop_low_quality(awkward).collect()] == [prose(4)]
+    assert drop_low_quality(awkward.limit(0)).collect() == []
+
+
+def test_a_good_text_goes_only_where_it_comes_from_a_bad_host(spark):
+    texts = [*["junk"] * 30, *map(prose, range(30)), *[prose(99)] * 3]
+    sources = [*["spam"] * 30, *["news"] * 30, "spam", "news", None]
+    kept = drop_low_quality(frame(spark, texts, doc_id=[*range(60), 99, 99, 99], source=sources))
+    assert dict(kept.groupBy("source").count().collect()) == {"news": 31, None: 1}

@@ -81,8 +81,9 @@ def _near_duplicates(docs: DataFrame, options: Options) -> DataFrame:
 
 
 def _quality(docs: DataFrame, options: Options) -> DataFrame:
-    """List each document's quality measures, and the verdicts on it and on its host."""
-    return quality.judge_quality(docs, options.origin, max_failure_rate=options.max_failure_rate)
+    """List the verdicts on each document and its host, or drop the documents that fail."""
+    apply = quality.drop_low_quality if options.drop else quality.judge_quality
+    return apply(docs, options.origin, max_failure_rate=options.max_failure_rate)
 
 
 def _fingerprints(docs: DataFrame, options: Options) -> DataFrame:
@@ -151,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("secrets", _secrets, "redact", "allow")
     add("shared-lines", _shared_lines, "min-documents", "keep-first")
     add("near-duplicates", _near_duplicates, "shingle-words", "max-distance", "drop")
-    add("quality", _quality, "origin", "max-failure-rate")
+    add("quality", _quality, "origin", "max-failure-rate", "drop")
     add("fingerprints", _fingerprints, "paragraph-break")
     add("encode", _encode, "tokenizer")
     add("decode", _decode, "tokenizer")

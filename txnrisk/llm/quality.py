@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.corpus import text_or_empty
+from txnrisk.llm.corpus import free_name, row_key, text_or_empty
 from txnrisk.llm.workers import per_value
-from txnrisk.operators.lookup import join_lookup
+from txnrisk.operators.lookup import broadcast_if_small, join_lookup
 from txnrisk.session import checkpoint
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -149,3 +149,21 @@ def judge_quality(
     verdicts = host_verdicts(checked, max_failure_rate).drop("n_documents", "n_failed")
     judged = join_lookup(checked, verdicts, ["host"], "left").fillna({"host_kept": True})
     return judged.withColumn("kept", F.col("host_kept") & (F.size("failed_rules") == 0))
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    origin: str = "source",
+    further_rules: Mapping[str, str] = FURTHER_RULES,
+    max_failure_rate: float = MAX_HOST_FAILURE_RATE,
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns as they were.
+
+    Rows that share an id, null included, are judged apart unless text and origin are equal too.
+    """
+    source, name = F.col(origin).alias("origin"), free_name(docs, "failed")
+    key = F.struct(row_key().alias("row"), source)
+    keyed = docs.select(key.alias("doc_id"), "text", source)
+    judged = judge_quality(keyed, "origin", further_rules, max_failure_rate)
+    failed = checkpoint(judged.where("NOT kept").select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(broadcast_if_small(failed), key == F.col(name), "left_anti")
