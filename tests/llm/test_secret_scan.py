@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_native, by_id, frame, prose, sha256, stored
 from txnrisk.llm.queries import secret_findings
-from txnrisk.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy, redact_secrets
+from txnrisk.llm.secret_scan import (
+    CHARACTER_CLASSES,
+    CharacterClass,
+    find_secrets,
+    peak_entropy,
+    redact_secrets,
+)
 
 # Every key and password here is made up for the test.
 RANDOM_KEY = "q7Zr2LmX9vKp4TbW8nYc3HsJ6dFg1AeU"
@@ -67,6 +73,30 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
         assert row.peak == pytest.approx(max(entropies, default=None))
 
 
+def test_a_long_run_is_searched_at_every_place(spark):
+    characters = CHARACTER_CLASSES[-1]
+    unlike = string.ascii_letters[: characters.window]
+    # Only the one window that is exactly these letters has no repeat.
+    texts = [unlike[0] * at + unlike + unlike[-1] * 30 for at in [*range(995, 1030), 50_000]]
+    peaks = frame(spark, texts).select(peak_entropy(F.col("text"), characters).alias("peak"))
+    assert [row.peak for row in peaks.collect()] == pytest.approx([math.log2(len(unlike))] * 36)
+
+
+def test_megabytes_of_encoded_data_are_one_span(spark):
+    encoded = "".join(random.Random(3).choices(CHARACTER_CLASSES[-1].alphabet, k=2_000_000))
+    (row,) = find_secrets(frame(spark, [f"é {encoded}."])).select("spans").collect()
+    assert [one[:3] for one in row.spans] == [("entropy", 2, 2_000_002)]
+
+
+def test_a_class_of_ones_own(spark):
+    docs = frame(spark, ["code 7305918264, not 1000000001"])
+    digits = CharacterClass(string.digits, 10, 3.0)
+    (row,) = redact_secrets(docs, "#", allow_list=[], classes=[digits]).collect()
+    assert row.text == "code #, not 1000000001"
+    with pytest.raises(ValueError, match="from 1 to 255"):
+        find_secrets(docs, classes=[digits._replace(window=256)])
+
+
 def test_random_keys_are_found_and_look_alikes_are_not(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(100)]

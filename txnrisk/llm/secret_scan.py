@@ -3,6 +3,7 @@
 The scan is a single projection of built-in functions: no Python, no join and no shuffle.
 """
 
+import itertools
 import math
 import string
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 _MIN_ASSIGNED_CHARS = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
+_WINDOWS_PER_STRETCH = 1024
+_LONGEST_WINDOW = 255
 
 
 class CharacterClass(NamedTuple):
@@ -52,45 +55,76 @@ ALLOW_LIST = (
 )
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of a window that lies wholly in the class.
+def _any_of(alphabet: str) -> str:
+    letters = (letter if letter.isalnum() else f"\\{letter}" for letter in sorted(set(alphabet)))
+    return f"[{''.join(letters)}]"
+
+
+def _stretches(candidate: Column, characters: CharacterClass) -> Column:
+    """The runs of a class, cut into short overlapping stretches that hold every window once."""
+    letter, window = _any_of(characters.alphabet), characters.window
+    stretch = f"{letter}{{{window},{window + _WINDOWS_PER_STRETCH - 1}}}"
+    stride = f"{letter}{{1,{_WINDOWS_PER_STRETCH}}}"
+    return F.regexp_extract_all(candidate, F.lit(f"(?=({stretch})){stride}"), 1)
+
+
+def _stretch_entropy(stretch: Column, characters: CharacterClass) -> Column:
+    """The highest entropy among the windows of a stretch.
 
     With counts c in a window of n, the entropy is log n - sum(c log c) / n. Each move of the
-    window changes two counts, and the sum is adjusted for just those. Characters outside the
-    class are counted in slot 0. Null if there is no such window.
+    window changes two counts, and the sum is adjusted for just those. The counts are the code
+    points of a string, in which, unlike in an array, one is replaced without visiting the others.
     """
     alphabet, window, _ = characters
-    c_log_c = [count * math.log2(count or 1) for count in range(window + 2)]
-    rise = F.expr(f"array({', '.join(f'{b - a!r}D' for a, b in zip(c_log_c, c_log_c[1:]))})")
+    c_log_c = [count * math.log2(count or 1) for count in range(window + 1)]
+    rise = F.expr(f"array({', '.join(f'{b - a!r}D' for a, b in itertools.pairwise(c_log_c))})")
+    # The window starts before the stretch, full of a padding that has the last slot.
+    padding = F.lit(len(alphabet) + 1)
 
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
+    def count_of(now: Column, slot: Column) -> Column:
+        return F.ascii(F.substring(now["counts"], slot, 1))
+
     def lowest_so_far(now: Column) -> Column:
-        return F.least(now["lowest"], F.when(now["counts"][0] == 0, now["total"]))
+        return F.least(now["lowest"], F.when(count_of(now, padding) == 0, now["total"]))
 
     def slide(now: Column, move: Column) -> Column:
-        enters, leaves, counts = move[0], move[1], now["counts"]
-        change = F.when(enters == leaves, 0.0).otherwise(
-            rise[counts[enters]] - rise[counts[leaves] - 1]
-        )
-        moved = F.transform(
-            counts, lambda n, slot: n + (slot == enters).cast("int") - (slot == leaves).cast("int")
-        )
-        return state(moved, now["total"] + change, lowest_so_far(now))
+        enters, leaves = move[0], move[1]
+        before_entering, after_leaving = count_of(now, enters), count_of(now, leaves) - 1
+        entered = F.overlay(now["counts"], F.char(before_entering + 1), enters, 1)
+        counts = F.overlay(entered, F.char(after_leaving), leaves, 1)
+        total = now["total"] + (rise[before_entering] - rise[after_leaving])
+        return F.when(enters == leaves, now).otherwise(state(counts, total, lowest_so_far(now)))
 
     def moves(slots: Column) -> Column:
         return F.transform(
-            slots, lambda slot, at: F.array(slot, F.coalesce(F.get(slots, at - window), F.lit(0)))
+            slots, lambda slot, at: F.array(slot, F.coalesce(F.get(slots, at - window), padding))
         )
 
-    # The window starts before the candidate, where every character is outside the class.
-    outside = F.concat(F.array(F.lit(window)), F.array_repeat(F.lit(0), len(alphabet)))
-    start = state(outside, F.lit(c_log_c[window]), F.lit(None).cast("double"))
-    slots = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char))
+    padded = F.lit(chr(0) * len(alphabet) + chr(window))
+    start = state(padded, F.lit(c_log_c[window]), F.lit(None).cast("double"))
+    slots = F.transform(F.split(stretch, ""), lambda char: F.instr(F.lit(alphabet), char))
     return math.log2(window) - F.aggregate(bind(slots, moves), start, slide, lowest_so_far) / window
 
 
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
+    """The highest entropy, in bits per character, of a window that lies wholly in the class.
+
+    Null if there is no such window. Once a stretch reaches ``enough``, its peak is the answer, so
+    an embedded image is settled as fast as a key.
+    """
+    if not 0 < characters.window <= _LONGEST_WINDOW:
+        raise ValueError(f"a window has from 1 to {_LONGEST_WINDOW} characters")
+
+    def higher(so_far: Column, stretch: Column) -> Column:
+        with_stretch = F.greatest(so_far, _stretch_entropy(stretch, characters))
+        return F.when(so_far >= enough, so_far).otherwise(with_stretch)
+
+    return F.aggregate(_stretches(candidate, characters), F.lit(None).cast("double"), higher)
+
+
 def _base_spans(text: Column) -> Column:
     assignments = F.filter(
         find_matches(text, _ASSIGN),
@@ -108,7 +142,7 @@ def _entropy_spans(
 ) -> Column:
     def entropy_if_random(value: Column, characters: CharacterClass) -> Column:
         return bind(
-            peak_entropy(value, characters),
+            peak_entropy(value, characters, enough=characters.min_entropy),
             lambda entropy: F.when(entropy >= characters.min_entropy, entropy),
         )
 
@@ -116,10 +150,9 @@ def _entropy_spans(
         entropies = (entropy_if_random(match["value"], characters) for characters in classes)
         return span("entropy", match, F.coalesce(*entropies))
 
-    letters = sorted({letter for characters in classes for letter in characters.alphabet})
-    any_class = "".join(letter if letter.isalnum() else f"\\{letter}" for letter in letters)
+    letter = _any_of("".join(characters.alphabet for characters in classes))
     shortest = min(characters.window for characters in classes)
-    candidates = find_matches(text, f"(?<![{any_class}])[{any_class}]{{{shortest},}}")
+    candidates = find_matches(text, f"(?<!{letter}){letter}{{{shortest},}}")
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
@@ -141,17 +174,24 @@ def secret_spans(
     return without_covered(F.concat(_base_spans(text), _entropy_spans(text, classes, allow_list)))
 
 
-def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+) -> DataFrame:
     """Add the ``secret_spans`` of each whole text as ``spans``, replacing a column of that name.
 
     A null or empty text has none, repeated rows get the same, and an empty table stays empty.
     """
-    return docs.withColumn("spans", secret_spans(text_or_empty(), allow_list=allow_list))
+    return docs.withColumn("spans", secret_spans(text_or_empty(), classes, allow_list))
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = PLACEHOLDER, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    placeholder: str = PLACEHOLDER,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
 ) -> DataFrame:
     """Replace the secrets in ``text``. All rows stay, and a text without secrets is unchanged."""
     text = text_or_empty()
-    return with_text(docs, redact(text, secret_spans(text, allow_list=allow_list), placeholder))
+    return with_text(docs, redact(text, secret_spans(text, classes, allow_list), placeholder))
