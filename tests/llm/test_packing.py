@@ -75,6 +75,14 @@ def test_places_do_not_depend_on_partitioning(spark):
         pack_pieces(pieces, 8)
 
 
+def test_pieces_carry_columns_of_any_type(spark):
+    extras = "map('page', id) tags", "parse_json(string(id)) piece", "id rank", "id draw"
+    rows = pack_pieces(spark.range(1, 9).selectExpr("id length", *extras), 9).collect()
+    assert_gapless(rows, 9)
+    carried = sorted((row.tags["page"], row.piece.toPython(), row.rank, row.draw) for row in rows)
+    assert carried == [(length,) * 4 for length in range(1, 9)]
+
+
 def test_awkward_rows_are_assembled_into_sequences(awkward):
     path = tokenizer_file(BYTE_TOKENIZER)
     placed = pack_pieces(cut_pieces(awkward, path, 2))

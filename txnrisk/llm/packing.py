@@ -129,8 +129,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = N_G
     spark = pieces.sparkSession
     folder = scratch_folder(spark, "pieces")
     length, whole = F.col("length").cast("bigint"), F.struct("*")
-    wrapped = pieces.select(length, whole.alias("piece"), F.xxhash64(whole).alias("draw"))
-    wrapped.write.parquet(folder)
+    # The row is hashed as text because Spark hashes neither maps nor variants.
+    draw = F.xxhash64(whole.cast("string")).alias("draw")
+    pieces.select(length, whole.alias("piece"), draw).write.parquet(folder)
     stored = spark.read.parquet(folder)
     counts = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:
