@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.support import prose, stored
 from txnrisk.llm.cli import main
+from txnrisk.llm.pii_examples import made_up_examples
 from txnrisk.llm.queries import BYTE_TOKENIZER, tokenizer_file
 
 DOCS = "documents.parquet"
@@ -53,6 +54,17 @@ def test_reports_have_a_row_per_document(run, tmp_path):
     assert [row["kept"] for row in run("quality", DOCS)] == [True, True, False]
 
 
+def test_a_fitted_model_redacts_personal_data(spark, run, tmp_path):
+    # The address and the numbers are made up for the test.
+    order = "Your order 4155550132 has shipped."
+    stored(tmp_path, ["Write to ann@example.org or call (415) 555-0132 today.", order, None])
+    made_up_examples(spark).write.parquet(str(tmp_path / "annotated"))
+    run("fit-pii", "annotated")
+    rows = run("pii", DOCS, "--model", tmp_path / "fit-pii", "--redact")
+    redacted = "Write to [REDACTED] or call [REDACTED] today."
+    assert [row["text"] for row in rows] == [redacted, order, None]
+
+
 def test_an_existing_output_is_left_alone(run, tmp_path):
     stored(tmp_path, ["a\nb", "b\na"])
     first, second = run("fingerprints", DOCS)
