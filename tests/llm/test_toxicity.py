@@ -55,6 +55,16 @@ def test_an_insult_is_known_in_forms_that_no_label_shows(spark):
     assert min(model(f"{text} grobnyx grobnwuk grobnfip") for text in unseen) >= 0.3
 
 
+def test_long_texts_teach_as_far_as_the_sample_has_room(spark):
+    texts = [prose(n, 1000) if n % 4 else f"{prose(n, 3000)} grobnik" for n in range(120)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(120)]
+    docs, table = frame(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    assert b"grobnik" in fit_toxicity(docs, table).lexicon.of_words.toxic
+    ordinary_bytes = sum(len(text) for n, text in enumerate(texts) if n % 4)
+    cramped = fit_toxicity(docs, table, sample_bytes=ordinary_bytes)
+    assert b"grobnik" not in cramped.lexicon.of_words.toxic
+
+
 def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded, texts = ToxicityModel.load(spark, str(tmp_path / "model")), mixed(range(1000, 1010))

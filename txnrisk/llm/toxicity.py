@@ -30,6 +30,7 @@ from txnrisk.llm.corpus import text_or_empty
 from txnrisk.llm.workers import BuildsTablesLazily, Memo, per_value
 from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import bounded_sample
+from txnrisk.session import checkpoint
 
 THRESHOLD = 0.3
 
@@ -181,18 +182,24 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray)
     return weights
 
 
+def _too_long(sizes: Iterable[int], sample_bytes: int) -> float:
+    """The least size that no longer fits when texts are taken shortest first."""
+    ordered = sorted(sizes)
+    totals = zip(ordered, itertools.accumulate(ordered))
+    return next((size for size, total in totals if total > sample_bytes), math.inf)
+
+
 def _sample_examples(
-    docs: DataFrame, labels: DataFrame, sample_size: int, max_chars: int
+    docs: DataFrame, labels: DataFrame, sample_size: int, sample_bytes: int
 ) -> list[_Example]:
     chosen = F.broadcast(bounded_sample(labels, sample_size, by=["toxic"]))
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sample = (
-        texts.join(chosen, "doc_id")
-        .where(F.length("text").between(1, max_chars))
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text").alias("text"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    size = F.octet_length("text")
+    sample = checkpoint(
+        texts.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text")).where(size > 0)
     )
-    return _without_near_copies(sample.select("text", "toxic").collect())
+    limit = _too_long((row[0] for row in sample.select(size).collect()), sample_bytes)
+    return _without_near_copies(sample.where(size < limit).select("text", "toxic").collect())
 
 
 def _without_near_copies(texts: Iterable[tuple[str, int]]) -> list[_Example]:
@@ -225,19 +232,19 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 6000,
-    max_chars: int = 12_000,
+    sample_bytes: int = 24 << 20,
     dictionary_bytes: int = 60_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts of those documents.
 
-    At most ``sample_size`` documents of each label are drawn, and of them those of up to
-    ``max_chars`` code points are used; the scores are calibrated to the toxic share among all
-    labels. Labels other than 0 or 1, null ids and empty texts teach nothing, and near copies
-    count once. Without any example, every text scores 0.
+    At most ``sample_size`` documents of each label are drawn. Their texts are used whole,
+    shortest first, until ``sample_bytes`` are reached; the scores are calibrated to the toxic
+    share among all labels. Labels other than 0 or 1, null ids and empty texts teach nothing, and
+    near copies count once. Without any example, every text scores 0.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int"))
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    examples = _sample_examples(docs, labels, sample_size, max_chars)
+    examples = _sample_examples(docs, labels, sample_size, sample_bytes)
     if not examples:
         never = np.append(np.zeros(4 * len(_LADDER) + 1), -np.inf)
         return ToxicityModel(_train_lexicon([], dictionary_bytes), never)
