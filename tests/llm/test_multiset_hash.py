@@ -43,6 +43,11 @@ def test_order_does_not_count_but_content_and_repeats_do(spark):
     assert [row.fingerprint == rows[0].fingerprint for row in rows] == [True, True] + [False] * 3
 
 
+def test_a_carriage_return_belongs_to_the_break(spark):
+    first, reordered, plain = evaluate(spark, of("a\r\nb"), of("b\r\n\r\na"), of("a\nb"))
+    assert first == reordered == plain
+
+
 def test_an_edit_is_applied_without_the_rest_of_the_text(spark):
     revised = revise(of("a\nb\nc\nb"), F.lit("b\nc"), F.lit("d"))
     assert evaluate(spark, revised == of("a\nd\nb")) == (True,)

@@ -16,7 +16,7 @@ from txnrisk.llm.arrays import bind
 from txnrisk.llm.corpus import text_or_empty
 
 LANES = 128
-PARAGRAPH_BREAK = "\n"
+PARAGRAPH_BREAK = r"\r?\n"
 
 _LANES_PER_WORD = 8
 
