@@ -75,3 +75,17 @@ def test_a_good_text_goes_only_where_it_comes_from_a_bad_host(spark):
     sources = [*["spam"] * 30, *["news"] * 30, "spam", "news", None]
     kept = drop_low_quality(frame(spark, texts, doc_id=[*range(60), 99, 99, 99], source=sources))
     assert dict(kept.groupBy("source").count().collect()) == {"news": 31, None: 1}
+
+
+def test_hosts_are_found_in_malformed_urls(spark):
+    hosts = {
+        "https://www.Example.org/a page?q=100%|x": "example.org",
+        " HTTP://guest@example.org.:8080#top\n": "example.org",
+        "//cdn_1.example.org/x@y": "cdn_1.example.org",
+        "https://bücher.example/": "bücher.example",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "crawl/2024": "crawl/2024",
+        "file:///home/page.html": None,
+    }
+    docs = frame(spark, [""] * len(hosts), source=hosts)
+    assert [row.host for row in by_id(judge_quality(docs))] == list(hosts.values())

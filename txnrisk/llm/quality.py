@@ -31,6 +31,8 @@ MAX_HOST_FAILURE_RATE = 0.5
 
 _WINDOW_WORDS = 5
 _SYMBOLS = b"#*$%&|<>"
+# Spark's own parser finds no host in a URL with a space, a stray % or a host that is not ASCII.
+_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*).*"
 # The prior counts for at least and at most this many documents.
 _PRIOR_STRENGTHS = 2.0, 1000.0
 
@@ -65,8 +67,8 @@ def measure(text: str) -> tuple[int, ...]:
 
 def host_of(origin: Column) -> Column:
     """The lower-cased host of a URL without ``www.``; any other name stands for itself."""
-    host = F.lower(F.trim(F.coalesce(F.try_parse_url(origin, F.lit("HOST")), origin)))
-    return F.nullif(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
+    host = F.regexp_replace(F.lower(F.trim(origin)), _URL, "$1")
+    return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
 
 
 class BetaPrior(NamedTuple):
