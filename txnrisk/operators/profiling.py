@@ -10,6 +10,7 @@ from txnrisk.functions.transactions import is_labelled, rows_and_frauds
 from txnrisk.operators.distributions import distribution_distance, exact_summary
 from txnrisk.operators.frames import stack, with_empty_groups
 from txnrisk.schema import LABEL, MONEY, require_columns
+from txnrisk.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
@@ -90,17 +91,17 @@ def money_drift(train: DataFrame, streamed: DataFrame) -> DataFrame:
 def category_mix(datasets: Mapping[str, DataFrame], column: str = "type") -> DataFrame:
     """Per dataset and category: its rows, their share of the dataset and their fraud rate."""
     rows = stack({name: rows.select(column, LABEL) for name, rows in datasets.items()}, "dataset")
-    per_dataset = rows.groupBy("dataset").agg(F.count("*").alias("dataset_rows"))
-    return (
-        rows.groupBy("dataset", column)
-        .agg(*rows_and_frauds(), F.count_if(is_labelled()).alias("n_labelled"))
-        .join(F.broadcast(per_dataset), "dataset")
-        .select(
-            "dataset",
-            column,
-            "n_rows",
-            (F.col("n_rows") / F.col("dataset_rows")).alias("share"),
-            "n_frauds",
-            F.try_divide("n_frauds", "n_labelled").alias("fraud_rate"),
+    counts = checkpoint(
+        rows.groupBy("dataset", column).agg(
+            *rows_and_frauds(), F.count_if(is_labelled()).alias("n_labelled")
         )
     )
+    per_dataset = counts.groupBy("dataset").agg(F.sum("n_rows").alias("dataset_rows"))
+    return counts.join(F.broadcast(per_dataset), "dataset").select(
+        "dataset",
+        column,
+        "n_rows",
+        (F.col("n_rows") / F.col("dataset_rows")).alias("share"),
+        "n_frauds",
+        F.try_divide("n_frauds", "n_labelled").alias("fraud_rate"),
+    )
