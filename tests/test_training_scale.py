@@ -1,10 +1,14 @@
 """How fits are laid out as their rows grow. All rows here are made up."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.models import boosting
 from txnrisk.models.boosting import BoostedTrees
+from txnrisk.session import Allowance, in_parallel
 
 
 def test_rows_with_equal_bins_are_boosted_once_with_the_same_result(spark, monkeypatch):
@@ -31,3 +35,36 @@ def test_thresholds_are_sought_in_all_rows(n_rows):
 def test_many_copies_of_one_row_can_be_fitted(spark):
     rows = spark.range(30_000).selectExpr("double(NULL) AS x", "1 AS isFraud")
     assert BoostedTrees(n_trees=2).fit(rows).transform(rows).first().probability > 0.5
+
+
+@pytest.mark.parametrize(("rows_per_core", "at_once"), [(5, 1), (25, 2), (40, 4)])
+def test_fits_run_side_by_side_only_while_there_is_room(spark, monkeypatch, rows_per_core, at_once):
+    rows = spark.range(10 * spark.sparkContext.defaultParallelism).selectExpr("id x", "0 isFraud")
+    running, counts, together = [], [], threading.Barrier(at_once, timeout=60)
+
+    def boost(examples, **settings):
+        running.append(examples)
+        together.wait()
+        time.sleep(0.3)
+        counts.append(len(running))
+        running.pop()
+        return [0.0]
+
+    monkeypatch.setattr(boosting, "boost", boost)
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", rows_per_core)
+    trees = BoostedTrees(n_trees=1)
+    assert list(in_parallel(spark, trees.fit_trees, [trees.prepare(rows)] * 4, 4)) == [[0.0]] * 4
+    assert max(counts) == at_once
+
+
+def test_a_failure_gives_its_share_back():
+    allowance, entered = Allowance(), threading.Event()
+    with pytest.raises(ValueError), allowance.share(1, 1):
+        raise ValueError
+
+    def enter():
+        with allowance.share(1, 1):
+            entered.set()
+
+    threading.Thread(target=enter, daemon=True).start()
+    assert entered.wait(30)
