@@ -6,8 +6,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.models import boosting
+from txnrisk.models import boosting, tuning
 from txnrisk.models.boosting import BoostedTrees
+from txnrisk.models.recipes import Recipe
 from txnrisk.session import Allowance, in_parallel
 
 
@@ -68,3 +69,32 @@ def test_a_failure_gives_its_share_back():
 
     threading.Thread(target=enter, daemon=True).start()
     assert entered.wait(30)
+
+
+@pytest.fixture
+def tasks_per_fit(monkeypatch):
+    """The tasks of each fit in turn, if ten rows were worth a task. No tree is grown."""
+    counts = []
+
+    def boost(examples, **settings):
+        counts.append(examples.rdd.getNumPartitions())
+        return [0.0]
+
+    monkeypatch.setattr(boosting, "boost", boost)
+    monkeypatch.setattr(boosting, "MIN_EXAMPLES_PER_TASK", 10)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    return counts
+
+
+@pytest.mark.parametrize(("parallel_fits", "n_tasks"), [(12, 2), (1, 8)])
+def test_the_fits_of_a_search_share_the_cores(spark, tasks_per_fit, parallel_fits, n_tasks):
+    sample = spark.range(160).selectExpr("id amount", "int(id > 99) isFraud", "id % 2 fold")
+    grid = tuning.Grid({"max_depth": [1, 3]}, n_folds=2)
+    folds = tuning.cross_validate(sample, Recipe(features=["amount"]), grid, parallel_fits)
+    assert tasks_per_fit == [n_tasks] * 4
+    assert [row.fit_rows for row in folds.collect()] == [80] * 4
+
+
+def test_large_fits_use_all_cores_even_side_by_side():
+    sizes = [0, 100_000, 1_000_000, 6_000_000]
+    assert [boosting._task_count(size, 12, 12) for size in sizes] == [1, 1, 5, 12]

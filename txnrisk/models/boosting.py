@@ -160,8 +160,13 @@ def _mllib_bins(n_rows: int, n_bins: int) -> int:
     return max(_MIN_MLLIB_BINS, 2 * n_bins, min(math.isqrt(n_rows) + 1, _MAX_MLLIB_BINS))
 
 
-def _task_count(n_examples: int, cores: int) -> int:
-    worthwhile = min(cores, math.ceil(n_examples / MIN_EXAMPLES_PER_TASK))
+def _task_count(n_examples: int, cores: int, side_by_side: int = 1) -> int:
+    """The tasks of each of ``side_by_side`` fits, which are started anew for every tree level.
+
+    A fit keeps to its share of the cores until its tasks are large enough to dwarf that cost.
+    """
+    alone = math.ceil(n_examples / MIN_EXAMPLES_PER_TASK)
+    worthwhile = min(cores, alone, math.ceil(max(cores, alone) / side_by_side))
     return max(1, worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
 
 
@@ -191,11 +196,12 @@ class BoostedTrees(Stage, Estimator):
         self._set(n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate)
         self._set(pos_weight=pos_weight, n_bins=n_bins)
 
-    def prepare(self, dataset: DataFrame) -> Examples:
+    def prepare(self, dataset: DataFrame, side_by_side: int = 1) -> Examples:
         """The examples for any fit with these features and bins, in one checkpoint.
 
         No tree can tell rows with the same bins and label apart, so they become one heavier
         example, unless all rows together are too few to be worth the additional shuffle.
+        ``side_by_side`` is the number of fits that are going to share the cores.
         """
         features = self.get_features() or [c for c in dataset.columns if c not in NON_FEATURES]
         require_columns(dataset, [LABEL, *features], "training")
@@ -204,7 +210,8 @@ class BoostedTrees(Stage, Estimator):
         rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers)
 
         bins = Bins.learn(rows, features, self.getOrDefault(self.n_bins))
-        n_tasks = _task_count(bins.n_rows, dataset.sparkSession.sparkContext.defaultParallelism)
+        cores = dataset.sparkSession.sparkContext.defaultParallelism
+        n_tasks = _task_count(bins.n_rows, cores, side_by_side)
         dealt = _deal(bins.apply(rows), n_tasks, merge=bins.n_rows > MIN_EXAMPLES_PER_TASK)
         columns = LABEL, bins.vector().alias("features"), F.col("_copies").alias("copies")
         return Examples(checkpoint(dealt.select(*columns)), bins)

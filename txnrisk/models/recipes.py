@@ -72,11 +72,14 @@ class Recipe:
                 steps[place] = steps[place].copy({steps[place].getParam(param): settings[name]})
         return replace(changed, extra_steps=tuple(steps))
 
-    def prepare(self, rows: DataFrame) -> Prepared:
-        """Do all of a fit that does not depend on the ``BOOSTING_SETTINGS``."""
+    def prepare(self, rows: DataFrame, side_by_side: int = 1) -> Prepared:
+        """Do all of a fit that does not depend on the ``BOOSTING_SETTINGS``.
+
+        ``side_by_side`` is the number of fits that are going to share the cores.
+        """
         labelled = rows.where(is_labelled())
         steps = Pipeline(stages=self.feature_steps()).fit(labelled)
-        examples = BoostedTrees(n_bins=self.n_bins).prepare(steps.transform(labelled))
+        examples = BoostedTrees(n_bins=self.n_bins).prepare(steps.transform(labelled), side_by_side)
         return Prepared(steps.stages, examples)
 
     def fit_prepared(self, prepared: Prepared) -> PipelineModel:

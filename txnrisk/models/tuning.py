@@ -126,10 +126,11 @@ def cross_validate(
     inputs = [{k: v for k, v in one.items() if k not in BOOSTING_SETTINGS} for one in candidates]
     trials = list(itertools.product(range(len(candidates)), range(grid.n_folds)))
     owners = {(place, fold): (inputs.index(inputs[place]), fold) for place, fold in trials}
+    side_by_side = min(parallel_fits, len(trials))
 
     def prepare(trial: tuple[int, int]) -> Prepared:
         place, fold = trial
-        return recipes[place].prepare(sample.where(F.col("fold") != fold))
+        return recipes[place].prepare(sample.where(F.col("fold") != fold), side_by_side)
 
     needed = sorted(set(owners.values()))
     prepared = dict(zip(needed, in_parallel(spark, prepare, needed, parallel_fits)))
