@@ -98,3 +98,8 @@ def test_the_fits_of_a_search_share_the_cores(spark, tasks_per_fit, parallel_fit
 def test_large_fits_use_all_cores_even_side_by_side():
     sizes = [0, 100_000, 1_000_000, 6_000_000]
     assert [boosting._task_count(size, 12, 12) for size in sizes] == [1, 1, 5, 12]
+
+
+@pytest.mark.parametrize(("millions", "n_tasks"), [(24, 12), (25, 24), (33, 24), (49, 36)])
+def test_no_core_idles_in_the_last_wave_of_a_large_fit(millions, n_tasks):
+    assert boosting._task_count(millions * 1_000_000, 12) == n_tasks

@@ -164,10 +164,12 @@ def _task_count(n_examples: int, cores: int, side_by_side: int = 1) -> int:
     """The tasks of each of ``side_by_side`` fits, which are started anew for every tree level.
 
     A fit keeps to its share of the cores until its tasks are large enough to dwarf that cost.
+    More tasks than cores come in whole waves, as every level waits for its last task.
     """
     alone = math.ceil(n_examples / MIN_EXAMPLES_PER_TASK)
     worthwhile = min(cores, alone, math.ceil(max(cores, alone) / side_by_side))
-    return max(1, worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
+    n_tasks = max(1, worthwhile, math.ceil(n_examples / MAX_EXAMPLES_PER_TASK))
+    return n_tasks if n_tasks <= cores else cores * math.ceil(n_tasks / cores)
 
 
 class BoostedTrees(Stage, Estimator):
