@@ -6,10 +6,15 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import frame, learnable_transactions
 from txnrisk.models import boosting, tuning
 from txnrisk.models.boosting import BoostedTrees
 from txnrisk.models.recipes import Recipe
+from txnrisk.plans.train import train_initial
+from txnrisk.queries.flows import RECALL_FIRST
+from txnrisk.schema import NUMBERED_TRANSACTION
 from txnrisk.session import Allowance, in_parallel
+from txnrisk.settings import Settings
 
 
 def test_rows_with_equal_bins_are_boosted_once_with_the_same_result(spark, monkeypatch):
@@ -103,3 +108,17 @@ def test_large_fits_use_all_cores_even_side_by_side():
 @pytest.mark.parametrize(("millions", "n_tasks"), [(24, 12), (25, 24), (33, 24), (49, 36)])
 def test_no_core_idles_in_the_last_wave_of_a_large_fit(millions, n_tasks):
     assert boosting._task_count(millions * 1_000_000, 12) == n_tasks
+
+
+def store_sets(workspace, n_train):
+    rows = learnable_transactions(range(n_train), split="train")
+    rows += learnable_transactions(range(n_train, n_train + 20), split="test")
+    layout = {**NUMBERED_TRANSACTION, "split": "string"}
+    workspace.sets.replace(frame(workspace.spark, rows, layout))
+
+
+def test_a_configured_search_shares_the_cores_and_its_refit_takes_all(workspace, tasks_per_fit):
+    store_sets(workspace, 600)
+    train_initial(workspace, settings=Settings.from_config(RECALL_FIRST))
+    assert tasks_per_fit == [1] * 12 + [8]
+    assert workspace.run_log.latest().train_rows == 600
