@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, learnable_transactions
+from tests.workspaces import stage
 from txnrisk.models import boosting, tuning
 from txnrisk.models.boosting import BoostedTrees
 from txnrisk.models.recipes import Recipe
 from txnrisk.plans.train import train_initial
+from txnrisk.plans.update import update_model
 from txnrisk.queries.flows import RECALL_FIRST
 from txnrisk.schema import NUMBERED_TRANSACTION
 from txnrisk.session import Allowance, in_parallel
@@ -122,3 +124,12 @@ def test_a_configured_search_shares_the_cores_and_its_refit_takes_all(workspace,
     train_initial(workspace, settings=Settings.from_config(RECALL_FIRST))
     assert tasks_per_fit == [1] * 12 + [8]
     assert workspace.run_log.latest().train_rows == 600
+
+
+def test_a_first_training_and_its_update_both_share_the_cores(workspace, tasks_per_fit):
+    store_sets(workspace, 570)
+    train_initial(workspace)
+    stage(workspace, 0, range(30))
+    update_model(workspace)
+    assert tasks_per_fit == ([1] * 12 + [8]) * 2
+    assert workspace.run_log.latest().train_rows == 600
