@@ -133,3 +133,41 @@ def test_a_first_training_and_its_update_both_share_the_cores(workspace, tasks_p
     update_model(workspace)
     assert tasks_per_fit == ([1] * 12 + [8]) * 2
     assert workspace.run_log.latest().train_rows == 600
+
+
+def test_frequent_rows_do_not_add_examples_or_tasks_as_they_grow(spark):
+    rows = spark.range(400_000).selectExpr("id % 10 AS x", "int(id % 10 = 9) AS isFraud")
+    examples = BoostedTrees().prepare(rows).rows
+    n_examples, n_rows = examples.agg(F.count("*"), F.sum("copies")).first()
+    assert n_examples < 600 and n_rows == 400_000
+    assert examples.rdd.getNumPartitions() == 1
+
+
+def test_fits_wait_only_for_room_for_their_merged_examples(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=20)
+
+    def boost(examples, **settings):
+        together.wait()
+        return [0.0]
+
+    monkeypatch.setattr(boosting, "boost", boost)
+    monkeypatch.setattr(boosting, "CACHED_ROWS_PER_CORE", 1_000)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    trees = BoostedTrees(n_trees=1)
+    examples = trees.prepare(spark.range(30_000).selectExpr("id % 10 AS x", "0 AS isFraud"))
+    assert list(in_parallel(spark, trees.fit_trees, [examples] * 2, 2)) == [[0.0]] * 2
+
+
+def test_only_incomplete_features_are_searched_twice_with_the_same_trees(spark, monkeypatch):
+    rows = spark.range(500).selectExpr(
+        "id % 17 AS x", "nullif(id % 5, 0) AS y", "int(x + nvl(y, 9) > 12 + id % 3) AS isFraud"
+    )
+    trees = BoostedTrees(n_trees=3)
+    narrow = trees.prepare(rows)
+    init = boosting.Bins.__init__
+    monkeypatch.setattr(
+        boosting.Bins, "__init__", lambda bins, cuts, n_rows, _: init(bins, cuts, n_rows, [*cuts])
+    )
+    wide = trees.prepare(rows)
+    assert [len(one.rows.first().features) for one in (narrow, wide)] == [3, 4]
+    assert trees.fit_trees(narrow) == trees.fit_trees(wide)

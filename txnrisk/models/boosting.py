@@ -24,22 +24,20 @@ from txnrisk.models.mllib import SlotTree, boost
 from txnrisk.models.steps import NON_FEATURES, Stage
 from txnrisk.models.trees import Tree, TreeEnsemble
 from txnrisk.schema import LABEL, require_columns
-from txnrisk.session import Allowance, checkpoint
+from txnrisk.session import Allowance, cached, checkpoint
 
 N_BINS = 128
 # Tasks should be large enough to be worth starting, and small enough to stay cached.
 MIN_EXAMPLES_PER_TASK = 20_000
 MAX_EXAMPLES_PER_TASK = 2_000_000
 # MLlib caches about 300 bytes per example, and rereads what spills at every level of every tree.
-# Fits therefore run side by side only while their rows together stay within this.
+# Fits therefore run side by side only while their examples together stay within this.
 CACHED_ROWS_PER_CORE = 1_500_000
 _CACHED_ROWS = Allowance()
 
 _CELLS_PER_DOUBLING = 256
 _MIN_MLLIB_BINS = 512
 _MAX_MLLIB_BINS = math.isqrt(2**31 - 1)
-# MLlib allows no more bins than examples, so merging has to leave enough of those.
-_MAX_COPIES = 32
 
 
 def _histogram(rows: DataFrame, features: Sequence[str]) -> pd.DataFrame:
@@ -73,14 +71,17 @@ def _cuts(cells: pd.DataFrame, levels: np.ndarray) -> set[float]:
 class Bins:
     """Each feature's thresholds, and the translation to and from what MLlib sees.
 
-    MLlib knows no missing values. It gets each feature's bin twice, once with missing values
-    lowest and once with them highest, so that every split learns which way they should go.
+    MLlib knows no missing values. It gets each feature's bin with missing values lowest. The bins
+    of ``incomplete`` features, which some training rows lack, follow again with them highest, so
+    that every split learns which way they should go.
     """
 
-    def __init__(self, thresholds: Mapping[str, Sequence[float]], n_rows: int):
+    def __init__(
+        self, thresholds: Mapping[str, Sequence[float]], n_rows: int, incomplete: Sequence[str]
+    ):
         self.n_rows = n_rows
         self._thresholds = thresholds
-        self._slots = [(name, lowest) for lowest in (True, False) for name in thresholds]
+        self._slots = [(name, True) for name in thresholds] + [(name, False) for name in incomplete]
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "Bins":
@@ -98,7 +99,9 @@ class Bins:
             cells = histogram[(histogram["feature"] == place) & histogram["low"].notna()]
             cuts = _cuts(cells, of_all) | _cuts(cells[cells[LABEL] == 1], of_frauds)
             thresholds[name] = sorted(cut + 0.0 for cut in cuts if math.isfinite(cut)) or [0.0]
-        return cls(thresholds, int(histogram["n"][histogram["feature"] == 0].sum()))
+        lacking = set(histogram["feature"][histogram["low"].isna()])
+        incomplete = [name for place, name in enumerate(features) if place in lacking]
+        return cls(thresholds, int(histogram["n"][histogram["feature"] == 0].sum()), incomplete)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by the number of thresholds that its value reaches, or null."""
@@ -133,26 +136,23 @@ class Bins:
 class Examples(NamedTuple):
     """Stored rows of a label and a vector of ``features``, with the bins that it is made of.
 
-    Each stands for as many training rows as its ``copies`` say.
+    There are ``size`` of them, and each stands for as many training rows as its ``copies`` say.
     """
 
     rows: DataFrame
     bins: Bins
+    size: int
 
 
-def _deal(binned: DataFrame, n_tasks: int, merge: bool) -> DataFrame:
-    """Deal rows out to tasks with ``_copies``, the number of equal rows that each stands for.
+def _merge(binned: DataFrame, n_rows: int) -> DataFrame:
+    """Merge equal rows. ``_copies`` is the number of rows that each of the results stands for.
 
-    Dealing and ordering by content makes a fit independent of the layout of its input.
+    MLlib allows no more bins than examples, so the most frequent rows are left in several pieces.
     """
-    if merge:
-        remaining = F.sequence("_copies", F.lit(1), F.lit(-_MAX_COPIES))
-        counted = binned.groupBy(*binned.columns).agg(F.count("*").alias("_copies"))
-        rows = counted.withColumn("_copies", F.explode(remaining))
-    else:
-        rows = binned.withColumn("_copies", F.lit(1))
-    dealt = rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return dealt.withColumn("_copies", F.least("_copies", F.lit(_MAX_COPIES)))
+    most = F.lit(max(n_rows // _MIN_MLLIB_BINS, 1))
+    counted = binned.groupBy(*binned.columns).agg(F.count("*").alias("_copies"))
+    pieces = counted.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), -most)))
+    return pieces.withColumn("_copies", F.least("_copies", most))
 
 
 def _mllib_bins(n_rows: int, n_bins: int) -> int:
@@ -172,6 +172,18 @@ def _task_count(n_examples: int, cores: int, side_by_side: int = 1) -> int:
     return n_tasks if n_tasks <= cores else cores * math.ceil(n_tasks / cores)
 
 
+def _deal(binned: DataFrame, bins: Bins, n_examples: int, side_by_side: int) -> Examples:
+    """Deal binned rows with their ``_copies`` out to the tasks of a fit, and store them.
+
+    Dealing and ordering by content makes a fit independent of the layout of its input.
+    """
+    cores = binned.sparkSession.sparkContext.defaultParallelism
+    n_tasks = _task_count(n_examples, cores, side_by_side)
+    dealt = binned.repartition(n_tasks, *binned.columns).sortWithinPartitions(*binned.columns)
+    columns = LABEL, bins.vector().alias("features"), F.col("_copies").alias("copies")
+    return Examples(checkpoint(dealt.select(*columns)), bins, n_examples)
+
+
 class BoostedTrees(Stage, Estimator):
     """Fit a ``TreeEnsemble`` to the rows labelled 0 or 1.
 
@@ -212,11 +224,11 @@ class BoostedTrees(Stage, Estimator):
         rows = dataset.where(is_labelled()).selectExpr(LABEL, *numbers)
 
         bins = Bins.learn(rows, features, self.getOrDefault(self.n_bins))
-        cores = dataset.sparkSession.sparkContext.defaultParallelism
-        n_tasks = _task_count(bins.n_rows, cores, side_by_side)
-        dealt = _deal(bins.apply(rows), n_tasks, merge=bins.n_rows > MIN_EXAMPLES_PER_TASK)
-        columns = LABEL, bins.vector().alias("features"), F.col("_copies").alias("copies")
-        return Examples(checkpoint(dealt.select(*columns)), bins)
+        binned = bins.apply(rows)
+        if bins.n_rows <= MIN_EXAMPLES_PER_TASK:
+            return _deal(binned.withColumn("_copies", F.lit(1)), bins, bins.n_rows, side_by_side)
+        with cached(_merge(binned, bins.n_rows)) as merged:
+            return _deal(merged, bins, merged.count(), side_by_side)
 
     def fit_trees(self, examples: Examples) -> list[Tree]:
         """Boost on prepared examples."""
@@ -225,7 +237,7 @@ class BoostedTrees(Stage, Estimator):
             return [0.0] * setting(self.n_trees)
         weight = F.col("copies") * class_weight(F.lit(setting(self.pos_weight)))
         cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-        with _CACHED_ROWS.share(examples.bins.n_rows, CACHED_ROWS_PER_CORE * cores):
+        with _CACHED_ROWS.share(examples.size, CACHED_ROWS_PER_CORE * cores):
             trees = boost(
                 examples.rows.withColumn("weight", weight),
                 labelCol=LABEL,
