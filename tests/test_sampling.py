@@ -146,3 +146,28 @@ def test_split_reports_place_every_labelled_row(spark, odd_dir):
     assert sides.keys() == {"train", "test"} and sides["train"] == sides.total() * 7 // 10
     assert samples.split_approx(spark, odd_dir).where("split IS NULL OR isFraud > 1").isEmpty()
     assert len(set(sizes(samples.stratified_batches(spark, odd_dir), "batch_no").values())) == 1
+
+
+def test_batches_read_the_keys_of_their_pool_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        reads.add(1)
+        return key
+
+    labels = F.expr("int(id % 10 = 0) AS isFraud")
+    pool = spark.range(5_000).select(counted("id").alias("key"), labels)
+    drawn = sampling.stratified_batches(pool, ["key"], [20, 50])
+    sizes = drawn.groupBy("batch_no").agg(F.count("*"), F.sum("isFraud")).collect()
+    assert sorted(sizes) == [(1, 20, 2), (2, 50, 5)]
+    assert reads.value == 5_000
+
+
+@pytest.mark.parametrize("n_keys", [5_000, 10], ids=["unique keys", "shared keys"])
+def test_a_batch_holds_the_lowest_tickets_of_the_whole_pool(spark, n_keys):
+    pool = spark.range(5_000).selectExpr("id", f"nullif(id % {n_keys}, 0) AS key", "0 AS isFraud")
+    tickets = pool.selectExpr("id", "xxhash64('batch:0', 1, key)").collect()
+    limit = sorted(ticket for _, ticket in tickets)[6]
+    drawn = sampling.stratified_batches(pool, ["key"], [7]).collect()
+    assert sorted(row.id for row in drawn) == [n for n, ticket in tickets if ticket <= limit]

@@ -33,6 +33,8 @@ STREAM_SHARE = 0.97
 # The first scan counts 2**10 cells per class, a later one at most 2**16 per ticket sought.
 _FIRST_BITS = 10
 _ZOOM_BITS = 16
+# A shortlist aims at a multiple of its quota plus this, so that even small ones rarely fall short.
+_SPARE_TICKETS = 16
 
 
 def exact(share: float) -> Fraction:
@@ -268,25 +270,48 @@ def stratified_folds(
     return rows.withColumn("fold", _first_sample(rows, _ticket(keys, "sample", seed), sizes))
 
 
+def _shortlist(
+    rows: DataFrame, stratum: Column, ticket: Column, quotas: Sequence[int], sizes: Sequence[int]
+) -> tuple[DataFrame, _Draw]:
+    """A few stored rows that include the ``quotas`` lowest tickets of strata of these ``sizes``.
+
+    Tickets are spread evenly, so one scan below a generous bound nearly always finds enough. If it
+    does not, as when many rows share a key, the bounds are raised until it does.
+    """
+    margin = 2
+    while True:
+        shares = (Fraction(margin * (q + _SPARE_TICKETS), n or 1) for q, n in zip(quotas, sizes))
+        bounds = [math.ceil(min(share, 1) * 2**64) - 2**63 - 1 for share in shares]
+        listed = checkpoint(rows.where(ticket <= F.get(F.lit(bounds), stratum)))
+        draw = _Draw(listed, stratum, ticket)
+        if all(draw.size(place) >= quota for place, quota in enumerate(quotas)):
+            return listed, draw
+        if margin >= max(sizes):
+            raise RuntimeError("the rows changed while they were being drawn from")
+        margin *= 8
+
+
 def stratified_batches(
     rows: DataFrame, keys: Sequence[str], sizes: Sequence[int], seed: int | str = SEED
 ) -> DataFrame:
     """Independent stratified samples, as rows with ``batch_no`` from 1 and a shuffled ``pos``.
 
     Every batch draws from all the rows, so a row may recur across batches but not within one.
-    All batches share the same scans, and only the rows drawn are shuffled.
+    After a count of the labels, all batches share one scan. Only the rows drawn are shuffled.
     """
     if not sizes or min(sizes) < 1:
         raise ValueError(f"batch sizes must be positive, not {list(sizes)}")
     entries = rows.withColumn("batch_no", F.explode(F.sequence(F.lit(1), F.lit(len(sizes)))))
     entry_keys = ["batch_no", *keys]
     stratum = 2 * (F.col("batch_no") - 1) + _label_stratum()
-    draw = _Draw(entries, stratum, _ticket(entry_keys, "batch", seed))
-    pool = ClassCounts(draw.size(0), draw.size(1))
-    (drawn,) = draw.lowest([[quota for size in sizes for quota in pool.take(size)]])
-
-    shuffled = entries.where(drawn).withColumn("_ticket", _ticket(entry_keys, "position", seed))
-    return number_rows(checkpoint(shuffled), "_ticket", "pos", ["batch_no"]).drop("_ticket")
+    pool = ClassCounts(*rows.agg(*(F.count_if(_label_stratum() == n) for n in (0, 1))).first())
+    quotas = [quota for size in sizes for quota in pool.take(size)]
+    ticket = _ticket(entry_keys, "batch", seed)
+    listed, draw = _shortlist(entries, stratum, ticket, quotas, [*pool] * len(sizes))
+    (drawn,) = draw.lowest([quotas])
+
+    shuffled = listed.where(drawn).withColumn("_ticket", _ticket(entry_keys, "position", seed))
+    return number_rows(shuffled, "_ticket", "pos", ["batch_no"]).drop("_ticket")
 
 
 def bounded_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
