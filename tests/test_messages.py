@@ -14,11 +14,12 @@ from tests.support import (
     frame,
     learnable_transactions,
     message_value,
+    physical_plan,
     records,
     run_sql,
     transaction,
 )
-from txnrisk.operators.messages import inspect_messages, message_rows
+from txnrisk.operators.messages import flatten_messages, inspect_messages, message_rows
 from txnrisk.plans import publish
 from txnrisk.queries import messages as message_queries
 from txnrisk.queries import shared_sql
@@ -128,6 +129,56 @@ def test_a_very_long_message_is_read_to_its_end(spark):
     ]
 
 
+def topic_of(spark, messages, partitions):
+    layout = {"message_id": "bigint", "value": "string"}
+    return frame(spark, messages, layout).repartition(partitions)
+
+
+def batch_of(*ids):
+    return message_value([transaction(id_) for id_ in ids])
+
+
+def test_flattening_unpacks_messages_without_shuffling_or_joining_them(spark, capsys):
+    flat = flatten_messages(topic_of(spark, [(n, batch_of(n)) for n in range(20)], 3))
+    plan = physical_plan(flat, capsys)
+    assert "rows_json" in plan and "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_flattened_rows_are_numbered_by_message_whatever_the_layout(spark, partitions):
+    message_ids = random.Random(0).sample(range(-(2**60), 2**60), 300)
+    held = {m: range(10 * n, 10 * n + n % 5) for n, m in enumerate(message_ids)}
+    topic = topic_of(spark, [(m, batch_of(*ids)) for m, ids in held.items()], partitions)
+
+    in_order = [(m, pos, id_) for m in sorted(held) for pos, id_ in enumerate(held[m])]
+    assert records(flatten_messages(topic).orderBy("row_no")) == [
+        transaction(id_, row_no=row_no, message_id=m, pos=pos)
+        for row_no, (m, pos, id_) in enumerate(in_order)
+    ]
+
+
+def test_flattening_numbers_null_and_repeated_message_ids_without_gaps(spark):
+    without_rows = [(1, None), (2, "["), (3, batch_of())]
+    messages = [(9, batch_of(4)), *[(5, batch_of(2, 3)), (None, batch_of(1))] * 2, *without_rows]
+    flat = flatten_messages(topic_of(spark, messages, 13))
+    assert sorted(flat.select("row_no", "message_id", "pos", "id").collect()) == [
+        (0, None, 0, 1),
+        (1, None, 0, 1),
+        (2, 5, 0, 2),
+        (3, 5, 1, 3),
+        (4, 5, 0, 2),
+        (5, 5, 1, 3),
+        (6, 9, 0, 4),
+    ]
+
+
+@pytest.mark.parametrize("values", [[], [None, "["], [batch_of()]])
+def test_a_topic_without_transactions_flattens_to_an_empty_table(spark, values):
+    flat = flatten_messages(topic_of(spark, enumerate(values), 3))
+    layout = {"row_no": "bigint", "message_id": "bigint", "pos": "int", **NUMBERED_TRANSACTION}
+    assert flat.dtypes == list(layout.items()) and flat.collect() == []
+
+
 def test_a_published_table_decodes_to_exactly_its_rows(spark, tmp_path):
     names = [None, "", " ", "NaN", 'a,"b"\\', "line\nbreak\r\t\x00", "é🏧\u2028"]
     amounts = [None, -0.0, 0.1 + 0.2, 12345678.91, 5e-324, 1.7976931348623157e308, 1e23]

@@ -49,6 +49,12 @@ def test_numbering_spreads_one_large_group_over_many_tasks(spark):
     assert max(task.n for task in tasks) < 40_000 / 3
 
 
+def test_narrow_rows_are_totalled_in_as_many_tasks_as_asked_for(spark):
+    totals = ordering.running_totals(spark.range(1000), "id", {"n": F.lit(1)}, partitions=5)
+    assert totals.rdd.getNumPartitions() == 5
+    assert sorted(totals.collect()) == [(id_, id_ + 1) for id_ in range(1000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("fits", [True, False])
 def test_a_lookup_is_the_same_with_and_without_broadcast(spark, monkeypatch, capsys, how, fits):

Keep message contents out of the shuffle in flatten_messages

Symptom: flatten_messages shuffled 1.8 times as many bytes as it read from the topic.
Evidence: On a 16.7 MB topic it wrote and read 30.47 MB of shuffle, nearly all for the running-total window, which carried each message's JSON and labels but needs only its id and row count.
Fix: Total just the ids and row counts, in one task per input partition, then send each offset back to the checkpoint partition that holds its message and pair them there. Nothing is broadcast.
Effect: at 1 GB of input CPU 300 -> 256 s, shuffle 0.60 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 659 -> 650 s, shuffle 1.84 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.00 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 135 -> 36 MB; with hot keys, at 1 GB of input CPU 286 -> 242 s, shuffle 0.60 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -53,12 +53,15 @@ def running_totals(
     amounts: Mapping[str, Column],
     by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add each amount's total over the rows up to and including this one, within ``by``.
 
     ``order`` is a number or text column without NaN. It must not repeat within a group, so
     aggregate equal values first; that also keeps a frequent value from filling a block.
     ``sample_from`` is a cheaper table with the same order values, to take the cuts from.
+    ``partitions`` is how many tasks sort the blocks. Left to itself, Spark goes by compressed
+    size, and so gives one task a great many rows if they are very narrow.
     """
     cuts = sample_cuts(rows if sample_from is None else sample_from, order)
     blocked = with_block(rows, order, cuts).withColumns(dict(amounts))
@@ -77,10 +80,13 @@ def running_totals(
         .orderBy(F.col(_IS_ROW).asc_nulls_first(), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    entries = blocked.withColumn(_IS_ROW, F.lit(True)).unionByName(
+        brought_forward, allowMissingColumns=True
+    )
+    if partitions:
+        entries = entries.repartition(partitions, BLOCK, *by)
     return (
-        blocked.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        entries.withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where(F.col(_IS_ROW))
         .drop(BLOCK, _IS_ROW)
     )
